@@ -22,6 +22,7 @@ DEFAULT_CONF = {
     # Raster tiles are large rows: keep Arrow batches small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 

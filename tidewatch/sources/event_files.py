@@ -78,9 +78,16 @@ def event_file_contents(events: DataFrame) -> DataFrame:
 
 
 def write_event_files(events: DataFrame, root: str) -> None:
-    """Write one file per area and date pair, replacing only those pairs."""
+    """Write one file per area and date pair, replacing only those pairs.
+
+    Pairs without events get no file; an empty input writes nothing.  Pass
+    staged (written) events when they are costly to compute, since the
+    emptiness check and the write each evaluate the input.
+    """
     spark = events.sparkSession
     contents = event_file_contents(events)
+    if contents.isEmpty():
+        return
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
