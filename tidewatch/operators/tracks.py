@@ -30,9 +30,16 @@ def _ts(value) -> Column:
 
 
 def in_window(df: DataFrame, as_of, hours: float = 24, time_col: str = "received_at") -> DataFrame:
-    """Pings with ``time_col >= as_of - hours``; no upper bound."""
+    """Pings with ``time_col >= as_of - hours``; no upper bound.
+
+    On track tables partitioned by ``day`` (of ``received_at``) the matching
+    day predicate is added, so whole days outside the window are pruned.
+    """
     cutoff = _ts(as_of) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(float(hours) * 3600.0))
-    return df.where(F.col(time_col) >= cutoff)
+    out = df.where(F.col(time_col) >= cutoff)
+    if "day" in df.columns and time_col == "received_at":
+        out = out.where(F.col("day") >= F.to_date(cutoff))
+    return out
 
 
 def newest_per_key(df: DataFrame, key: str, columns: Iterable[str],

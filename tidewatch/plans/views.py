@@ -2,8 +2,9 @@
 
 Each job takes ``(spark, tables_dir)`` and returns one lazy DataFrame built
 with the default parameters.  ``as_of`` defaults to the latest ``received_at``
-in the track tables the job reads, as a scalar subquery, so the view is "now"
-for the data at hand and the job is still a single plan.
+in the track tables the job reads.  It is fetched first as one scalar (from
+Parquet footers where possible) and used as a literal, so the time-window
+filter reaches the scan and prunes row groups and day partitions.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators import events as ev
 from tidewatch.operators import tracks as tr
-from tidewatch.sources.tables import read_table
+from tidewatch.sources.tables import latest_value, read_table
 
 HOURS = 24
 RADIUS_KM = 20.0
@@ -30,10 +31,8 @@ class TrackContext:
         self.aircraft = read_table(spark, tables_dir, "aircraft_pings")
         self.hours = hours
         if as_of is None:
-            times = self.vessels.select("received_at")
-            if use_aircraft_for_clock:
-                times = times.unionByName(self.aircraft.select("received_at"))
-            as_of = times.agg(F.max("received_at")).scalar()
+            names = ["vessel_pings", "aircraft_pings"] if use_aircraft_for_clock else ["vessel_pings"]
+            as_of = F.lit(latest_value(spark, tables_dir, names)).cast("timestamp")
         self.as_of = as_of
 
     def latest_vessels(self) -> DataFrame:
@@ -60,9 +59,8 @@ def _vessel_ctx(spark, tables_dir) -> TrackContext:
 
 
 def _aircraft_ctx(spark, tables_dir) -> TrackContext:
-    ctx = TrackContext(spark, tables_dir, as_of=F.lit(None))
-    ctx.as_of = ctx.aircraft.agg(F.max("received_at")).scalar()
-    return ctx
+    as_of = F.lit(latest_value(spark, tables_dir, ["aircraft_pings"])).cast("timestamp")
+    return TrackContext(spark, tables_dir, as_of=as_of)
 
 
 # --- ship-only views (clock: latest ship ping) --------------------------------
@@ -79,10 +77,11 @@ def track_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def busiest_vessel(vessels: DataFrame):
-    """The ship with the most pings (ties: smaller mmsi), as a scalar subquery."""
+    """The ship with the most pings (ties: smaller mmsi), or None."""
     top = (vessels.groupBy("mmsi").agg(F.count(F.lit(1)).alias("n"))
            .agg(F.min(F.struct((-F.col("n")).alias("k"), F.col("mmsi").alias("mmsi"))).alias("b")))
-    return top.select("b.mmsi").scalar()
+    row = top.select("b.mmsi").first()
+    return None if row is None else row[0]
 
 
 def vessel_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,14 +124,6 @@ def pings_in_aoi(spark: SparkSession, tables_dir: str) -> DataFrame:
                            read_table(spark, tables_dir, "aoi_boxes"))
 
 
-def _busiest_position(vessels: DataFrame):
-    """Centre for the radius views: the latest position of the busiest ship."""
-    mmsi = busiest_vessel(vessels)
-    last = (vessels.where(F.col("mmsi") == mmsi)
-            .agg(F.max(F.struct("received_at", "id", "latitude", "longitude")).alias("p")))
-    return last
-
-
 def vessels_in_radius(spark: SparkSession, tables_dir: str, lat: float | None = None,
                       lon: float | None = None, radius_km: float = RADIUS_KM) -> DataFrame:
     """Ships within 20 km of a point in the last 24 hours, at their newest

@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # MIN/MAX/COUNT from Parquet footers (used for the "now" of a view).
+    "spark.sql.parquet.aggregatePushdown": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Raster tiles are large rows: keep Arrow batches small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",

@@ -3,7 +3,8 @@
 A frame's payload is parsed against an explicit schema in two steps: the top
 level keeps ``MetaData`` and each report as raw JSON text, so key presence
 (``ShipName`` present as null versus missing) and empty ``{}`` reports can be
-told apart; the chosen texts are then parsed with typed schemas.  Everything
+told apart by looking at those texts; the chosen texts are then parsed with
+typed schemas.  Four JSON parses per frame in all.  Everything
 is a Column expression, so batch and streaming share :func:`decode_frames`.
 """
 
@@ -48,7 +49,17 @@ def strip_ws(c: Column) -> Column:
 
 
 def _nonempty_object(text: Column) -> Column:
-    return F.coalesce(F.size(F.json_object_keys(text)), F.lit(0)) > 0
+    """Raw JSON text is an object with at least one key (``{}`` is empty)."""
+    return F.coalesce(text.rlike(r'^\s*\{\s*"'), F.lit(False))
+
+
+def _key_is_null(obj_text: Column, key: str) -> Column:
+    """The raw text of a JSON object holds ``key`` with the value null."""
+    return F.coalesce(obj_text.rlike(r'"' + key + r'"\s*:\s*null'), F.lit(False))
+
+
+def _has_key(obj_text: Column, key: str) -> Column:
+    return F.coalesce(obj_text.rlike(r'"' + key + r'"\s*:'), F.lit(False))
 
 
 def parse_feed_time(text: Column) -> Column:
@@ -89,17 +100,17 @@ def decode_frames(frames: DataFrame) -> DataFrame:
                                for r in REPORTS])
     df = (df.withColumn("_rep_text", report_text)
           .withColumn("_meta", F.from_json(F.col("_env.MetaData"), METADATA))
-          .withColumn("_meta_keys", F.json_object_keys(F.col("_env.MetaData")))
           .withColumn("_rep", F.from_json(F.col("_rep_text"), REPORT)))
     mmsi = F.col("_meta.MMSI")
-    name_present = F.coalesce(F.array_contains("_meta_keys", "ShipName"), F.lit(False))
+    meta_text = F.col("_env.MetaData")
+    name_present = _has_key(meta_text, "ShipName")
     lat, lon = F.col("_meta.latitude"), F.col("_meta.longitude")
     sog, hdg, cog = F.col("_rep.Sog"), F.col("_rep.TrueHeading"), F.col("_rep.Cog")
     overflow = ~(_fits(sog, DEC) & _fits(hdg, DEC) & _fits(cog, DEC))
     reason = (F.when(malformed, "malformed")
               .when(F.col("_rep_text").isNull(), "no_report")
               .when(mmsi.isNull() | (mmsi == 0), "bad_mmsi")
-              .when(name_present & F.col("_meta.ShipName").isNull(), "null_name")
+              .when(_key_is_null(meta_text, "ShipName"), "null_name")
               .when(lat.isNull() | lon.isNull() | (lat == 0) | (lon == 0), "bad_position")
               .when(overflow, "overflow"))
     name = F.when(name_present, strip_ws(F.col("_meta.ShipName"))).otherwise(F.lit(""))

@@ -71,12 +71,42 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+# Tables whose rows are costly to process (JSON parsing, tile arrays, track
+# aggregation): a scan with fewer splits than the cluster has cores is spread
+# round-robin so that small inputs still use every core.  Large inputs already
+# have many splits and are left as read.
+SPREAD = {"vessel_pings", "aircraft_pings", "ais_frames", "adsb_polls", "band_tiles"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition to the default parallelism, only when the scan
+    has fewer partitions than that (it then costs one small shuffle)."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
     """Read one stored table of ``base_dir`` with its declared schema."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(base_dir, name))
+    df = reader.parquet(table_path(base_dir, name))
+    return spread(df) if spread_rows and name in SPREAD else df
+
+
+def latest_value(spark: SparkSession, base_dir: str, names: list[str], column: str = "received_at"):
+    """The largest ``column`` over some tables, as a driver-side value.
+
+    One scalar per table; with Parquet aggregate pushdown it comes from the
+    file footers.  Used as a literal, it lets time-window filters reach the
+    scan (row-group statistics and day partitions).
+    """
+    from pyspark.sql import functions as F
+    values = [read_table(spark, base_dir, n, spread_rows=False).agg(F.max(column)).first()[0] for n in names]
+    values = [v for v in values if v is not None]
+    return max(values) if values else None
 
 
 def latest_time(df: DataFrame, column: str = "received_at"):
