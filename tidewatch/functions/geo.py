@@ -65,8 +65,10 @@ def radius_ring(lat, lon, radius_km, vertices: int = 64,
 # ---------------------------------------------------------------------------
 
 def cell_degrees(radius_km: float) -> float:
-    """Cell side in degrees: the radius as an arc, so a circle spans few cells."""
-    return max(math.degrees(radius_km / EARTH_RADIUS_KM), 1e-6)
+    """Cell side in degrees: about the radius as an arc, so a circle spans few
+    cells, and a whole fraction of 360 so that columns wrap at 180 exactly."""
+    arc = max(math.degrees(radius_km / EARTH_RADIUS_KM), 1e-6)
+    return 360.0 / math.ceil(360.0 / arc)
 
 
 def _normalised(lat: Column, lon: Column) -> tuple[Column, Column]:
@@ -83,7 +85,7 @@ def _normalised(lat: Column, lon: Column) -> tuple[Column, Column]:
 def point_cell(lat, lon, radius_km: float) -> Column:
     """The one grid cell of a point, as ``struct<cy, cx>``."""
     cell = cell_degrees(radius_km)
-    ncols = int(math.ceil(360.0 / cell))
+    ncols = int(round(360.0 / cell))
     lat_n, lon_n = _normalised(_col(lat), _col(lon))
     cy = F.floor((lat_n + F.lit(90.0)) / F.lit(cell))
     cx = F.pmod(F.floor((lon_n + F.lit(180.0)) / F.lit(cell)), F.lit(ncols))
@@ -98,7 +100,7 @@ def circle_cells(lat, lon, radius_km: float) -> Column:
     never loses a cell; the exact distance test follows the join.
     """
     cell = cell_degrees(radius_km)
-    ncols = int(math.ceil(360.0 / cell))
+    ncols = int(round(360.0 / cell))
     ang = radius_km / EARTH_RADIUS_KM
     dlat = math.degrees(ang) * (1 + 1e-9) + 1e-9
     lat_n, lon_n = _normalised(_col(lat), _col(lon))
