@@ -271,11 +271,26 @@ def _patch_keys(p: int) -> list[Column]:
             (F.floor(F.col("col") / p) * p).cast("int").alias("col_px")]
 
 
+# Deltas are summed as integers of this resolution: an exact, order-independent
+# sum, so a patch's mean is the same in every job and every run however the
+# pixels were partitioned (a floating sum depends on the order).
+MEAN_RESOLUTION = 1e11
+
+
+def exact_mean(col: str) -> Column:
+    """Mean of a column of finite values in [-2, 2] (NaN if any value is NaN),
+    from an integer sum at ``1 / MEAN_RESOLUTION`` resolution."""
+    v = F.col(col)
+    units = F.when(F.isnan(v), F.lit(0)).otherwise(F.round(v * MEAN_RESOLUTION).cast("long"))
+    mean = F.sum(units) / F.count(v) / F.lit(MEAN_RESOLUTION)
+    return F.when(F.count_if(F.isnan(v)) > 0, F.lit(float("nan"))).otherwise(mean)
+
+
 def patch_stats(deltas: DataFrame, patch_size: int = 512) -> DataFrame:
     """Mean and max delta of every patch (edge patches included, unrounded)."""
     return (deltas.select("aoi_name", "date_old", "date_new", *_patch_keys(patch_size), "delta")
             .groupBy("aoi_name", "date_old", "date_new", "row_px", "col_px")
-            .agg(F.avg("delta").alias("mean_delta"), F.max("delta").alias("max_delta"),
+            .agg(exact_mean("delta").alias("mean_delta"), F.max("delta").alias("max_delta"),
                  F.count(F.lit(1)).cast("int").alias("n_pixels")))
 
 
@@ -294,7 +309,7 @@ def patch_values(deltas: DataFrame, patch_size: int = 512) -> DataFrame:
     return (deltas.select("aoi_name", "date_old", "date_new", *_patch_keys(patch_size), "row", "col", "delta")
             .groupBy("aoi_name", "date_old", "date_new", "row_px", "col_px")
             .agg(F.array_sort(F.collect_list(F.struct("row", "col", "delta"))).alias("_d"),
-                 F.avg("delta").alias("mean_delta"))
+                 exact_mean("delta").alias("mean_delta"))
             .select("aoi_name", "date_old", "date_new", "row_px", "col_px", "mean_delta",
                     F.transform("_d", lambda s: s["delta"]).alias("deltas")))
 
