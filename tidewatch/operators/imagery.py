@@ -237,15 +237,20 @@ def patch_windows(events: DataFrame, grids: DataFrame, default_patch: int = 512)
     sizes = distinct_grids(grids).where(F.col("band") == "B04").select(
         "aoi_name", F.col("scene_date").alias("date_new"), "width", "height")
     e = events.select(F.col("id").alias("event_id"), "aoi_name", "date_new", "row_px", "col_px", p.alias("p")) \
-        .join(sizes, ["aoi_name", "date_new"])
+        .join(sizes, ["aoi_name", "date_new"], "left")
     r = F.greatest(F.lit(0), F.least(F.col("height") - 1, F.col("row_px")))
     c = F.greatest(F.lit(0), F.least(F.col("width") - 1, F.col("col_px")))
     margin = F.least(F.col("row_px"), F.col("col_px"), F.col("height") - (F.col("row_px") + F.col("p")),
                      F.col("width") - (F.col("col_px") + F.col("p")))
-    return e.select("event_id", "aoi_name", F.col("date_new").alias("scene_date"), r.alias("row0"), c.alias("col0"),
-                    F.least(F.col("p"), F.col("height") - r).alias("win_h"),
-                    F.least(F.col("p"), F.col("width") - c).alias("win_w"),
-                    (margin < F.col("p") * 0.25).alias("near_edge"))
+    known = F.col("width").isNotNull() & F.col("height").isNotNull()
+
+    def if_known(col: Column) -> Column:
+        return F.when(known, col)
+
+    return e.select("event_id", "aoi_name", F.col("date_new").alias("scene_date"), if_known(r).alias("row0"),
+                    if_known(c).alias("col0"), if_known(F.least(F.col("p"), F.col("height") - r)).alias("win_h"),
+                    if_known(F.least(F.col("p"), F.col("width") - c)).alias("win_w"),
+                    if_known(margin < F.col("p") * 0.25).alias("near_edge"))
 
 
 def patch_quality(pixels: DataFrame, grids: DataFrame, events: DataFrame) -> DataFrame:
@@ -259,7 +264,8 @@ def patch_quality(pixels: DataFrame, grids: DataFrame, events: DataFrame) -> Dat
     """
     win = patch_windows(events, grids)
     wk = ["aoi_name", "scene_date", "row0", "col0", "win_h", "win_w"]
-    wins = win.select(*wk).distinct()
+    # Events whose after scene is not stored keep a row with null diagnostics.
+    wins = win.where(F.col("win_h").isNotNull()).select(*wk).distinct()
     nod = distinct_grids(grids).where(F.col("band") == "B04").select(*SCENE, "nodata")
     ch = display_channels(pixels)
     raw_red = pixels.where(F.col("band") == "B04").select(*SCENE, "row", "col", F.col("value").alias("_raw"))
@@ -296,10 +302,11 @@ def patch_quality(pixels: DataFrame, grids: DataFrame, events: DataFrame) -> Dat
 
 
 def quality_flags(quality: DataFrame) -> DataFrame:
-    """Warning levels shown to analysts for each event's patch crop."""
+    """Warning levels shown to analysts for each event's patch crop (null
+    where the event's scene is not stored)."""
     nd, br = F.col("nodata_fraction"), F.col("bright_fraction")
     return quality.select(
         "event_id", "near_edge",
-        F.when(nd >= 0.25, "high").when(nd > 0, "some").otherwise("none").alias("nodata_level"),
-        F.when(br >= 0.35, "high").when(br >= 0.15, "moderate").otherwise("fine").alias("bright_level"),
+        F.when(nd >= 0.25, "high").when(nd > 0, "some").when(nd.isNotNull(), "none").alias("nodata_level"),
+        F.when(br >= 0.35, "high").when(br >= 0.15, "moderate").when(br.isNotNull(), "fine").alias("bright_level"),
         "nodata_fraction", "bright_fraction")

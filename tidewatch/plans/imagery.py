@@ -9,6 +9,8 @@ dates, which Parquet partition pruning or row-group statistics serve.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from tidewatch.session import run_dir
 from tidewatch.sources import event_files as efiles
 from tidewatch.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
 PATCH_SIZE = 512
 THRESHOLD = 0.15
 PATCH_KEYS = ["aoi_name", "date_old", "date_new", "row_px", "col_px"]
@@ -108,8 +111,12 @@ def changed_patches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def patch_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every patch of the latest pairs as a labelled fixed-size example."""
-    return ChangeContext(spark, tables_dir).dataset()
+    """Every patch of the latest pairs as a labelled fixed-size example; the
+    count of patches per label is logged."""
+    data = ChangeContext(spark, tables_dir).dataset()
+    counts = {r.label: r.patches for r in rs.label_counts(data).collect()}  # at most two rows
+    LOG.info("patch dataset: %d changed (label 1), %d unchanged (label 0)", counts.get(1, 0), counts.get(0, 0))
+    return data
 
 
 def patch_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

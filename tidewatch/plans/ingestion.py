@@ -149,8 +149,11 @@ def create_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def read_event_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed event records of every parsable event file (rejects listed apart)."""
-    return efiles.read_event_records(read_table(spark, tables_dir, "anomaly_files"))
+    """Typed event records of every parsable event file.  Files that do not
+    parse are written to a rejects output of the run."""
+    files = read_table(spark, tables_dir, "anomaly_files")
+    efiles.event_file_rejects(files).write.mode("overwrite").parquet(f"{run_dir(spark, 'event-files')}/rejects")
+    return efiles.read_event_records(files)
 
 
 def event_file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,7 +193,8 @@ def load_new_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     second = load_new_events(spark, records, table, f"{out}/stage-2")
     if second.limit(1).count():
         raise RuntimeError("a second load of the same files added rows")
-    return first
+    return first.select("aoi_name", "date_old", "date_new", "row_px", "col_px", "patch_size", "mean_delta",
+                        "max_delta", "ndvi_score", "cnn_score", "confidence", "detected_at", "id", "loaded_at")
 
 
 def append_events(spark: SparkSession, records: DataFrame, table_path: str, stage_path: str) -> DataFrame:
