@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewatch.sources.ais import strip_ws
+from tidewatch.sources.ais import barrier, strip_ws
 
 SOURCE = "opensky"
 
@@ -41,7 +41,7 @@ def parse_bodies(polls: DataFrame) -> DataFrame:
     df = polls.withColumn("_b", body)
     malformed = (F.col("body").isNull() | F.col("_b").isNull() | F.col("_b._corrupt").isNotNull()
                  | ~F.ltrim(F.col("body")).startswith("{"))
-    return df.withColumn("malformed", malformed)
+    return df.withColumn("malformed", barrier(malformed))
 
 
 def _slot(i: int) -> Column:
@@ -91,7 +91,7 @@ def classify_vectors(vectors: DataFrame) -> DataFrame:
         "origin_country", "latitude", "longitude",
         *[v.try_cast(DECIMALS[n]).alias(n) for n, v in values.items()],
         "squawk", F.lit(SOURCE).alias("source"), F.col("time_position").alias("event_time"),
-        F.col("polled_at").alias("received_at"), reason.alias("reason"))
+        F.col("polled_at").alias("received_at"), barrier(reason).alias("reason"))
 
 
 def accepted_vectors(polls: DataFrame) -> DataFrame:

@@ -80,6 +80,17 @@ def parse_feed_time(text: Column) -> Column:
                   F.try_to_timestamp(norm, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")))
 
 
+def barrier(c: Column) -> Column:
+    """``c`` unchanged, but marked non-deterministic.
+
+    A filter on such a column stays above the projection that computes it.
+    Without this, Catalyst pushes a filter on ``reason`` below the projection
+    and inlines the whole decoding into the predicate, so every frame's JSON
+    is parsed again there (about eight times slower).
+    """
+    return F.when(F.spark_partition_id() >= 0, c)
+
+
 def _fits(value: Column, dtype: T.DecimalType) -> Column:
     return value.isNull() | value.try_cast(dtype).isNotNull()
 
@@ -122,7 +133,7 @@ def decode_frames(frames: DataFrame) -> DataFrame:
         F.col("_rep.NavigationalStatus").alias("nav_status"), F.lit(SOURCE).alias("source"),
         parse_feed_time(F.col("_meta.time_utc")).alias("event_time"),
         F.col("_meta.time_utc").alias("time_text"),
-        F.col("landed_at").alias("received_at"), reason.alias("reason"),
+        F.col("landed_at").alias("received_at"), barrier(reason).alias("reason"),
         F.coalesce(overflow, F.lit(False)).alias("overflow"))
 
 

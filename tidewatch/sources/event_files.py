@@ -36,7 +36,8 @@ def parse_event_files(files: DataFrame) -> DataFrame:
     """Files with ``_records`` (parsed array or null) and ``parsed`` flag."""
     recs = F.from_json("content", FILE)
     parsed = F.col("content").isNotNull() & _is_array_text(F.col("content")) & recs.isNotNull()
-    return files.withColumn("_records", F.when(parsed, recs)).withColumn("parsed", parsed)
+    from tidewatch.sources.ais import barrier
+    return files.withColumn("_records", F.when(parsed, recs)).withColumn("parsed", barrier(parsed))
 
 
 def read_event_records(files: DataFrame) -> DataFrame:
