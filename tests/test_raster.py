@@ -150,6 +150,44 @@ def test_edge_patches_and_threshold_match_numpy(spark):
         np.testing.assert_array_equal(np.array(r.values, dtype=np.float32), expect)
 
 
+def test_tile_path_equals_pixel_path(spark):
+    rng = np.random.default_rng(9)
+    h, w, p = 50, 70, 32
+    arrs = [rng.uniform(500, 4000, (h, w)) for _ in range(4)]
+    arrs[1][4, 4] = np.nan
+    rows = (tile_rows("a", "20260409", "B04", arrs[0], 32) + tile_rows("a", "20260409", "B08", arrs[1], 32)
+            + tile_rows("a", "20260411", "B04", arrs[2], 32) + tile_rows("a", "20260411", "B08", arrs[3], 16)
+            + tile_rows("b", "20260409", "B04", arrs[0], 16) + tile_rows("b", "20260409", "B08", arrs[1], 16)
+            + tile_rows("b", "20260411", "B04", arrs[2], 16) + tile_rows("b", "20260411", "B08", arrs[3], 16))
+    t = spark.createDataFrame(rows, SCHEMAS["band_tiles"])
+    grids = {**{("a", d, b): (w, h, GEO) for d in ("20260409", "20260411") for b in ("B04", "B08")},
+             **{("b", d, b): (w, h, GEO) for d in ("20260409", "20260411") for b in ("B04", "B08")}}
+    g = grids_df(spark, grids)
+    pairs = rs.latest_date_pair(rs.scene_dates(g))
+    nd = rs.ndvi(t)
+    pixel = rs.pixel_deltas(nd, rs.align_to_grid(nd, g, pairs))
+    cd = rs.ChangeDeltas(t, g, pairs)
+    key = ["aoi_name", "date_old", "date_new", "row", "col"]
+
+    def as_set(df):
+        return {(r.aoi_name, r.row, r.col, "nan" if np.isnan(r.delta) else round(r.delta, 12))
+                for r in df.select(*key, "delta").collect()}
+
+    assert as_set(cd.all_pixels()) == as_set(pixel)
+    want = {(r.aoi_name, r.row_px, r.col_px): r for r in rs.patch_stats(pixel, p).collect()}
+    got = {(r.aoi_name, r.row_px, r.col_px): r for r in cd.patch_stats(p).collect()}
+    assert set(got) == set(want)
+    for k, r in got.items():
+        same_nan = np.isnan(r.mean_delta) and np.isnan(want[k].mean_delta)
+        assert same_nan or r.mean_delta == want[k].mean_delta
+        assert r.n_pixels == want[k].n_pixels
+    changed = rs.changed_patches(pixel, p, 0.1)
+    assert sorted(map(tuple, cd.changed(p, 0.1).collect())) == sorted(map(tuple, changed.collect()))
+    vals = rs.patch_values(cd.pixels_of(changed, p), p).collect()
+    ref = {(r.aoi_name, r.row_px, r.col_px): r.deltas for r in rs.patch_values(pixel, p).collect()}
+    assert vals and all(r.deltas == ref[(r.aoi_name, r.row_px, r.col_px)] for r in vals)
+
+
 def test_mean_exactly_at_the_threshold_is_kept(spark):
     # NDVI 0 -> 0.25 exactly (red 3000, nir 5000): every delta is exactly 0.25.
     h = w = 20

@@ -22,6 +22,17 @@ SCENE = ["aoi_name", "scene_date"]
 # Tiles and pixels
 # ---------------------------------------------------------------------------
 
+def explode_array(df: DataFrame, arr: str, value: str) -> DataFrame:
+    """``posexplode`` of an array column into (i, value), keeping the others.
+
+    The outer form is used with an explicit null test: for the plain form
+    Catalyst infers a ``size(array) > 0`` filter, which re-evaluates a computed
+    array (such as a ``zip_with``) a second time."""
+    keep = [c for c in df.columns if c != arr]
+    out = df.select(*keep, F.posexplode_outer(arr).alias("i", value))
+    return out.where(F.col("i").isNotNull())
+
+
 def tile_pixels(tiles: DataFrame, aoi_name: str | None = None, scene_date: str | None = None,
                 band: str | None = None) -> DataFrame:
     """One row per pixel of every tile: (aoi_name, scene_date, band, row, col, value)."""
@@ -29,8 +40,8 @@ def tile_pixels(tiles: DataFrame, aoi_name: str | None = None, scene_date: str |
     for name, value in (("aoi_name", aoi_name), ("scene_date", scene_date), ("band", band)):
         if value is not None:
             t = t.where(F.col(name) == F.lit(value))
-    ex = t.select("aoi_name", "scene_date", "band", "row_px", "col_px", "width",
-                  F.posexplode("pixels").alias("i", "value"))
+    ex = explode_array(t.select("aoi_name", "scene_date", "band", "row_px", "col_px", "width", "pixels"),
+                       "pixels", "value")
     return ex.select("aoi_name", "scene_date", "band",
                      (F.col("row_px") + F.floor(F.col("i") / F.col("width"))).cast("int").alias("row"),
                      (F.col("col_px") + F.col("i") % F.col("width")).cast("int").alias("col"),
@@ -78,25 +89,37 @@ def ndvi_tiles(tiles: DataFrame) -> DataFrame:
         *key, F.zip_with("nir", "red", lambda n, r: ndvi_value(n, r)).alias("pixels"))
 
 
-def ndvi(tiles: DataFrame) -> DataFrame:
-    """Per-pixel NDVI for every area and date with both bands.
+TILE_KEY = ["row_px", "col_px", "height", "width"]
 
-    Aligned tile pairs are combined per tile; pixels of tiles whose red and
-    near-infrared extents differ go through a pixel join instead.
-    """
-    key = ["aoi_name", "scene_date", "row_px", "col_px", "height", "width"]
+
+def ndvi_parts(tiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """NDVI as (tiles where red and near-infrared tiles share their extent,
+    pixels of the other tiles, combined through a pixel join)."""
+    key = [*SCENE, *TILE_KEY]
     red = tiles.where(F.col("band") == RED)
     nir = tiles.where(F.col("band") == NIR)
-    aligned = ndvi_tiles(tiles)
-    fast = tile_pixels(aligned.withColumn("band", F.lit("NDVI"))).select(*SCENE, "row", "col",
-                                                                         F.col("value").alias("ndvi"))
     red_rest = red.join(nir.select(*key), key, "left_anti")
     nir_rest = nir.join(red.select(*key), key, "left_anti")
     pk = [*SCENE, "row", "col"]
     slow = (tile_pixels(red_rest).select(*pk, F.col("value").alias("red"))
             .join(tile_pixels(nir_rest).select(*pk, F.col("value").alias("nir")), pk)
             .select(*pk, ndvi_value(F.col("nir"), F.col("red")).alias("ndvi")))
-    return fast.unionByName(slow)
+    return ndvi_tiles(tiles), slow
+
+
+def ndvi_tile_pixels(nd_tiles: DataFrame) -> DataFrame:
+    return tile_pixels(nd_tiles.withColumn("band", F.lit("NDVI"))).select(*SCENE, "row", "col",
+                                                                          F.col("value").alias("ndvi"))
+
+
+def ndvi(tiles: DataFrame) -> DataFrame:
+    """Per-pixel NDVI for every area and date with both bands.
+
+    Aligned tile pairs are combined per tile; pixels of tiles whose red and
+    near-infrared extents differ go through a pixel join instead.
+    """
+    fast, slow = ndvi_parts(tiles)
+    return ndvi_tile_pixels(fast).unionByName(slow)
 
 
 # ---------------------------------------------------------------------------
@@ -187,6 +210,19 @@ def grid_pixels(grid: DataFrame, keys: list[str]) -> DataFrame:
     return rows.select(*keys, "transform", "row", F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("col"))
 
 
+def pair_grids(grids: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Date pairs with both red-band grids and ``_same`` (identical grids)."""
+    g = distinct_grids(grids).where(F.col("band") == RED).select(
+        "aoi_name", "scene_date", "width", "height", "transform")
+    go = g.select("aoi_name", F.col("scene_date").alias("date_old"), F.col("width").alias("w_o"),
+                  F.col("height").alias("h_o"), F.col("transform").alias("t_o"))
+    gn = g.select("aoi_name", F.col("scene_date").alias("date_new"), F.col("width").alias("w_n"),
+                  F.col("height").alias("h_n"), F.col("transform").alias("t_n"))
+    pg = pairs.join(go, ["aoi_name", "date_old"]).join(gn, ["aoi_name", "date_new"])
+    same = (F.col("w_o") == F.col("w_n")) & (F.col("h_o") == F.col("h_n")) & (F.col("t_o") == F.col("t_n"))
+    return pg.withColumn("_same", same)
+
+
 def align_to_grid(ndvi_px: DataFrame, grids: DataFrame, pairs: DataFrame) -> DataFrame:
     """The newer date's NDVI resampled onto the older date's grid, bilinearly.
 
@@ -196,15 +232,7 @@ def align_to_grid(ndvi_px: DataFrame, grids: DataFrame, pairs: DataFrame) -> Dat
     weights renormalised.  Pairs whose grids are identical take the new value
     at the same pixel.
     """
-    g = distinct_grids(grids).where(F.col("band") == RED).select(
-        "aoi_name", "scene_date", "width", "height", "transform")
-    go = g.select("aoi_name", F.col("scene_date").alias("date_old"), F.col("width").alias("w_o"),
-                  F.col("height").alias("h_o"), F.col("transform").alias("t_o"))
-    gn = g.select("aoi_name", F.col("scene_date").alias("date_new"), F.col("width").alias("w_n"),
-                  F.col("height").alias("h_n"), F.col("transform").alias("t_n"))
-    pg = pairs.join(go, ["aoi_name", "date_old"]).join(gn, ["aoi_name", "date_new"])
-    same = (F.col("w_o") == F.col("w_n")) & (F.col("h_o") == F.col("h_n")) & (F.col("t_o") == F.col("t_n"))
-    pg = pg.withColumn("_same", same)
+    pg = pair_grids(grids, pairs)
     keys = ["aoi_name", "date_old", "date_new"]
     dom = grid_pixels(pg.select(*keys, "_same", "w_n", "h_n", "t_n",
                                 F.col("w_o").alias("width"), F.col("h_o").alias("height"),
@@ -266,6 +294,137 @@ def pixel_deltas(ndvi_px: DataFrame, aligned: DataFrame) -> DataFrame:
                     F.abs(F.col("ndvi_new") - F.col("ndvi_old")).alias("delta")))
 
 
+PAIR = ["aoi_name", "date_old", "date_new"]
+
+
+class ChangeDeltas:
+    """|NDVI change| of date pairs, kept in tile form wherever possible.
+
+    For a pair on identical grids, old and new NDVI tiles with the same extent
+    are differenced per tile with ``zip_with``; only the remaining pixels
+    (tiles without a partner, misaligned bands) and pairs on different grids
+    (resampled by :func:`align_to_grid`) are in pixel form.  Patch statistics
+    combine per-tile partial sums, so a full-size raster is never exploded to
+    one row per pixel just to be averaged.
+    """
+
+    def __init__(self, tiles: DataFrame, grids: DataFrame, pairs: DataFrame, kinds: set[bool] | None = None):
+        nd_t, nd_slow = ndvi_parts(tiles)
+        pg = pair_grids(grids, pairs)
+        same = pg.where("_same").select(*PAIR)
+        moved = pg.where(~F.col("_same")).select(*PAIR)
+        # The pair list is one row per area and date pair: look at it once (or
+        # take what the caller saw) so that only branches with pairs are planned.
+        if kinds is None:
+            kinds = {bool(r["_same"]) for r in pg.select("_same").distinct().collect()}
+        empty_px = tiles.sparkSession.createDataFrame(
+            [], "aoi_name string, date_old string, date_new string, row int, col int, delta double")
+        nd_px = ndvi_tile_pixels(nd_t).unionByName(nd_slow)
+        moved_px = pixel_deltas(nd_px, align_to_grid(nd_px, grids, moved)) if False in kinds else empty_px
+        if True not in kinds:
+            self.tiles = tiles.sparkSession.createDataFrame(
+                [], "aoi_name string, date_old string, date_new string, row_px int, col_px int, height int, "
+                    "width int, deltas array<double>")
+            self.pixels = moved_px
+            return
+        old_t = nd_t.select("aoi_name", F.col("scene_date").alias("date_old"), *TILE_KEY,
+                            F.col("pixels").alias("_old"))
+        new_t = nd_t.select("aoi_name", F.col("scene_date").alias("date_new"), *TILE_KEY,
+                            F.col("pixels").alias("_new"))
+        so = same.join(old_t, ["aoi_name", "date_old"])
+        sn = same.join(new_t, ["aoi_name", "date_new"])
+        matched = so.join(sn, [*PAIR, *TILE_KEY])
+        self.tiles = matched.select(*PAIR, *TILE_KEY,
+                                    F.zip_with("_new", "_old", lambda n, o: F.abs(n - o)).alias("deltas"))
+        mk = matched.select(*PAIR, *TILE_KEY)
+
+        def left_px(side: DataFrame, arr: str, date: str) -> DataFrame:
+            rest = side.join(mk, [*PAIR, *TILE_KEY], "left_anti")
+            ex = explode_array(rest.select(*PAIR, "row_px", "col_px", "width", arr), arr, "v")
+            return ex.select(*PAIR, (F.col("row_px") + F.floor(F.col("i") / F.col("width"))).cast("int").alias("row"),
+                             (F.col("col_px") + F.col("i") % F.col("width")).cast("int").alias("col"),
+                             F.col("v").alias(date))
+
+        slow_old = same.join(nd_slow.select("aoi_name", F.col("scene_date").alias("date_old"), "row", "col",
+                                            F.col("ndvi").alias("_o")), ["aoi_name", "date_old"])
+        slow_new = same.join(nd_slow.select("aoi_name", F.col("scene_date").alias("date_new"), "row", "col",
+                                            F.col("ndvi").alias("_n")), ["aoi_name", "date_new"])
+        o_px = left_px(so, "_old", "_o").unionByName(slow_old)
+        n_px = left_px(sn, "_new", "_n").unionByName(slow_new)
+        same_px = (o_px.join(n_px, [*PAIR, "row", "col"])
+                   .select(*PAIR, "row", "col", F.abs(F.col("_n") - F.col("_o")).alias("delta")))
+        self.pixels = same_px.unionByName(moved_px) if False in kinds else same_px
+
+    def all_pixels(self) -> DataFrame:
+        """Every delta in pixel form (explodes the delta tiles)."""
+        ex = explode_array(self.tiles.select(*PAIR, "row_px", "col_px", "width", "deltas"), "deltas", "delta")
+        px = ex.select(*PAIR, (F.col("row_px") + F.floor(F.col("i") / F.col("width"))).cast("int").alias("row"),
+                       (F.col("col_px") + F.col("i") % F.col("width")).cast("int").alias("col"), "delta")
+        return px.unionByName(self.pixels)
+
+    def pixels_of(self, patches: DataFrame, patch_size: int) -> DataFrame:
+        """Deltas in pixel form of the given patches only."""
+        keys = patches.select(*PAIR, "row_px", "col_px").withColumnRenamed("row_px", "_pr") \
+            .withColumnRenamed("col_px", "_pc")
+        p = patch_size
+        t = self.tiles.withColumn("_r0", F.floor(F.col("row_px") / p) * p).withColumn(
+            "_r1", F.floor((F.col("row_px") + F.col("height") - 1) / p) * p).withColumn(
+            "_c0", F.floor(F.col("col_px") / p) * p).withColumn(
+            "_c1", F.floor((F.col("col_px") + F.col("width") - 1) / p) * p)
+        # A tile is needed when one of the patches it overlaps is wanted.
+        tk = t.select(*PAIR, *TILE_KEY, "_c0", "_c1",
+                      F.explode(F.sequence(F.col("_r0").cast("int"), F.col("_r1").cast("int"), F.lit(p)))
+                      .alias("_pr"))
+        tk = tk.select(*PAIR, *TILE_KEY, "_pr",
+                       F.explode(F.sequence(F.col("_c0").cast("int"), F.col("_c1").cast("int"), F.lit(p)))
+                       .alias("_pc"))
+        wanted = tk.join(keys, [*PAIR, "_pr", "_pc"], "left_semi").select(*PAIR, *TILE_KEY).distinct()
+        sub = ChangeDeltasView(self.tiles.join(wanted, [*PAIR, *TILE_KEY], "left_semi"), self.pixels)
+        px = sub.all_pixels()
+        pk = px.select("*", *_patch_keys(p))
+        return pk.join(patches.select(*PAIR, "row_px", "col_px"), [*PAIR, "row_px", "col_px"], "left_semi") \
+            .select(*PAIR, "row", "col", "delta")
+
+    def patch_stats(self, patch_size: int) -> DataFrame:
+        """Mean (order-independent), max and pixel count of every patch."""
+        p = patch_size
+        inside = ((F.floor(F.col("row_px") / p) == F.floor((F.col("row_px") + F.col("height") - 1) / p))
+                  & (F.floor(F.col("col_px") / p) == F.floor((F.col("col_px") + F.col("width") - 1) / p)))
+        whole = self.tiles.where(inside)
+        units = F.aggregate("deltas", F.lit(0).cast("long"), lambda acc, x: acc + F.when(F.isnan(x), F.lit(0))
+                            .otherwise(F.round(x * MEAN_RESOLUTION).cast("long")))
+        tile_part = whole.select(*PAIR, (F.floor(F.col("row_px") / p) * p).cast("int").alias("row_px"),
+                                 (F.floor(F.col("col_px") / p) * p).cast("int").alias("col_px"),
+                                 units.alias("_u"), F.size("deltas").cast("long").alias("_n"),
+                                 F.size(F.filter("deltas", lambda x: F.isnan(x))).cast("long").alias("_nan"),
+                                 F.array_max("deltas").alias("_mx"))
+        split = ChangeDeltasView(self.tiles.where(~inside), self.pixels).all_pixels()
+        d = F.col("delta")
+        px_part = split.select(*PAIR, *_patch_keys(p),
+                               F.when(F.isnan(d), F.lit(0)).otherwise(F.round(d * MEAN_RESOLUTION).cast("long"))
+                               .alias("_u"), F.lit(1).cast("long").alias("_n"),
+                               F.isnan(d).cast("long").alias("_nan"), d.alias("_mx"))
+        parts = tile_part.unionByName(px_part)
+        agg = parts.groupBy(*PAIR, "row_px", "col_px").agg(
+            F.sum("_u").alias("_u"), F.sum("_n").alias("_n"), F.sum("_nan").alias("_nan"),
+            F.max("_mx").alias("max_delta"))
+        mean = F.when(F.col("_nan") > 0, F.lit(float("nan"))).otherwise(
+            F.col("_u") / F.col("_n") / F.lit(MEAN_RESOLUTION))
+        return agg.select(*PAIR, "row_px", "col_px", mean.alias("mean_delta"), "max_delta",
+                          F.col("_n").cast("int").alias("n_pixels"))
+
+    def changed(self, patch_size: int = 512, threshold: float = 0.15) -> DataFrame:
+        return changed_from_stats(self.patch_stats(patch_size), patch_size, threshold)
+
+
+class ChangeDeltasView(ChangeDeltas):
+    """A subset of a :class:`ChangeDeltas` (given tile and pixel parts)."""
+
+    def __init__(self, tiles: DataFrame, pixels: DataFrame):
+        self.tiles = tiles
+        self.pixels = pixels
+
+
 def _patch_keys(p: int) -> list[Column]:
     return [(F.floor(F.col("row") / p) * p).cast("int").alias("row_px"),
             (F.floor(F.col("col") / p) * p).cast("int").alias("col_px")]
@@ -296,7 +455,10 @@ def patch_stats(deltas: DataFrame, patch_size: int = 512) -> DataFrame:
 
 def changed_patches(deltas: DataFrame, patch_size: int = 512, threshold: float = 0.15) -> DataFrame:
     """Patches whose unrounded mean delta reaches the threshold (NaN never does)."""
-    s = patch_stats(deltas, patch_size)
+    return changed_from_stats(patch_stats(deltas, patch_size), patch_size, threshold)
+
+
+def changed_from_stats(s: DataFrame, patch_size: int, threshold: float) -> DataFrame:
     keep = ~F.isnan("mean_delta") & (F.col("mean_delta") >= F.lit(float(threshold)))
     return s.where(keep).select("aoi_name", "date_old", "date_new", "row_px", "col_px",
                                 F.lit(patch_size).alias("patch_size"),

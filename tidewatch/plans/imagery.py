@@ -39,10 +39,14 @@ class ChangeContext:
         self.pairs = rs.latest_date_pair(rs.scene_dates(self.grids), backfill)
         self.patch_size = patch_size
         self.threshold = threshold
+        self._deltas = None
         needed = (self.pairs.select("aoi_name", F.col("date_old").alias("scene_date"))
                   .unionByName(self.pairs.select("aoi_name", F.col("date_new").alias("scene_date"))).distinct())
-        # A handful of rows per area: collected to push the dates into the scan.
-        dates = sorted({r.scene_date for r in needed.select("scene_date").distinct().collect()})
+        # One row per area and date pair: collected once to push the dates into
+        # the tile scan and to know which pairs share a grid.
+        seen = rs.pair_grids(self.grids, self.pairs).select("date_old", "date_new", "_same").collect()
+        self.kinds = {bool(r["_same"]) for r in seen}
+        dates = sorted({r["date_old"] for r in seen} | {r["date_new"] for r in seen})
         self.tiles = (self.tiles_all.where(F.col("scene_date").isin(dates))
                       .join(needed, ["aoi_name", "scene_date"], "left_semi"))
 
@@ -52,21 +56,36 @@ class ChangeContext:
     def aligned(self) -> DataFrame:
         return rs.align_to_grid(self.ndvi(), self.grids, self.pairs)
 
-    def deltas(self) -> DataFrame:
-        nd = self.ndvi()
-        return rs.pixel_deltas(nd, rs.align_to_grid(nd, self.grids, self.pairs))
+    def deltas(self) -> rs.ChangeDeltas:
+        """The pairs' NDVI changes, as one lazy plan (for a single use)."""
+        return rs.ChangeDeltas(self.tiles, self.grids, self.pairs, self.kinds)
+
+    def staged_deltas(self) -> rs.ChangeDeltas:
+        """The pairs' NDVI changes, computed once and written to a staging
+        table of this run, for jobs that read them more than once."""
+        if self._deltas is None:
+            out = run_dir(self.spark, "change-deltas")
+            cd = self.deltas()
+            cd.tiles.write.mode("overwrite").parquet(f"{out}/tiles")
+            cd.pixels.write.mode("overwrite").parquet(f"{out}/pixels")
+            self._deltas = rs.ChangeDeltasView(self.spark.read.parquet(f"{out}/tiles"),
+                                               self.spark.read.parquet(f"{out}/pixels"))
+        return self._deltas
 
     def changed(self) -> DataFrame:
-        return rs.changed_patches(self.deltas(), self.patch_size, self.threshold)
+        return self.deltas().changed(self.patch_size, self.threshold)
 
     def changed_values(self) -> DataFrame:
-        """Changed patches with their deltas, from one aggregation."""
-        pv = rs.patch_values(self.deltas(), self.patch_size)
+        """Changed patches with their deltas; only the changed patches' tiles
+        are unpacked to pixels."""
+        cd = self.staged_deltas()
+        stats = cd.patch_stats(self.patch_size)
         keep = ~F.isnan("mean_delta") & (F.col("mean_delta") >= F.lit(float(self.threshold)))
-        return pv.where(keep)
+        changed = stats.where(keep)
+        return rs.patch_values(cd.pixels_of(changed, self.patch_size), self.patch_size)
 
     def dataset(self) -> DataFrame:
-        return rs.patch_dataset(self.deltas(), self.patch_size, self.threshold)
+        return rs.patch_dataset(self.deltas().all_pixels(), self.patch_size, self.threshold)
 
 
 def tile_pixels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,15 +170,17 @@ def score_patches(spark: SparkSession, tables_dir: str, weights=None) -> DataFra
 
 
 def scored_events(changed_values: DataFrame, weights, patch_size: int) -> DataFrame:
-    """Events of changed patches: change score, model score and confidence."""
-    scores = md.score_patches(changed_values, weights, PATCH_KEYS, values_col="deltas")
-    ev = changed_values.select(*PATCH_KEYS, F.lit(patch_size).alias("patch_size"),
-                               F.round("mean_delta", 4).alias("mean_delta"),
-                               F.round(F.array_max("deltas"), 4).alias("max_delta"))
-    j = ev.join(scores, PATCH_KEYS)
+    """Events of changed patches: change score, model score and confidence.
+
+    The patch statistics ride along through the scoring pass, so the changed
+    patches are read once."""
+    cv = changed_values.select(*PATCH_KEYS, F.round("mean_delta", 4).alias("mean_delta"),
+                               F.round(F.array_max("deltas"), 4).alias("max_delta"), "deltas")
+    j = md.score_patches(cv, weights, [*PATCH_KEYS, "mean_delta", "max_delta"], values_col="deltas")
     ndvi_score = F.least(F.col("mean_delta"), F.lit(1.0))
-    return j.select(*PATCH_KEYS, "patch_size", "mean_delta", "max_delta", ndvi_score.alias("ndvi_score"),
-                    "cnn_score", F.round((ndvi_score + F.col("cnn_score")) / 2.0, 4).alias("confidence"),
+    return j.select(*PATCH_KEYS, F.lit(patch_size).alias("patch_size"), "mean_delta", "max_delta",
+                    ndvi_score.alias("ndvi_score"), "cnn_score",
+                    F.round((ndvi_score + F.col("cnn_score")) / 2.0, 4).alias("confidence"),
                     F.current_timestamp().alias("detected_at"))
 
 
