@@ -17,7 +17,7 @@ from tidewatch.functions.geo import distance_join
 
 PRIORITIES = ("URGENT", "HIGH", "MEDIUM", "LOW")
 DEFAULT_PATCH = 512
-SCENE_PATCHES = 24  # the reference scene is taken as 24 patches wide
+SCENE_PATCHES = 24  # event pixel offsets assume a scene 24 patches wide
 
 
 # ---------------------------------------------------------------------------
@@ -192,14 +192,18 @@ def top_anomalies(events: DataFrame, k: int = 50) -> DataFrame:
 def anomalies_above(events: DataFrame, threshold: float = 0.0, limit: int | None = None) -> DataFrame:
     """Events with confidence >= threshold, best first, optionally limited.
 
-    Without a limit the numbering is a global sort, done as a range-partitioned
-    sort followed by a window over the sorted order.
+    Without a limit the numbering is distributed: range partitioning on the
+    order plus per-partition offsets, never one task holding every event.
     """
     kept = events.where(F.col("confidence") >= F.lit(float(threshold)))
     if limit is not None:
-        kept = kept.orderBy(*top_confidence_order()).limit(limit)
-    ranked = kept.select("id", "confidence", "detected_at").withColumn(
-        "rank", F.row_number().over(Window.orderBy(*top_confidence_order())).cast("int"))
+        top = kept.orderBy(*top_confidence_order()).limit(limit)
+        ranked = top.select("id", "confidence", "detected_at").withColumn(
+            "rank", F.row_number().over(Window.orderBy(*top_confidence_order())).cast("int"))
+        return ranked.select("rank", "id", "confidence", "detected_at")
+    from tidewatch.functions.ranking import global_row_number
+    ranked = global_row_number(kept.select("id", "confidence", "detected_at"),
+                               [(F.col("confidence"), "desc"), (F.col("detected_at"), "desc"), (F.col("id"), "asc")])
     return ranked.select("rank", "id", "confidence", "detected_at")
 
 

@@ -1,7 +1,7 @@
 """Loading event records into the event table, and the topic backlog.
 
-The keyed load replaces the reference's one-query-per-event existence check
-with one anti-join on the event key.  New ids are deterministic: the largest
+The keyed load checks existence for all records at once, with one anti-join
+on the event key rather than one lookup per event.  New ids are deterministic: the largest
 existing id plus a per-file offset plus the record's position, so recomputing
 a lost partition gives the same ids.
 """

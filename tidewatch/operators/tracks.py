@@ -342,27 +342,25 @@ def asset_roster(ships: DataFrame, latest_ships: DataFrame, planes: DataFrame,
                  latest_planes: DataFrame) -> DataFrame:
     """``name (id)`` labels with a 1-based position per kind.
 
-    The position is a global sort per kind; it is a small display list (one
-    row per visible asset), ranked with a window over the kind.
+    Positions come from a distributed global numbering (range partitioning
+    plus per-partition offsets), so a large fleet is never sorted in one task.
     """
-    from pyspark.sql import Window
+    from tidewatch.functions.ranking import global_row_number
     s = ships.select("mmsi").join(latest_ships.select("mmsi", "vessel_name"), "mmsi")
     s = s.select(F.lit("vessel").alias("kind"), F.col("mmsi").cast("string").alias("asset_id"),
                  F.concat(F.coalesce("vessel_name", F.lit("Unknown")), F.lit(" ("),
-                          F.col("mmsi").cast("string"), F.lit(")")).alias("label"),
-                 F.col("vessel_name").alias("_k1"), F.col("mmsi").cast("string").alias("_k2"),
-                 F.col("mmsi").alias("_k3"))
+                          F.col("mmsi").cast("string"), F.lit(")")).alias("label"), "vessel_name", "mmsi")
+    s = global_row_number(s, [(F.col("vessel_name").cast("binary"), "asc_nulls_last"), (F.col("mmsi"), "asc")],
+                          "position")
     clean = F.trim(F.col("callsign"))
     clean = F.when(clean.isNull() | (clean == ""), F.lit("Unknown")).otherwise(clean)
     p = planes.select("icao24").join(latest_planes.select("icao24", "callsign"), "icao24")
     p = p.select(F.lit("aircraft").alias("kind"), F.col("icao24").alias("asset_id"),
-                 F.concat(clean, F.lit(" ("), F.col("icao24"), F.lit(")")).alias("label"),
-                 clean.alias("_k1"), F.col("icao24").alias("_k2"), F.lit(None).cast("long").alias("_k3"))
-    both = s.unionByName(p)
-    w = Window.partitionBy("kind").orderBy(
-        F.col("_k1").cast("binary").asc_nulls_last(), F.col("_k3").asc_nulls_last(),
-        F.col("_k2").cast("binary").asc())
-    return both.select("kind", "asset_id", "label", F.row_number().over(w).cast("int").alias("position"))
+                 F.concat(clean, F.lit(" ("), F.col("icao24"), F.lit(")")).alias("label"), clean.alias("_clean"))
+    p = global_row_number(p, [(F.col("_clean").cast("binary"), "asc"), (F.col("asset_id").cast("binary"), "asc")],
+                          "position")
+    cols = ["kind", "asset_id", "label", "position"]
+    return s.select(*cols).unionByName(p.select(*cols))
 
 
 def fleet_counts(ships: DataFrame, loitering: DataFrame, planes: DataFrame,
