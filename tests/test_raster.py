@@ -316,3 +316,26 @@ def test_before_after_picks_and_fallback(spark):
     assert got[3] == ("20240301/b_20240301_B04.tif", "20240301/b_20240301_B04.tif")
     assert got[4] == (None, None)
     assert got[5] == ("20240301/a_20240301_B04.tif", None)
+
+
+def test_downsample_and_utm_round_trip(spark):
+    from pyspark.sql import functions as F
+
+    from tidewatch.operators import imagery as im
+    ch = spark.createDataFrame([("a", "d", r, c, float(r), float(c), 1.0) for r in range(8) for c in range(6)],
+                               "aoi_name string, scene_date string, row int, col int, r double, g double, b double")
+    sizes = spark.createDataFrame([("a", "d", 6, 8)], "aoi_name string, scene_date string, width int, height int")
+    same = im.bilinear_downsample(ch, sizes, 10, ["aoi_name", "scene_date"])
+    assert same.count() == 48
+    half = {(x.row, x.col): x for x in im.bilinear_downsample(ch, sizes, 4, ["aoi_name", "scene_date"]).collect()}
+    assert set(half) == {(r, c) for r in range(4) for c in range(3)}
+    assert half[(1, 1)].r == pytest.approx(2.5) and half[(1, 1)].g == pytest.approx(2.5)
+    pts = spark.createDataFrame([(103.8, 1.3, 32648), (-10.9, 55.7, 32629), (151.2, -33.9, 32756)],
+                                "lon double, lat double, epsg int")
+    e, n = im.lonlat_to_utm(F.col("lon"), F.col("lat"), F.col("epsg"))
+    back = pts.select("lon", "lat", *[c.alias(k) for c, k in zip(im.utm_to_lonlat(e, n, F.col("epsg")),
+                                                                 ("lon2", "lat2"))], e.alias("e"))
+    for r in back.collect():
+        assert r.lon2 == pytest.approx(r.lon, abs=1e-7) and r.lat2 == pytest.approx(r.lat, abs=1e-7)
+    # a known point: Singapore area in zone 48N has easting about 366 km
+    assert back.first().e == pytest.approx(366_000, abs=2_000)

@@ -122,8 +122,13 @@ def reproject_bands(pixels: DataFrame, grids: DataFrame) -> DataFrame:
     then the inverse affine) and takes the value of the source pixel it falls
     in; target pixels outside the source are left out.
     """
-    geo = geographic_grids(grids)
+    all_geo = geographic_grids(grids)
     keys = ["aoi_name", "scene_date", "band"]
+    # Rasters already in geographic coordinates keep their grid: their pixels
+    # pass through without a join.
+    same = pixels.join(all_geo.where(F.col("src_epsg") == 4326).select(*keys), keys, "left_semi") \
+        .select(*keys, "row", "col", "value")
+    geo = all_geo.where(F.col("src_epsg") != 4326)
     dom = grid_pixels(geo, keys + ["src_epsg", "src_transform", "src_width", "src_height"])
     t = F.col("transform")
     lon = t[2] + t[0] * (F.col("col") + 0.5) + t[1] * (F.col("row") + 0.5)
@@ -139,7 +144,8 @@ def reproject_bands(pixels: DataFrame, grids: DataFrame) -> DataFrame:
     m = m.where((F.col("_sc") >= 0) & (F.col("_sc") < F.col("src_width"))
                 & (F.col("_sr") >= 0) & (F.col("_sr") < F.col("src_height")))
     src = pixels.select(*keys, F.col("row").alias("_sr"), F.col("col").alias("_sc"), "value")
-    return m.join(src, keys + ["_sr", "_sc"]).select(*keys, "row", "col", "value")
+    warped = m.join(src, keys + ["_sr", "_sc"]).select(*keys, "row", "col", "value")
+    return same.unionByName(warped)
 
 
 def clip_windows(grids: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -179,7 +185,11 @@ def clip_to_aoi(pixels: DataFrame, grids: DataFrame, boxes: DataFrame) -> DataFr
 def bilinear_downsample(channels: DataFrame, sizes: DataFrame, max_dim: int,
                         keys: list[str]) -> DataFrame:
     """Bilinear downsample of each image to at most ``max_dim`` a side (never
-    up).  ``sizes`` gives width and height per image key."""
+    up).  ``sizes`` gives width and height per image key; images already small
+    enough pass through unchanged."""
+    small = sizes.where(F.greatest("width", "height") <= max_dim).select(*keys)
+    keep = channels.join(small, keys, "left_semi").select(*keys, "row", "col", "r", "g", "b")
+    sizes = sizes.where(F.greatest("width", "height") > max_dim)
     sc = sizes.withColumn("scale", F.greatest(F.lit(1.0), F.greatest("width", "height") / F.lit(float(max_dim))))
     sc = sc.withColumn("out_w", F.greatest(F.lit(1), F.floor(F.col("width") / F.col("scale"))).cast("int")) \
         .withColumn("out_h", F.greatest(F.lit(1), F.floor(F.col("height") / F.col("scale"))).cast("int"))
@@ -198,8 +208,9 @@ def bilinear_downsample(channels: DataFrame, sizes: DataFrame, max_dim: int,
     ex = d.select(*keys, "row", "col", F.explode(nb).alias("n")).select(*keys, "row", "col", "n._r", "n._c", "n._wt")
     src = channels.select(*keys, F.col("row").alias("_r"), F.col("col").alias("_c"), "r", "g", "b")
     j = ex.join(src, keys + ["_r", "_c"])
-    return j.groupBy(*keys, "row", "col").agg(
+    down = j.groupBy(*keys, "row", "col").agg(
         *[(F.sum(F.col("_wt") * F.col(ch)) / F.sum("_wt")).alias(ch) for ch in ("r", "g", "b")])
+    return keep.unionByName(down.select(*keys, "row", "col", "r", "g", "b"))
 
 
 def scene_overviews(pixels: DataFrame, grids: DataFrame, events: DataFrame, max_dim: int = 900) -> DataFrame:
