@@ -53,7 +53,7 @@ def with_patch_features(df: DataFrame, values_col: str = "values") -> DataFrame:
 FEATURES = ["f_mean", "f_max", "f_std", "f_nan"]
 
 
-def fit_patch_model(dataset: DataFrame, max_iter: int = 200):
+def fit_patch_model(dataset: DataFrame, max_iter: int = 100):
     """Fit a pipeline (feature assembly + logistic regression) on ``label``."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression

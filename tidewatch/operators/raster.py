@@ -477,10 +477,13 @@ def patch_values(deltas: DataFrame, patch_size: int = 512) -> DataFrame:
 
 
 def cyclic_fill(values: Column, length: int) -> Column:
-    """``out[i] = values[i mod n]`` for i < length, as floats (no padding)."""
-    n = F.size(values)
-    return F.transform(F.sequence(F.lit(0), F.lit(length - 1)),
-                       lambda i: F.element_at(values, (i % n) + 1).cast("float"))
+    """``out[i] = values[i mod n]`` for i < length, as floats (no padding).
+
+    Built from native array functions (repeat, flatten, slice), not a
+    per-element lambda."""
+    floats = values.cast("array<float>")
+    copies = F.ceil(F.lit(float(length)) / F.size(values)).cast("int")
+    return F.slice(F.flatten(F.array_repeat(floats, copies)), 1, length)
 
 
 def patch_dataset(deltas: DataFrame, patch_size: int = 512, threshold: float = 0.15) -> DataFrame:
