@@ -356,6 +356,58 @@ STREAM_LATEST_POSITIONS_SQL = (
 STREAM_CORRELATION_SQL = (f"SELECT event_id, anomaly_id, priority, confidence, nearby_vessels, nearby_aircraft, "
                           f"nearest_km, last_activity FROM ({correlated()}) ce ORDER BY {RANK_ORDER}")
 
+
+# --- aircraft poll decoding ------------------------------------------------------
+
+
+def slot(k: int) -> str:
+    return f"json_extract_string(v, '$[{k}]')"
+
+
+WELL_FORMED_POLLS = ("SELECT poll_id, polled_at, body FROM adsb_polls WHERE body IS NOT NULL AND json_valid(body) "
+                     "AND json_type(body) = 'OBJECT'")
+STATE_VECTORS = (
+    f"SELECT poll_id, polled_at, unnest(json_extract(body, '$.states[*]')) AS v, "
+    f"unnest(generate_series(0, CAST(json_array_length(body, '$.states') AS BIGINT) - 1)) AS state_index "
+    f"FROM ({WELL_FORMED_POLLS}) p WHERE json_type(body, '$.states') = 'ARRAY'")
+EXPLODE_STATE_VECTORS_SQL = (
+    f"SELECT poll_id, polled_at, CAST(state_index AS INTEGER) AS state_index, {slot(0)} AS icao24, "
+    f"{slot(1)} AS callsign, {slot(2)} AS origin_country, "
+    f"to_timestamp(TRY_CAST({slot(3)} AS DECIMAL(20, 6))) AS time_position, "
+    f"to_timestamp(TRY_CAST({slot(4)} AS DECIMAL(20, 6))) AS last_contact, "
+    f"TRY_CAST({slot(5)} AS DOUBLE) AS longitude, TRY_CAST({slot(6)} AS DOUBLE) AS latitude, "
+    f"TRY_CAST({slot(7)} AS DOUBLE) AS baro_altitude, TRY_CAST({slot(8)} AS BOOLEAN) AS on_ground, "
+    f"TRY_CAST({slot(9)} AS DOUBLE) AS velocity, TRY_CAST({slot(10)} AS DOUBLE) AS true_track, "
+    f"TRY_CAST({slot(11)} AS DOUBLE) AS vertical_rate, TRY_CAST({slot(13)} AS DOUBLE) AS geo_altitude, "
+    f"{slot(14)} AS squawk, TRY_CAST({slot(15)} AS BOOLEAN) AS spi, "
+    f"TRY_CAST({slot(16)} AS INTEGER) AS position_source FROM ({STATE_VECTORS}) s")
+
+
+def fits(col: str, precision: int) -> str:
+    return f"({col} IS NULL OR TRY_CAST({col} AS DECIMAL({precision}, 2)) IS NOT NULL)"
+
+
+VECTOR_REASON = (
+    "CASE WHEN icao24 IS NULL THEN 'no_id' "
+    "WHEN latitude IS NULL OR longitude IS NULL OR latitude = 0 OR longitude = 0 THEN 'no_position' "
+    "WHEN coalesce(on_ground, false) THEN 'on_ground' "
+    f"WHEN NOT ({fits('baro_altitude', 10)} AND {fits('velocity', 8)} AND {fits('true_track', 6)} "
+    f"AND {fits('vertical_rate', 8)}) THEN 'overflow' END")
+STRIP = "regexp_replace({0}, '^\\s+|\\s+$', '', 'g')"
+INGEST_AIRCRAFT_POLLS_SQL = (
+    f"SELECT poll_id, state_index, {STRIP.format('icao24')} AS icao24, "
+    f"coalesce({STRIP.format('callsign')}, '') AS callsign, origin_country, latitude, longitude, "
+    f"TRY_CAST(baro_altitude AS DECIMAL(10, 2)) AS altitude_m, TRY_CAST(velocity AS DECIMAL(8, 2)) AS velocity_ms, "
+    f"TRY_CAST(true_track AS DECIMAL(6, 2)) AS heading, TRY_CAST(vertical_rate AS DECIMAL(8, 2)) AS vertical_rate, "
+    f"squawk, 'opensky' AS source, time_position AS event_time, polled_at AS received_at "
+    f"FROM ({EXPLODE_STATE_VECTORS_SQL}) x WHERE ({VECTOR_REASON}) IS NULL")
+ADSB_POLL_REJECTS_SQL = (
+    f"SELECT poll_id, -1 AS state_index, 'malformed' AS reason FROM adsb_polls "
+    f"WHERE poll_id NOT IN (SELECT poll_id FROM ({WELL_FORMED_POLLS}) w) UNION ALL "
+    f"SELECT poll_id, state_index, {VECTOR_REASON} AS reason FROM ({EXPLODE_STATE_VECTORS_SQL}) x "
+    f"WHERE ({VECTOR_REASON}) IS NOT NULL")
+
+
 REFERENCE_SQL: dict[str, str] = {
     "latest_vessels": LATEST_VESSELS_SQL,
     "latest_aircraft": LATEST_AIRCRAFT_SQL,
@@ -405,4 +457,8 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_latest_positions": STREAM_LATEST_POSITIONS_SQL,
     "stream_loitering": LOITERING_VESSELS_SQL,
     "stream_correlation": STREAM_CORRELATION_SQL,
+    "explode_state_vectors": EXPLODE_STATE_VECTORS_SQL,
+    "ingest_aircraft_polls": INGEST_AIRCRAFT_POLLS_SQL,
+    "adsb_poll_rejects": ADSB_POLL_REJECTS_SQL,
+    "stream_ingest_aircraft": INGEST_AIRCRAFT_POLLS_SQL,
 }
