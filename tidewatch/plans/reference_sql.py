@@ -407,6 +407,71 @@ ADSB_POLL_REJECTS_SQL = (
     f"SELECT poll_id, state_index, {VECTOR_REASON} AS reason FROM ({EXPLODE_STATE_VECTORS_SQL}) x "
     f"WHERE ({VECTOR_REASON}) IS NOT NULL")
 
+# --- ship frame decoding ------------------------------------------------------------
+
+NUMERIC_JSON = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+
+
+def jnum(path: str, sql_type: str = "DOUBLE") -> str:
+    return (f"CASE WHEN json_type(pj, '{path}') IN {NUMERIC_JSON} "
+            f"THEN CAST(json_extract_string(pj, '{path}') AS {sql_type}) END")
+
+
+def rnum(field: str, sql_type: str = "DOUBLE") -> str:
+    return (f"CASE WHEN json_type(rep, '$.{field}') IN {NUMERIC_JSON} "
+            f"THEN TRY_CAST(json_extract_string(rep, '$.{field}') AS {sql_type}) END")
+
+
+def nonempty(path: str) -> str:
+    return (f"(json_type(pj, '{path}') = 'OBJECT' AND len(json_keys(pj, '{path}')) > 0)")
+
+
+TIME_PATTERN = (r"^\s*(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(?:\.(\d+))?\s*(?:(Z)|([+-]\d{2}):?(\d{2}))?"
+                r"(?:\s*UTC)?\s*$")
+
+
+def feed_time(t: str) -> str:
+    g = [f"regexp_extract({t}, '{TIME_PATTERN}', {i})" for i in range(7)]
+    zone = f"CASE WHEN {g[4]} = 'Z' THEN '+00:00' WHEN {g[5]} <> '' THEN {g[5]} || ':' || {g[6]} END"
+    return (f"CASE WHEN regexp_matches({t}, '{TIME_PATTERN}') AND ({zone}) IS NOT NULL THEN "
+            f"TRY_CAST({g[1]} || ' ' || {g[2]} || '.' || rpad(left({g[3]}, 6), 6, '0') || ({zone}) AS TIMESTAMPTZ) END")
+
+
+VALID = ("(SELECT *, CASE WHEN payload IS NOT NULL AND json_valid(payload) THEN payload END AS pj "
+         "FROM ais_frames)")
+FRAMES = (
+    "SELECT *, CASE WHEN pj IS NULL OR json_type(pj) <> 'OBJECT' "
+    "OR NOT starts_with(ltrim(payload), '{') THEN NULL ELSE coalesce("
+    f"CASE WHEN {nonempty('$.Message.PositionReport')} THEN json_extract(pj, '$.Message.PositionReport') END, "
+    f"CASE WHEN {nonempty('$.Message.StandardClassBPositionReport')} "
+    "THEN json_extract(pj, '$.Message.StandardClassBPositionReport') END, "
+    f"CASE WHEN {nonempty('$.Message.ExtendedClassBPositionReport')} "
+    f"THEN json_extract(pj, '$.Message.ExtendedClassBPositionReport') END) END AS rep FROM {VALID} v")
+DECODED = (
+    f"SELECT frame_id, partition_no, frame_offset, landed_at, payload, rep, "
+    f"pj IS NULL OR json_type(pj) <> 'OBJECT' OR NOT starts_with(ltrim(payload), '{{') AS malformed, "
+    f"{jnum('$.MetaData.MMSI', 'BIGINT')} AS mmsi, "
+    f"coalesce(json_exists(pj, '$.MetaData.ShipName'), false) AS name_present, "
+    f"coalesce(json_type(pj, '$.MetaData.ShipName') = 'NULL', false) AS name_null, "
+    f"json_extract_string(pj, '$.MetaData.ShipName') AS ship_name, "
+    f"{jnum('$.MetaData.latitude')} AS latitude, {jnum('$.MetaData.longitude')} AS longitude, "
+    f"{rnum('Sog')} AS sog, {rnum('TrueHeading')} AS hdg, {rnum('Cog')} AS cog, "
+    f"{rnum('NavigationalStatus', 'INTEGER')} AS nav_status, "
+    f"json_extract_string(pj, '$.MetaData.time_utc') AS time_text FROM ({FRAMES}) f")
+FRAME_REASON = (
+    "CASE WHEN malformed THEN 'malformed' WHEN rep IS NULL THEN 'no_report' "
+    "WHEN mmsi IS NULL OR mmsi = 0 THEN 'bad_mmsi' WHEN name_null THEN 'null_name' "
+    "WHEN latitude IS NULL OR longitude IS NULL OR latitude = 0 OR longitude = 0 THEN 'bad_position' "
+    f"WHEN NOT ({fits('sog', 6)} AND {fits('hdg', 6)} AND {fits('cog', 6)}) THEN 'overflow' END")
+INGEST_VESSEL_FRAMES_SQL = (
+    f"SELECT frame_id, mmsi, CASE WHEN name_present THEN {STRIP.format('ship_name')} ELSE '' END AS vessel_name, "
+    f"latitude, longitude, TRY_CAST(sog AS DECIMAL(6, 2)) AS speed_knots, TRY_CAST(hdg AS DECIMAL(6, 2)) AS heading, "
+    f"TRY_CAST(cog AS DECIMAL(6, 2)) AS course, nav_status, 'aisstream' AS source, "
+    f"{feed_time('time_text')} AS event_time, landed_at AS received_at FROM ({DECODED}) d "
+    f"WHERE ({FRAME_REASON}) IS NULL")
+AIS_FRAME_REJECTS_SQL = (f"SELECT frame_id, partition_no, frame_offset, {FRAME_REASON} AS reason FROM ({DECODED}) d "
+                         f"WHERE ({FRAME_REASON}) IS NOT NULL")
+
 
 REFERENCE_SQL: dict[str, str] = {
     "latest_vessels": LATEST_VESSELS_SQL,
@@ -461,4 +526,7 @@ REFERENCE_SQL: dict[str, str] = {
     "ingest_aircraft_polls": INGEST_AIRCRAFT_POLLS_SQL,
     "adsb_poll_rejects": ADSB_POLL_REJECTS_SQL,
     "stream_ingest_aircraft": INGEST_AIRCRAFT_POLLS_SQL,
+    "ingest_vessel_frames": INGEST_VESSEL_FRAMES_SQL,
+    "ais_frame_rejects": AIS_FRAME_REJECTS_SQL,
+    "stream_ingest_vessels": INGEST_VESSEL_FRAMES_SQL,
 }
