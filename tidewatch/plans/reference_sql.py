@@ -472,6 +472,34 @@ INGEST_VESSEL_FRAMES_SQL = (
 AIS_FRAME_REJECTS_SQL = (f"SELECT frame_id, partition_no, frame_offset, {FRAME_REASON} AS reason FROM ({DECODED}) d "
                          f"WHERE ({FRAME_REASON}) IS NOT NULL")
 
+# --- event files ----------------------------------------------------------------------
+
+EVENT_RECORD = ('[{"row": "INTEGER", "col": "INTEGER", "patch_size": "INTEGER", "mean_delta": "DOUBLE", '
+                '"max_delta": "DOUBLE", "ndvi_score": "DOUBLE", "cnn_score": "DOUBLE", "confidence": "DOUBLE", '
+                '"detected_at": "VARCHAR"}]')
+EVENT_PATH = r"anomalies/([^/]+)/anomalies_(.*)_vs_(.*)\.json$"
+PARSED_FILES = ("SELECT path, content, content IS NOT NULL AND json_valid(content) AND json_type(content) = 'ARRAY' "
+                "AS parsed FROM anomaly_files")
+READ_EVENT_FILES_SQL = (
+    f"SELECT path, CAST(i - 1 AS INTEGER) AS position, regexp_extract(path, '{EVENT_PATH}', 1) AS aoi_name, "
+    f"regexp_extract(path, '{EVENT_PATH}', 2) AS date_old, regexp_extract(path, '{EVENT_PATH}', 3) AS date_new, "
+    f"r.row AS row_px, r.col AS col_px, r.patch_size, r.mean_delta, r.max_delta, r.ndvi_score, r.cnn_score, "
+    f"r.confidence, TRY_CAST(r.detected_at AS TIMESTAMPTZ) AS detected_at FROM ("
+    f"SELECT path, unnest(recs) AS r, unnest(generate_series(1, len(recs))) AS i FROM ("
+    f"SELECT path, from_json(content, '{EVENT_RECORD}') AS recs FROM ({PARSED_FILES}) f WHERE parsed) a) b")
+NEW_RECORDS = (
+    f"SELECT * FROM ({READ_EVENT_FILES_SQL}) r WHERE NOT EXISTS (SELECT 1 FROM anomaly_events e "
+    f"WHERE e.aoi_name IS NOT DISTINCT FROM r.aoi_name AND e.date_old IS NOT DISTINCT FROM r.date_old "
+    f"AND e.date_new IS NOT DISTINCT FROM r.date_new AND e.row_px IS NOT DISTINCT FROM r.row_px "
+    f"AND e.col_px IS NOT DISTINCT FROM r.col_px) QUALIFY row_number() OVER (PARTITION BY aoi_name, date_old, "
+    f"date_new, row_px, col_px ORDER BY path, position) = 1")
+LOAD_REPORT_SQL = (
+    f"SELECT f.path, f.parsed, CAST(CASE WHEN f.parsed THEN json_array_length(f.content) ELSE 0 END AS BIGINT) "
+    f"AS records, CAST(coalesce(n.loaded, 0) AS BIGINT) AS loaded, "
+    f"CAST(CASE WHEN f.parsed THEN json_array_length(f.content) ELSE 0 END - coalesce(n.loaded, 0) AS BIGINT) "
+    f"AS skipped FROM ({PARSED_FILES}) f LEFT JOIN (SELECT path, count(*) AS loaded FROM ({NEW_RECORDS}) x "
+    f"GROUP BY path) n ON n.path = f.path")
+
 
 REFERENCE_SQL: dict[str, str] = {
     "latest_vessels": LATEST_VESSELS_SQL,
@@ -529,4 +557,6 @@ REFERENCE_SQL: dict[str, str] = {
     "ingest_vessel_frames": INGEST_VESSEL_FRAMES_SQL,
     "ais_frame_rejects": AIS_FRAME_REJECTS_SQL,
     "stream_ingest_vessels": INGEST_VESSEL_FRAMES_SQL,
+    "read_event_files": READ_EVENT_FILES_SQL,
+    "load_report": LOAD_REPORT_SQL,
 }
