@@ -131,8 +131,11 @@ def changed_patches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def patch_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every patch of the latest pairs as a labelled fixed-size example; the
-    count of patches per label is logged."""
-    data = ChangeContext(spark, tables_dir).dataset()
+    count of patches per label is logged.  The examples are written once to
+    the run folder and read back, so the count does not recompute them."""
+    out = run_dir(spark, "patch-dataset")
+    ChangeContext(spark, tables_dir).dataset().write.mode("overwrite").parquet(out)
+    data = spark.read.parquet(out)
     counts = {r.label: r.patches for r in rs.label_counts(data).collect()}  # at most two rows
     LOG.info("patch dataset: %d changed (label 1), %d unchanged (label 0)", counts.get(1, 0), counts.get(0, 0))
     return data

@@ -107,9 +107,3 @@ def latest_value(spark: SparkSession, base_dir: str, names: list[str], column: s
     values = [read_table(spark, base_dir, n, spread_rows=False).agg(F.max(column)).first()[0] for n in names]
     values = [v for v in values if v is not None]
     return max(values) if values else None
-
-
-def latest_time(df: DataFrame, column: str = "received_at"):
-    """The largest value of ``column`` as a lazy scalar-subquery Column."""
-    from pyspark.sql import functions as F
-    return df.agg(F.max(column)).scalar()
