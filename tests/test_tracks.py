@@ -96,3 +96,17 @@ def test_pings_in_aoi_boundary(spark):
     # The cell join used for very many boxes gives the same pairs.
     assert ids(tr.pings_in_aoi(df, boxes, max_broadcast_boxes=0), "id") == [2]
     assert ids(tr.pings_in_aoi(df, boxes, inclusive=True, max_broadcast_boxes=0), "id") == [1, 2]
+
+
+def test_candidates_then_loitering_equals_the_single_pass(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tidewatch.sources.tables import read_table
+    v = read_table(spark, sf001, "vessel_pings")
+    as_of = v.agg(F.max("received_at")).first()[0]
+    one = {r.mmsi: r for r in tr.loitering_vessels(v, as_of, 24).collect()}
+    two = {r.mmsi: r for r in tr.loitering_from_candidates(tr.loiter_candidates(v, as_of, 24)).collect()}
+    assert set(one) == set(two) and one
+    for m in one:
+        assert one[m].pings == two[m].pings
+        assert abs(one[m].max_radius_km - two[m].max_radius_km) < 1e-9
