@@ -79,6 +79,25 @@ def ranked_order(id_col: str = "event_id") -> list[Column]:
 # Event table operators
 # ---------------------------------------------------------------------------
 
+EVENT_NUMBERS = ["row_px", "col_px", "patch_size", "mean_delta", "max_delta", "ndvi_score", "cnn_score",
+                 "confidence"]
+EVENT_TIMES = ["detected_at", "loaded_at", "created_at"]
+
+
+def normalize_events(df: DataFrame) -> DataFrame:
+    """Event query results made uniform: lower-case column names; the numeric
+    columns as doubles and the time columns as timestamps, with unreadable
+    values as null.  Columns that are absent are left absent."""
+    out = df.toDF(*[c.lower() for c in df.columns])
+    for c in EVENT_NUMBERS:
+        if c in out.columns:
+            out = out.withColumn(c, F.col(c).cast("string").try_cast("double"))
+    for c in EVENT_TIMES:
+        if c in out.columns:
+            out = out.withColumn(c, F.try_to_timestamp(F.col(c).cast("string")))
+    return out
+
+
 def anomaly_centers(events: DataFrame, boxes: DataFrame, default_patch: int = DEFAULT_PATCH,
                     scene_patches: int = SCENE_PATCHES) -> DataFrame:
     """Map position and readable id of every event.
