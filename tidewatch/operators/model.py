@@ -7,7 +7,7 @@ fraction of non-finite values), stores it, and scores with the stored model.
 ``score_patches`` runs a small convolutional network over each patch with
 NumPy inside ``mapInPandas``.  The weights are supplied as a dict of arrays
 (a state dict); their size is fixed by the architecture (154,625 numbers), so
-broadcasting them is safe at any data size.
+shipping them with every task is safe at any data size.
 
 Network: 3x3 convolutions 1 -> 16 -> 32 -> 64 (padding 1, ReLU, 2x2 max-pool
 after the first two), average-pool to 4x4, dense 1024 -> 128 (ReLU) -> 1,
@@ -163,14 +163,15 @@ def score_patches(patches: DataFrame, weights: dict[str, np.ndarray], keys: list
     """
     check_weights(weights)
     _ship_by_value()
-    spark = patches.sparkSession
-    bw = spark.sparkContext.broadcast({k: np.asarray(v, dtype=np.float32) for k, v in weights.items()})
+    # The weights travel with the task closure: a fixed 154,625 numbers (about
+    # 600 kB), whatever the data size.
+    fixed = {k: np.asarray(v, dtype=np.float32) for k, v in weights.items()}
     schema = T.StructType([f for f in patches.select(*keys).schema.fields]
                           + [T.StructField("cnn_score", T.DoubleType())])
 
     def run(batches: Iterator) -> Iterator:
         import pandas as pd
-        w = bw.value
+        w = fixed
         for pdf in batches:
             scores = [forward(w, np.asarray(v, dtype=np.float32)) for v in pdf[values_col]]
             out = pdf[keys].reset_index(drop=True)

@@ -49,10 +49,16 @@ def work_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        try:
+            path = spark.sparkContext.getCheckpointDir()
+        except Exception:  # remote sessions expose only the configuration
+            path = None
     if not path:
         path = tempfile.mkdtemp(prefix="tidewatch-")
-        spark.sparkContext.setCheckpointDir(path)
+        try:
+            spark.sparkContext.setCheckpointDir(path)
+        except Exception:
+            pass
         spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 

@@ -81,10 +81,12 @@ SPREAD = {"vessel_pings", "aircraft_pings", "ais_frames", "adsb_polls", "band_ti
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin repartition to the default parallelism, only when the scan
     has fewer partitions than that (it then costs one small shuffle)."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view (remote clients) read as is
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
