@@ -25,7 +25,11 @@ from tidewatch.sources.tables import read_table
 def write_vessel_tracks(decoded: DataFrame, tracks_path: str, rejects_path: str) -> None:
     """Append accepted frames to the track table (partitioned by day of
     ``received_at``) and refused frames with their reason to the quarantine."""
+    # Rows are range-partitioned on (day, ship, time) and sorted inside each
+    # file, so row-group statistics let one-ship and time-window reads skip
+    # data; the time key splits even one very busy ship across tasks.
     (ais.accepted_frames(decoded).withColumn("day", F.to_date("received_at"))
+     .repartitionByRange("day", "mmsi", "received_at").sortWithinPartitions("day", "mmsi", "received_at")
      .write.mode("append").partitionBy("day").parquet(tracks_path))
     ais.rejected_frames(decoded).write.mode("append").parquet(rejects_path)
 
@@ -58,6 +62,7 @@ def write_aircraft_tracks(polls: DataFrame, tracks_path: str, quarantine_path: s
     """Append accepted state vectors (partitioned by day) and set aside
     unparsable bodies."""
     (adsb.accepted_vectors(polls).withColumn("day", F.to_date("received_at"))
+     .repartitionByRange("day", "icao24", "received_at").sortWithinPartitions("day", "icao24", "received_at")
      .write.mode("append").partitionBy("day").parquet(tracks_path))
     (adsb.parse_bodies(polls).where("malformed").select("poll_id", "polled_at", "body")
      .write.mode("append").parquet(quarantine_path))
