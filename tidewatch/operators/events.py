@@ -327,14 +327,15 @@ def analyst_summary(correlated: DataFrame, radius_km: float = 20.0) -> DataFrame
 
 
 def overview_kpis(ships: DataFrame, planes: DataFrame, filtered_events: DataFrame) -> DataFrame:
-    """One row of headline counts (events counted before deduplication)."""
-    v = ships.agg(F.count(F.lit(1)).alias("vessels"))
-    a = planes.agg(F.count(F.lit(1)).alias("aircraft"))
-    e = filtered_events.agg(F.count(F.lit(1)).alias("events"),
-                            F.count_if(F.col("priority").isin("URGENT", "HIGH")).alias("high_priority"))
-    return v.crossJoin(a).crossJoin(e).select(
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-          for c in ("vessels", "aircraft", "events", "high_priority")])
+    """One row of headline counts (events counted before deduplication),
+    from one aggregate over the tagged union of the three inputs."""
+    rows = (ships.select(F.lit("v").alias("_kind"), F.lit(None).cast("string").alias("priority"))
+            .unionByName(planes.select(F.lit("a").alias("_kind"), F.lit(None).cast("string").alias("priority")))
+            .unionByName(filtered_events.select(F.lit("e").alias("_kind"), "priority")))
+    kind = F.col("_kind")
+    return rows.agg(F.count_if(kind == "v").alias("vessels"), F.count_if(kind == "a").alias("aircraft"),
+                    F.count_if(kind == "e").alias("events"),
+                    F.count_if((kind == "e") & F.col("priority").isin("URGENT", "HIGH")).alias("high_priority"))
 
 
 def correlated_vessels(filtered_events: DataFrame, centres: DataFrame, ships: DataFrame,

@@ -365,17 +365,23 @@ def asset_roster(ships: DataFrame, latest_ships: DataFrame, planes: DataFrame,
 
 def fleet_counts(ships: DataFrame, loitering: DataFrame, planes: DataFrame,
                  moving_threshold: float = MOVING_THRESHOLD_KN) -> DataFrame:
-    """One row: visible ships, moving, docked, loitering, and visible aircraft."""
+    """One row: visible ships, moving, docked, loitering, and visible aircraft.
+
+    Ships and aircraft are tagged and unioned, then counted in one aggregate:
+    no join between the counts.
+    """
     speed = F.col("speed_knots")
     sv = (ships.join(loitering.select("mmsi").distinct().withColumn("_l", F.lit(True)), "mmsi", "left")
-          .agg(F.count(F.lit(1)).alias("vessels"),
-               F.count_if(speed >= moving_threshold).alias("moving"),
-               F.count_if(speed < moving_threshold).alias("docked"),
-               F.count_if(F.col("_l")).alias("loitering")))
-    av = planes.agg(F.count(F.lit(1)).alias("aircraft"))
-    return sv.crossJoin(av).select(
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-          for c in ("vessels", "moving", "docked", "loitering", "aircraft")])
+          .select(F.lit("v").alias("_kind"), speed, F.coalesce("_l", F.lit(False)).alias("_l")))
+    av = planes.select(F.lit("a").alias("_kind"), F.lit(None).cast("double").alias("speed_knots"),
+                       F.lit(False).alias("_l"))
+    is_ship = F.col("_kind") == "v"
+    return sv.unionByName(av).agg(
+        F.count_if(is_ship).alias("vessels"),
+        F.count_if(is_ship & (speed >= moving_threshold)).alias("moving"),
+        F.count_if(is_ship & (speed < moving_threshold)).alias("docked"),
+        F.count_if(is_ship & F.col("_l")).alias("loitering"),
+        F.count_if(F.col("_kind") == "a").alias("aircraft"))
 
 
 BROADCAST_MAX_BOXES = 10_000
