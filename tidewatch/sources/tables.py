@@ -109,3 +109,21 @@ def latest_value(spark: SparkSession, base_dir: str, names: list[str], column: s
     values = [read_table(spark, base_dir, n, spread_rows=False).agg(F.max(column)).first()[0] for n in names]
     values = [v for v in values if v is not None]
     return max(values) if values else None
+
+
+def coerce_times(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Time columns as UTC timestamps: text is parsed (ISO-8601, with or
+    without an offset), and a value that cannot be read becomes null."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+    out = df
+    for c in columns:
+        if c in df.columns and not isinstance(df.schema[c].dataType, T.TimestampType):
+            out = out.withColumn(c, F.try_to_timestamp(F.col(c).cast("string")))
+    return out
+
+
+def read_tracks(spark: SparkSession, base_dir: str, name: str = "vessel_pings",
+                time_columns: tuple[str, ...] = ("received_at", "created_at")) -> DataFrame:
+    """A track table with its time columns as UTC timestamps (bad values null)."""
+    return coerce_times(read_table(spark, base_dir, name), list(time_columns))
