@@ -339,3 +339,23 @@ def test_downsample_and_utm_round_trip(spark):
         assert r.lon2 == pytest.approx(r.lon, abs=1e-7) and r.lat2 == pytest.approx(r.lat, abs=1e-7)
     # a known point: Singapore area in zone 48N has easting about 366 km
     assert back.first().e == pytest.approx(366_000, abs=2_000)
+
+
+def test_moved_grid_deltas_equal_alignment_then_difference(spark, sf001):
+    from tidewatch.sources.tables import read_table
+    t, g = read_table(spark, sf001, "band_tiles"), read_table(spark, sf001, "raster_grids")
+    pairs = rs.latest_date_pair(rs.scene_dates(g), backfill=True)
+    nd = rs.ndvi(t)
+    want = rs.pixel_deltas(nd, rs.align_to_grid(nd, g, pairs))
+    moved_pairs = rs.pair_grids(g, pairs).where("NOT _same").select("aoi_name", "date_old", "date_new")
+    assert moved_pairs.count() >= 1
+    want = want.join(moved_pairs, ["aoi_name", "date_old", "date_new"], "left_semi")
+    got = rs.moved_deltas(nd, g, pairs)
+
+    def as_map(df):
+        return {(r.aoi_name, r.date_old, r.date_new, r.row, r.col): r.delta for r in df.collect()}
+
+    a, b = as_map(got), as_map(want)
+    assert set(a) == set(b) and a
+    for k, v in a.items():
+        assert (np.isnan(v) and np.isnan(b[k])) or v == pytest.approx(b[k], rel=1e-12, abs=1e-15)

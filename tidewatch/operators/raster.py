@@ -75,9 +75,14 @@ def distinct_grids(grids: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def ndvi_value(nir: Column, red: Column) -> Column:
-    """(nir - red) / (nir + red), exactly 0 where the sum is 0; NaN propagates."""
+    """(nir - red) / (nir + red), exactly 0 where the sum is 0; NaN propagates.
+
+    A band value stored as null (an unreadable pixel) counts as NaN, so it
+    propagates like one instead of silently dropping the pixel.
+    """
     s = nir + red
-    return F.when(s == 0, F.lit(0.0)).otherwise((nir - red) / s)
+    return (F.when(nir.isNull() | red.isNull(), F.lit(float("nan")))
+            .when(s == 0, F.lit(0.0)).otherwise((nir - red) / s))
 
 
 def ndvi_tiles(tiles: DataFrame) -> DataFrame:
@@ -284,6 +289,44 @@ def align_to_grid(ndvi_px: DataFrame, grids: DataFrame, pairs: DataFrame) -> Dat
 # Change patches
 # ---------------------------------------------------------------------------
 
+def moved_deltas(ndvi_px: DataFrame, grids: DataFrame, pairs: DataFrame) -> DataFrame:
+    """|aligned new NDVI - old NDVI| for pairs whose grids differ, per old pixel.
+
+    The same bilinear resampling as :func:`align_to_grid`, but driven by the
+    old pixels that have a value, with the difference taken in the same
+    aggregation: one neighbour join and one aggregation, no generated grid.
+    Pixels without an aligned value are left out.
+    """
+    pg = pair_grids(grids, pairs).where(~F.col("_same")).select(*PAIR, "t_o", "t_n", "w_n", "h_n")
+    old = ndvi_px.select("aoi_name", F.col("scene_date").alias("date_old"), "row", "col",
+                         F.col("ndvi").alias("_old"))
+    o = old.join(pg, ["aoi_name", "date_old"])
+    t, tn = F.col("t_o"), F.col("t_n")
+    x = t[2] + t[0] * (F.col("col") + 0.5) + t[1] * (F.col("row") + 0.5)
+    y = t[5] + t[3] * (F.col("col") + 0.5) + t[4] * (F.col("row") + 0.5)
+    det = tn[0] * tn[4] - tn[1] * tn[3]
+    dx, dy = x - tn[2], y - tn[5]
+    u = (tn[4] * dx - tn[1] * dy) / det - 0.5
+    v = (tn[0] * dy - tn[3] * dx) / det - 0.5
+    m = o.select(*PAIR, "row", "col", "_old", "w_n", "h_n", u.alias("_u"), v.alias("_v"))
+    m = m.withColumn("_i0", F.floor("_v")).withColumn("_j0", F.floor("_u"))
+    m = m.withColumn("_fy", F.col("_v") - F.col("_i0")).withColumn("_fx", F.col("_u") - F.col("_j0"))
+    nbrs = F.array(*[F.struct((F.col("_i0") + di).alias("_r"), (F.col("_j0") + dj).alias("_c"),
+                              ((F.col("_fy") if di else 1 - F.col("_fy"))
+                               * (F.col("_fx") if dj else 1 - F.col("_fx"))).alias("_w"))
+                     for di in (0, 1) for dj in (0, 1)])
+    ex = m.select(*PAIR, "row", "col", "_old", "w_n", "h_n", F.explode(nbrs).alias("_n")).select(
+        *PAIR, "row", "col", "_old", "w_n", "h_n", "_n._r", "_n._c", "_n._w")
+    ex = ex.where((F.col("_r") >= 0) & (F.col("_r") < F.col("h_n")) & (F.col("_c") >= 0) & (F.col("_c") < F.col("w_n")))
+    new = ndvi_px.select("aoi_name", F.col("scene_date").alias("date_new"), F.col("row").alias("_r"),
+                         F.col("col").alias("_c"), F.col("ndvi").alias("_new"))
+    agg = (ex.join(new.where(F.col("_new").isNotNull()), ["aoi_name", "date_new", "_r", "_c"])
+           .groupBy(*PAIR, "row", "col", "_old")
+           .agg(F.sum(F.col("_w") * F.col("_new")).alias("_s"), F.sum("_w").alias("_ws")))
+    return (agg.where(F.col("_ws") > 0)
+            .select(*PAIR, "row", "col", F.abs(F.col("_s") / F.col("_ws") - F.col("_old")).alias("delta")))
+
+
 def pixel_deltas(ndvi_px: DataFrame, aligned: DataFrame) -> DataFrame:
     """|ndvi_new - ndvi_old| per old-grid pixel; pixels without both values drop."""
     old = ndvi_px.select("aoi_name", F.col("scene_date").alias("date_old"), "row", "col",
@@ -320,7 +363,7 @@ class ChangeDeltas:
         empty_px = tiles.sparkSession.createDataFrame(
             [], "aoi_name string, date_old string, date_new string, row int, col int, delta double")
         nd_px = ndvi_tile_pixels(nd_t).unionByName(nd_slow)
-        moved_px = pixel_deltas(nd_px, align_to_grid(nd_px, grids, moved)) if False in kinds else empty_px
+        moved_px = moved_deltas(nd_px, grids, moved) if False in kinds else empty_px
         if True not in kinds:
             self.tiles = tiles.sparkSession.createDataFrame(
                 [], "aoi_name string, date_old string, date_new string, row_px int, col_px int, height int, "

@@ -330,7 +330,8 @@ TILE_PIXELS_SQL = (
     "FROM (SELECT *, generate_subscripts(pixels, 1) AS i FROM band_tiles) t")
 NDVI_SQL = (
     f"WITH p AS ({TILE_PIXELS_SQL}) SELECT r.aoi_name, r.scene_date, r.row, r.col, "
-    "CASE WHEN n.value + r.value = 0 THEN 0.0 ELSE (n.value - r.value) / (n.value + r.value) END AS ndvi "
+    "CASE WHEN n.value IS NULL OR r.value IS NULL THEN CAST('NaN' AS DOUBLE) WHEN n.value + r.value = 0 THEN 0.0 "
+    "ELSE (n.value - r.value) / (n.value + r.value) END AS ndvi "
     "FROM p r JOIN p n ON r.aoi_name = n.aoi_name AND r.scene_date = n.scene_date AND r.row = n.row "
     "AND r.col = n.col WHERE r.band = 'B04' AND n.band = 'B08'")
 CHANNELS = (
