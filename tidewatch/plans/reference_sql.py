@@ -501,6 +501,72 @@ LOAD_REPORT_SQL = (
     f"AS skipped FROM ({PARSED_FILES}) f LEFT JOIN (SELECT path, count(*) AS loaded FROM ({NEW_RECORDS}) x "
     f"GROUP BY path) n ON n.path = f.path")
 
+# --- scene pairs, alignment and before/after pictures -------------------------------
+
+INVENTORY = ("SELECT DISTINCT aoi_name, scene_date || '/' || aoi_name || '_' || scene_date || '_' || band || '.tif' "
+             "AS key FROM raster_grids")
+
+
+def pick(col: str) -> str:
+    d = f"left(e.{col}, 10)"
+    return (f"(SELECT max(i.key) FROM ({INVENTORY}) i WHERE i.aoi_name = e.aoi_name AND {d} IS NOT NULL AND "
+            f"(contains(regexp_extract(i.key, '([^/]*)$', 1), {d}) "
+            f"OR contains(regexp_extract(i.key, '([^/]*)$', 1), replace({d}, '-', ''))))")
+
+
+def nth_last_key(n: int) -> str:
+    return (f"(SELECT key FROM ({INVENTORY}) i WHERE i.aoi_name = e.aoi_name ORDER BY key DESC "
+            f"LIMIT 1 OFFSET {n})")
+
+
+BEFORE_AFTER_SCENES_SQL = (
+    f"SELECT e.id AS event_id, CASE WHEN {pick('date_old')} IS NULL AND {pick('date_new')} IS NULL "
+    f"THEN coalesce({nth_last_key(1)}, {nth_last_key(0)}) ELSE {pick('date_old')} END AS before_key, "
+    f"CASE WHEN {pick('date_old')} IS NULL AND {pick('date_new')} IS NULL THEN {nth_last_key(0)} "
+    f"ELSE {pick('date_new')} END AS after_key FROM anomaly_events e")
+
+RED_GRIDS = ("SELECT DISTINCT ON (aoi_name, scene_date) aoi_name, scene_date, width, height, transform "
+             "FROM raster_grids WHERE band = 'B04' ORDER BY aoi_name, scene_date")
+PAIR_GRIDS = (
+    f"SELECT p.aoi_name, p.date_old, p.date_new, o.width AS w_o, o.height AS h_o, o.transform AS t_o, "
+    f"n.width AS w_n, n.height AS h_n, n.transform AS t_n FROM ({LATEST_DATE_PAIR_SQL}) p "
+    f"JOIN ({RED_GRIDS}) o ON o.aoi_name = p.aoi_name AND o.scene_date = p.date_old "
+    f"JOIN ({RED_GRIDS}) n ON n.aoi_name = p.aoi_name AND n.scene_date = p.date_new")
+OLD_PIXELS = (
+    f"SELECT g.*, r.row, c.col FROM ({PAIR_GRIDS}) g, "
+    f"LATERAL (SELECT unnest(range(g.h_o)) AS row) r, LATERAL (SELECT unnest(range(g.w_o)) AS col) c")
+UV = (
+    "SELECT *, ((t_n[5] * (x - t_n[3]) - t_n[2] * (y - t_n[6])) / (t_n[1] * t_n[5] - t_n[2] * t_n[4])) - 0.5 AS u, "
+    "((t_n[1] * (y - t_n[6]) - t_n[4] * (x - t_n[3])) / (t_n[1] * t_n[5] - t_n[2] * t_n[4])) - 0.5 AS v FROM ("
+    "SELECT *, t_o[3] + t_o[1] * (col + 0.5) + t_o[2] * (row + 0.5) AS x, "
+    f"t_o[6] + t_o[4] * (col + 0.5) + t_o[5] * (row + 0.5) AS y FROM ({OLD_PIXELS}) d) xy")
+NEIGHBOURS = (
+    "SELECT aoi_name, date_old, date_new, row, col, w_n, h_n, "
+    "CAST(floor(v) AS BIGINT) + di AS nr, CAST(floor(u) AS BIGINT) + dj AS nc, "
+    "(CASE WHEN di = 1 THEN v - floor(v) ELSE 1 - (v - floor(v)) END) "
+    "* (CASE WHEN dj = 1 THEN u - floor(u) ELSE 1 - (u - floor(u)) END) AS w "
+    f"FROM ({UV}) q, (SELECT 0 AS di UNION ALL SELECT 1) a, (SELECT 0 AS dj UNION ALL SELECT 1) b")
+ALIGN_TO_GRID_SQL = (
+    f"WITH nd AS ({NDVI_SQL}), pg AS ({PAIR_GRIDS}), "
+    f"same AS (SELECT d.aoi_name, d.date_old, d.date_new, d.row, d.col, nd.ndvi AS ndvi_new FROM ({OLD_PIXELS}) d "
+    f"LEFT JOIN nd ON nd.aoi_name = d.aoi_name AND nd.scene_date = d.date_new AND nd.row = d.row AND nd.col = d.col "
+    f"WHERE d.w_o = d.w_n AND d.h_o = d.h_n AND d.t_o = d.t_n), "
+    f"moved AS (SELECT n.aoi_name, n.date_old, n.date_new, n.row, n.col, "
+    f"sum(n.w * nd.ndvi) FILTER (WHERE nd.ndvi IS NOT NULL) AS s, "
+    f"sum(n.w) FILTER (WHERE nd.ndvi IS NOT NULL) AS ws "
+    f"FROM ({NEIGHBOURS}) n JOIN pg ON pg.aoi_name = n.aoi_name AND pg.date_old = n.date_old "
+    f"AND pg.date_new = n.date_new AND NOT (pg.w_o = pg.w_n AND pg.h_o = pg.h_n AND pg.t_o = pg.t_n) "
+    f"LEFT JOIN nd ON nd.aoi_name = n.aoi_name AND nd.scene_date = n.date_new AND nd.row = n.nr AND nd.col = n.nc "
+    f"WHERE n.nr >= 0 AND n.nr < n.h_n AND n.nc >= 0 AND n.nc < n.w_n "
+    f"GROUP BY n.aoi_name, n.date_old, n.date_new, n.row, n.col), "
+    f"moved_all AS (SELECT d.aoi_name, d.date_old, d.date_new, d.row, d.col, "
+    f"CASE WHEN m.ws IS NULL OR m.ws = 0 THEN NULL ELSE m.s / m.ws END AS ndvi_new FROM ({OLD_PIXELS}) d "
+    f"LEFT JOIN moved m ON m.aoi_name = d.aoi_name AND m.date_old = d.date_old AND m.date_new = d.date_new "
+    f"AND m.row = d.row AND m.col = d.col WHERE NOT (d.w_o = d.w_n AND d.h_o = d.h_n AND d.t_o = d.t_n)) "
+    f"SELECT aoi_name, date_old, date_new, CAST(row AS INTEGER) AS row, CAST(col AS INTEGER) AS col, ndvi_new "
+    f"FROM same UNION ALL SELECT aoi_name, date_old, date_new, CAST(row AS INTEGER), CAST(col AS INTEGER), ndvi_new "
+    f"FROM moved_all")
+
 
 REFERENCE_SQL: dict[str, str] = {
     "latest_vessels": LATEST_VESSELS_SQL,
@@ -560,4 +626,6 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_ingest_vessels": INGEST_VESSEL_FRAMES_SQL,
     "read_event_files": READ_EVENT_FILES_SQL,
     "load_report": LOAD_REPORT_SQL,
+    "before_after_scenes": BEFORE_AFTER_SCENES_SQL,
+    "align_to_grid": ALIGN_TO_GRID_SQL,
 }
