@@ -567,6 +567,27 @@ ALIGN_TO_GRID_SQL = (
     f"FROM same UNION ALL SELECT aoi_name, date_old, date_new, CAST(row AS INTEGER), CAST(col AS INTEGER), ndvi_new "
     f"FROM moved_all")
 
+DELTAS = (
+    f"SELECT a.aoi_name, a.date_old, a.date_new, a.row, a.col, abs(a.ndvi_new - o.ndvi) AS delta "
+    f"FROM ({ALIGN_TO_GRID_SQL}) a JOIN ({NDVI_SQL}) o ON o.aoi_name = a.aoi_name AND o.scene_date = a.date_old "
+    f"AND o.row = a.row AND o.col = a.col WHERE a.ndvi_new IS NOT NULL AND o.ndvi IS NOT NULL")
+PATCH = 512
+PATCHES = (
+    f"SELECT aoi_name, date_old, date_new, CAST(floor(row / {PATCH}) * {PATCH} AS INTEGER) AS row_px, "
+    f"CAST(floor(col / {PATCH}) * {PATCH} AS INTEGER) AS col_px, "
+    f"CASE WHEN count(*) FILTER (WHERE isnan(delta)) > 0 THEN CAST('NaN' AS DOUBLE) ELSE avg(delta) END AS mean_delta, "
+    f"max(delta) AS max_delta, count(*) AS n, list(delta ORDER BY row, col) AS deltas "
+    f"FROM ({DELTAS}) d GROUP BY ALL")
+CHANGED_PATCHES_SQL = (
+    f"SELECT aoi_name, date_old, date_new, row_px, col_px, {PATCH} AS patch_size, {rnd('mean_delta', 4)} AS mean_delta, "
+    f"{rnd('max_delta', 4)} AS max_delta FROM ({PATCHES}) p WHERE NOT isnan(mean_delta) AND mean_delta >= 0.15")
+PATCH_DATASET_SQL = (
+    f"SELECT aoi_name, date_old, date_new, row_px, col_px, "
+    f"CASE WHEN NOT isnan(mean_delta) AND mean_delta >= 0.15 THEN 1 ELSE 0 END AS label, "
+    f"CAST(n AS INTEGER) AS n_pixels, "
+    f"CAST(list_transform(range({PATCH * PATCH}), lambda i: deltas[(i % len(deltas)) + 1]) AS FLOAT[]) AS values "
+    f"FROM ({PATCHES}) p")
+
 
 REFERENCE_SQL: dict[str, str] = {
     "latest_vessels": LATEST_VESSELS_SQL,
@@ -628,4 +649,6 @@ REFERENCE_SQL: dict[str, str] = {
     "load_report": LOAD_REPORT_SQL,
     "before_after_scenes": BEFORE_AFTER_SCENES_SQL,
     "align_to_grid": ALIGN_TO_GRID_SQL,
+    "changed_patches": CHANGED_PATCHES_SQL,
+    "patch_dataset": PATCH_DATASET_SQL,
 }
