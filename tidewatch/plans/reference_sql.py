@@ -588,6 +588,15 @@ PATCH_DATASET_SQL = (
     f"CAST(list_transform(range({PATCH * PATCH}), lambda i: deltas[(i % len(deltas)) + 1]) AS FLOAT[]) AS values "
     f"FROM ({PATCHES}) p")
 
+WRITE_BAND_TILES_SQL = "SELECT aoi_name, scene_date, band, row_px, col_px, height, width, pixels FROM band_tiles"
+WRITE_EVENT_FILES_SQL = (
+    f"SELECT 'anomalies/' || aoi_name || '/anomalies_' || date_old || '_vs_' || date_new || '.json' AS path, "
+    f"row_px AS row, col_px AS col, confidence, detected_at FROM ({FIRST_LOADED_EVENTS_SQL}) f")
+EVENT_FILE_REJECTS_SQL = f"SELECT f.path, a.modified_at FROM ({PARSED_FILES}) f JOIN anomaly_files a ON a.path = f.path WHERE NOT f.parsed"
+PATCH_LABEL_COUNTS_SQL = (
+    f"SELECT label, count(*) AS patches FROM (SELECT CASE WHEN NOT isnan(mean_delta) AND mean_delta >= 0.15 "
+    f"THEN 1 ELSE 0 END AS label FROM ({PATCHES}) p) l GROUP BY label ORDER BY label")
+
 
 REFERENCE_SQL: dict[str, str] = {
     "latest_vessels": LATEST_VESSELS_SQL,
@@ -651,4 +660,8 @@ REFERENCE_SQL: dict[str, str] = {
     "align_to_grid": ALIGN_TO_GRID_SQL,
     "changed_patches": CHANGED_PATCHES_SQL,
     "patch_dataset": PATCH_DATASET_SQL,
+    "write_band_tiles": WRITE_BAND_TILES_SQL,
+    "write_event_files": WRITE_EVENT_FILES_SQL,
+    "event_file_rejects": EVENT_FILE_REJECTS_SQL,
+    "patch_label_counts": PATCH_LABEL_COUNTS_SQL,
 }
