@@ -597,6 +597,51 @@ PATCH_LABEL_COUNTS_SQL = (
     f"SELECT label, count(*) AS patches FROM (SELECT CASE WHEN NOT isnan(mean_delta) AND mean_delta >= 0.15 "
     f"THEN 1 ELSE 0 END AS label FROM ({PATCHES}) p) l GROUP BY label ORDER BY label")
 
+# --- scene search -------------------------------------------------------------------------
+
+
+def orient(ax, ay, bx, by, cx, cy) -> str:
+    return f"sign(({bx} - {ax}) * ({cy} - {ay}) - ({by} - {ay}) * ({cx} - {ax}))"
+
+
+def on_segment(ax, ay, bx, by, px, py) -> str:
+    return (f"({px} >= least({ax}, {bx}) AND {px} <= greatest({ax}, {bx}) "
+            f"AND {py} >= least({ay}, {by}) AND {py} <= greatest({ay}, {by}))")
+
+
+def meet(a, b, c, d) -> str:
+    (ax, ay), (bx, by), (cx, cy), (dx, dy) = a, b, c, d
+    o1, o2 = orient(ax, ay, bx, by, cx, cy), orient(ax, ay, bx, by, dx, dy)
+    o3, o4 = orient(cx, cy, dx, dy, ax, ay), orient(cx, cy, dx, dy, bx, by)
+    return (f"(({o1} <> {o2} AND {o3} <> {o4}) OR ({o1} = 0 AND {on_segment(ax, ay, bx, by, cx, cy)}) "
+            f"OR ({o2} = 0 AND {on_segment(ax, ay, bx, by, dx, dy)}) "
+            f"OR ({o3} = 0 AND {on_segment(cx, cy, dx, dy, ax, ay)}) "
+            f"OR ({o4} = 0 AND {on_segment(cx, cy, dx, dy, bx, by)}))")
+
+
+BOX_EDGES = [(("min_lon", "min_lat"), ("max_lon", "min_lat")), (("max_lon", "min_lat"), ("max_lon", "max_lat")),
+             (("max_lon", "max_lat"), ("min_lon", "max_lat")), (("min_lon", "max_lat"), ("min_lon", "min_lat"))]
+EDGE = ("e.a.x", "e.a.y"), ("e.b.x", "e.b.y")
+CROSSES = " OR ".join(meet(EDGE[0], EDGE[1], p, q) for p, q in BOX_EDGES)
+SEARCH_SCENES_SQL = (
+    "WITH cat AS (SELECT DISTINCT ON (product_id) * FROM scene_catalog ORDER BY product_id), "
+    "t AS (SELECT max(publication_date) AS as_of FROM scene_catalog), "
+    "prod AS (SELECT product_id, product_name, sensing_start, list_transform(string_split(regexp_extract(footprint, "
+    r"'\(\(\s*([^()]*?)\s*\)', 1), ','), lambda p: {'x': TRY_CAST(string_split(trim(p), ' ')[1] AS DOUBLE), "
+    "'y': TRY_CAST(string_split(trim(p), ' ')[2] AS DOUBLE)}) AS pts FROM cat, t WHERE collection = 'SENTINEL-2' "
+    "AND product_type = 'S2MSI2A' AND sensing_start > t.as_of - INTERVAL 30 DAY AND sensing_start < t.as_of), "
+    "pe AS (SELECT *, list_transform(range(1, len(pts)), lambda i: {'a': pts[i], 'b': pts[i + 1]}) AS edges "
+    "FROM prod WHERE len(pts) >= 2), "
+    "hits AS (SELECT b.aoi_name, pe.product_id, pe.product_name, pe.sensing_start FROM pe, aoi_boxes b WHERE "
+    "list_bool_or(list_transform(pts, lambda p: p.x >= b.min_lon AND p.x <= b.max_lon AND p.y >= b.min_lat "
+    "AND p.y <= b.max_lat)) "
+    f"OR list_bool_or(list_transform(edges, lambda e: {CROSSES.replace('min_lon', 'b.min_lon').replace('max_lon', 'b.max_lon').replace('min_lat', 'b.min_lat').replace('max_lat', 'b.max_lat')})) "
+    "OR list_sum(list_transform(edges, lambda e: CASE WHEN (e.a.y > b.min_lat) <> (e.b.y > b.min_lat) AND "
+    "b.min_lon < (e.b.x - e.a.x) * (b.min_lat - e.a.y) / (e.b.y - e.a.y) + e.a.x THEN 1 ELSE 0 END)) % 2 = 1) "
+    "SELECT aoi_name, CAST(rank AS INTEGER) AS rank, product_id, product_name, sensing_start, rank = 1 AS chosen "
+    "FROM (SELECT *, row_number() OVER (PARTITION BY aoi_name ORDER BY sensing_start DESC, product_id) AS rank "
+    "FROM hits) r WHERE rank <= 5")
+
 
 REFERENCE_SQL: dict[str, str] = {
     "latest_vessels": LATEST_VESSELS_SQL,
@@ -664,4 +709,5 @@ REFERENCE_SQL: dict[str, str] = {
     "write_event_files": WRITE_EVENT_FILES_SQL,
     "event_file_rejects": EVENT_FILE_REJECTS_SQL,
     "patch_label_counts": PATCH_LABEL_COUNTS_SQL,
+    "search_scenes": SEARCH_SCENES_SQL,
 }
