@@ -280,11 +280,18 @@ def patch_quality(pixels: DataFrame, grids: DataFrame, events: DataFrame) -> Dat
     nod = distinct_grids(grids).where(F.col("band") == "B04").select(*SCENE, "nodata")
     ch = display_channels(pixels)
     raw_red = pixels.where(F.col("band") == "B04").select(*SCENE, "row", "col", F.col("value").alias("_raw"))
-    # Explode window rows, then join the image rows on (scene, row): a window
-    # touches at most patch-size rows of its scene.
+    # Explode each window into its rows and the column blocks it overlaps, then
+    # join the image on (scene, row, block): the join reads the window plus at
+    # most one block on each side, not whole scene rows.
+    block = 128
     wrows = wins.select(*wk, F.explode(F.sequence(F.col("row0"), F.col("row0") + F.col("win_h") - 1)).alias("row"))
-    crop = (wrows.join(ch, [*SCENE, "row"])
+    wcells = wrows.select(*wk, "row", F.explode(F.sequence(
+        F.floor(F.col("col0") / block).cast("int"),
+        F.floor((F.col("col0") + F.col("win_w") - 1) / block).cast("int"))).alias("_blk"))
+    chb = ch.withColumn("_blk", F.floor(F.col("col") / block).cast("int"))
+    crop = (wcells.join(chb, [*SCENE, "row", "_blk"])
             .where((F.col("col") >= F.col("col0")) & (F.col("col") < F.col("col0") + F.col("win_w")))
+            .drop("_blk")
             .join(raw_red, [*SCENE, "row", "col"], "left").join(nod, SCENE, "left"))
     vals = crop.select(*wk, F.explode(F.array("r", "g", "b")).alias("v"))
     lim = vals.groupBy(*wk).agg(F.percentile("v", F.lit(0.02)).alias("lo"),
