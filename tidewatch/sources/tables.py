@@ -89,8 +89,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if parts < cores else df
 
 
+def use_utc(spark: SparkSession) -> None:
+    """All times in the library are UTC: pin the session time zone, which
+    governs how timestamps are formatted and parsed."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
-    """Read one stored table of ``base_dir`` with its declared schema."""
+    """Read one stored table of ``base_dir`` with its declared schema (the
+    session time zone is set to UTC, the library's time zone)."""
+    use_utc(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
