@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidewatch.llm.common import SPACES, stage, whole
 
 MAX_DEPTH = 14
+LANES = 16
 
 
 def squeezed(text: Column) -> Column:
@@ -64,12 +65,16 @@ def exact_duplicates(docs: DataFrame, capacity: int = 1_000_000) -> DataFrame:
                   .select("bucket", "key", "n").repartition("bucket").sortWithinPartitions("bucket", "key"),
                   "dedup-index")
 
-    # Owners compare bytes only where a hash occurs more than once.
-    shared = index.filter("n > 1").select("bucket", F.col("key").alias("shared_key"))
+    # Bytes are compared only where a hash occurs more than once. The rows of a hash
+    # are spread over lanes, each of which sends one row per different text to the owner.
+    shared = index.filter("n > 1").select("bucket", F.col("key").alias("shared_key"),
+                                          F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))).alias("shared_lane"))
     rank = F.struct(F.length(whole(text)).alias("chars"), F.col("doc_id").isNotNull().alias("has_id"),
                     (-F.col("doc_id")).alias("low"))
-    chains = (docs.select(squeezed(text).alias("body"), rank.alias("rank"))
-              .withColumn("key", F.xxhash64("body")).join(shared, F.col("key") == F.col("shared_key"))
+    chains = (docs.select(squeezed(text).alias("body"), rank.alias("rank"),
+                          F.pmod(F.xxhash64("doc_id", text), F.lit(LANES)).cast("int").alias("lane"))
+              .withColumn("key", F.xxhash64("body"))
+              .join(shared, (F.col("key") == F.col("shared_key")) & (F.col("lane") == F.col("shared_lane")))
               .groupBy("bucket", "key", "body").agg(F.count("*").alias("group_size"), F.max("rank").alias("rank"))
               .withColumn("sha", F.sha2("body", 256)).drop("body").repartition("bucket"))
     links = (chains.groupBy("bucket", "key", "sha")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import exact_dedup, mixing, packing, secret_scan
+from tidewatch.llm import exact_dedup, mixing, packing, secret_scan, simhash, token_files
 from tidewatch.llm.common import table
+from tidewatch.session import run_dir
 
 SOURCE_WEIGHTS = [1, 2, 3]
 SEQUENCE_WORDS = 2048
@@ -34,3 +37,17 @@ def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = secret_scan.scan_secrets(table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("known_spans", 256).alias("base_sha256"),
                         "spans", "n_random")
+
+
+def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the corpus as token files, and read back where each document starts and a checksum of its ids."""
+    path = run_dir(spark, "tokens")
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_token_files(table(spark, tables_dir, "documents"), path, vocabulary, end_id=1)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens",
+                                                            F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies each document belongs to."""
+    return simhash.near_duplicates(table(spark, tables_dir, "documents"), width=3, radius=2)
