@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import exact_dedup, mixing, packing, secret_scan, simhash, token_files
-from tidewatch.llm.common import table
+from tidewatch.llm import exact_dedup, mixing, packing, quality, secret_scan, simhash, token_files, toxicity
+from tidewatch.llm.common import fold, table
 from tidewatch.session import run_dir
 
 SOURCE_WEIGHTS = [1, 2, 3]
 SEQUENCE_WORDS = 2048
+TOXIC_FROM = 0.7
+TRUSTED_TEXTS = 50_000
+LEAST_QUALITY = -0.5
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,3 +54,22 @@ def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies each document belongs to."""
     return simhash.near_duplicates(table(spark, tables_dir, "documents"), width=3, radius=2)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic each document is; a third of the documents is kept out of training to test the classifier."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    classifier = toxicity.train(docs.filter(~held_out), table(spark, tables_dir, "labels"))
+    return toxicity.score_toxicity(docs, classifier, TOXIC_FROM).select("doc_id", held_out.alias("held_out"), "score",
+                                                                       "predicted")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are good enough to train on; texts labelled as good are the trusted ones."""
+    docs = table(spark, tables_dir, "documents")
+    trusted = (table(spark, tables_dir, "labels").filter("quality = 1").orderBy(F.xxhash64("doc_id"), "doc_id")
+               .limit(TRUSTED_TEXTS))
+    judged = quality.judge_quality(docs, quality.likelihood_ratios(docs, trusted), LEAST_QUALITY)
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                         "kept", "score")
