@@ -103,34 +103,43 @@ class WordTokenizer:
     """Token ids of texts, from a tokenizer that never joins what white space parts.
 
     Texts repeat their words, so each distinct word is tokenised once and its ids
-    are remembered. The words to tokenise go through the library as one text, with
-    a mark between them; words that hold the mark go alone.
+    are remembered. Words of letters only are one piece to the tokenizer, so many go
+    through it as one text and are told apart by the tokens that end a piece. A full
+    stop or comma after such a word is a piece of its own. All other words go alone.
     """
 
-    MARK = "\x01"
+    END = "</w>"
 
     def __init__(self, tokenizer_file: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.mark = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(self.END)]] = True
+        self.stops = {stop: self.tokenise([stop])[0] for stop in (".", ",")}
         self.known: dict[bytes, bytes] = {}
 
-    def ids_of(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+    def tokenise(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as little-endian 32-bit integers."""
+        coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(c.ids, "<u4").tobytes() for c in coded]
 
     def learn(self, new: list[bytes]) -> dict[bytes, bytes]:
-        """The ids of the words, as little-endian 32-bit integers."""
-        alone = [w for w in new if self.MARK.encode() in w or len(self.mark) != 1]
-        joined = [w for w in new if self.MARK.encode() not in w] if len(self.mark) == 1 else []
-        out = {w: self.ids_of(w.decode()).tobytes() for w in alone}
-        for i in range(0, len(joined), 20_000):
-            part = joined[i:i + 20_000]
-            ids = self.ids_of(f" {self.MARK} ".join(w.decode() for w in part))
-            cuts = np.flatnonzero(ids == self.mark[0])
-            raw, ends = ids.tobytes(), [*(cuts * 4).tolist(), len(ids) * 4]
-            out.update(zip(part, (raw[a:b] for a, b in zip([0, *[e + 4 for e in ends[:-1]]], ends))))
-        return out
+        """The ids of the words."""
+        texts = [w.decode() for w in new]
+        cores = [t[:-1] if t[-1] in self.stops else t for t in texts]
+        lettered = list({c for c in cores if c.isalpha() and c.lower().isalpha()})
+        ids: dict[str, bytes] = {}
+        for i in range(0, len(lettered), 50_000):
+            part = lettered[i:i + 50_000]
+            raw = self.tokenise([" ".join(part)])[0]
+            cuts = [0, *((np.flatnonzero(self.ends[np.frombuffer(raw, "<u4")]) + 1) * 4).tolist()]
+            if len(cuts) == len(part) + 1:
+                ids.update(zip(part, (raw[a:b] for a, b in zip(cuts, cuts[1:]))))
+        out = {w: ids[c] + (self.stops[t[-1]] if len(c) < len(t) else b"") for w, t, c in zip(new, texts, cores) if c in ids}
+        alone = [(w, t) for w, t in zip(new, texts) if w not in out]
+        return out | dict(zip((w for w, _ in alone), self.tokenise([t for _, t in alone])))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of every text."""
