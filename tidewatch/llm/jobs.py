@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import exact_dedup, mixing, packing, quality, secret_scan, simhash, token_files, toxicity
+from tidewatch.llm import exact_dedup, language_model, mixing, packing, quality, secret_scan, simhash, token_files, toxicity
 from tidewatch.llm.common import fold, table
 from tidewatch.session import run_dir
 
@@ -73,3 +73,13 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = quality.judge_quality(docs, quality.likelihood_ratios(docs, trusted), LEAST_QUALITY)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          "kept", "score")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a model of the corpus; a seventh of the documents is kept out of it."""
+    docs = table(spark, tables_dir, "documents")
+    part = fold(F.col("doc_id"), 7)
+    model = language_model.train(docs, training=part != 2, tuning=part == 3)
+    scored = language_model.score_texts(docs, model)
+    return scored.select("doc_id", (part == 2).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
