@@ -24,15 +24,15 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def tokens(text: Column) -> Column:
-    """Hashes of the words, A-Z in lower case, and of the end of the text."""
+    """The words, A-Z in lower case, and a line feed for the end of the text."""
     plain = F.translate(whole(text), SPACES + UPPER, " " * len(SPACES) + UPPER.lower())
-    return F.transform(F.concat(F.array_remove(F.split(plain, " "), ""), F.array(F.lit("\n"))), lambda w: F.xxhash64(w))
+    return F.concat(F.array_remove(F.split(plain, " "), ""), F.array(F.lit("\n")))
 
 
 def count_words(docs: DataFrame, training: Column, tuning: Column) -> DataFrame:
     """``word`` (hash), ``n`` in training texts and ``held``, the part of it in tuning texts."""
     words = docs.select((training & tuning).alias("tuning"), training.alias("training"), F.explode(tokens(F.col("text"))).alias("word"))
-    counts = words.filter("training").groupBy("word").agg(F.count("*").alias("n"), F.count_if("tuning").alias("held"))
+    counts = words.filter("training").groupBy(F.xxhash64("word").alias("word")).agg(F.count("*").alias("n"), F.count_if("tuning").alias("held"))
     return stage(counts, "word-counts")
 
 
@@ -40,10 +40,10 @@ def with_classes(docs: DataFrame, frequent: DataFrame, *columns: Column | str) -
     """A row per token: ``word``, its class ``now`` and that of the token before, ``before``; 0 for all other words."""
     small = frequent.select("word", "class", "n")  # CLASSES rows
     held = docs.select(*columns, tokens(F.col("text")).alias("tokens"))
-    pairs = F.transform("tokens", lambda word, i: F.struct(word.alias("word"), F.coalesce(
-        F.get("tokens", i - 1), F.xxhash64(F.lit("\n"))).alias("last")))
+    last = F.concat(F.array(F.lit("\n")), F.slice("tokens", F.lit(1), F.size("tokens") - 1))
     kept = [c for c in held.columns if c != "tokens"]
-    return (held.select(*kept, F.explode(pairs).alias("p")).select(*kept, "p.word", "p.last")
+    return (held.select(*kept, F.explode(F.arrays_zip(F.col("tokens").alias("word"), last.alias("last"))).alias("p"))
+            .select(*kept, F.xxhash64("p.word").alias("word"), F.xxhash64("p.last").alias("last"))
             .join(F.broadcast(small.withColumnRenamed("class", "now")), "word", "left")
             .join(F.broadcast(small.select(F.col("word").alias("last"), F.col("class").alias("before"))), "last", "left")
             .na.fill(0, ["now", "before"]))
