@@ -15,7 +15,7 @@ from tidewatch.plans import ingestion
 from tidewatch.sources import adsb, ais
 from tidewatch.sources.tables import SCHEMAS
 
-LANDED = dt.datetime(2026, 4, 8, 18, 30, 0)
+LANDED = dt.datetime(2024, 3, 9, 6, 45, 0)
 
 
 def frame(payload, frame_id=1):
@@ -23,11 +23,11 @@ def frame(payload, frame_id=1):
 
 
 def msg(report_type="PositionReport", report=None, **meta):
-    base = {"MMSI": 563056100, "ShipName": "ALPHA", "latitude": 1.23738, "longitude": 103.75036,
-            "time_utc": "2026-04-08 18:25:04.330991228 +0000 UTC"}
+    base = {"MMSI": 209700001, "ShipName": "TEST HERON", "latitude": 57.25, "longitude": -12.5,
+            "time_utc": "2024-03-09 06:40:15.125000999 +0000 UTC"}
     base.update(meta)
     base = {k: v for k, v in base.items() if v is not ...}
-    report = {"Sog": 0.0, "TrueHeading": 111, "Cog": 152.1, "NavigationalStatus": 5} if report is None else report
+    report = {"Sog": 7.5, "TrueHeading": 20, "Cog": 22.5, "NavigationalStatus": 3} if report is None else report
     return json.dumps({"MessageType": report_type, "MetaData": base, "Message": {report_type: report}})
 
 
@@ -40,19 +40,19 @@ def decode(spark, payloads):
 def test_class_a_report_is_kept_with_all_fields(spark):
     r = decode(spark, [msg()])[1]
     assert r.reason is None
-    assert (r.mmsi, r.vessel_name, r.latitude, r.longitude) == (563056100, "ALPHA", 1.23738, 103.75036)
-    assert float(r.speed_knots) == 0.0 and float(r.heading) == 111.0 and float(r.course) == 152.1
-    assert r.nav_status == 5 and r.source == "aisstream" and r.received_at == LANDED
-    assert r.event_time == dt.datetime(2026, 4, 8, 18, 25, 4, 330991)
+    assert (r.mmsi, r.vessel_name, r.latitude, r.longitude) == (209700001, "TEST HERON", 57.25, -12.5)
+    assert float(r.speed_knots) == 7.5 and float(r.heading) == 20.0 and float(r.course) == 22.5
+    assert r.nav_status == 3 and r.source == "aisstream" and r.received_at == LANDED
+    assert r.event_time == dt.datetime(2024, 3, 9, 6, 40, 15, 125000)
 
 
 def test_class_b_and_extended_b_reports(spark):
-    b = msg("StandardClassBPositionReport", {"Sog": 4.5, "TrueHeading": 270, "Cog": 268.0}, MMSI=338123456)
-    e = msg("ExtendedClassBPositionReport", {"Sog": 2.5, "TrueHeading": 45, "Cog": 44.0}, MMSI=338999999,
-            time_utc="2026-04-08T18:25:04+00:00")
+    b = msg("StandardClassBPositionReport", {"Sog": 11.25, "TrueHeading": 300, "Cog": 301.5}, MMSI=209700002)
+    e = msg("ExtendedClassBPositionReport", {"Sog": 0.5, "TrueHeading": 8, "Cog": 9.5}, MMSI=209700003,
+            time_utc="2024-03-09T07:00:30+00:00")
     out = decode(spark, [b, e])
-    assert out[1].reason is None and out[1].nav_status is None and float(out[1].speed_knots) == 4.5
-    assert out[2].reason is None and out[2].event_time == dt.datetime(2026, 4, 8, 18, 25, 4)
+    assert out[1].reason is None and out[1].nav_status is None and float(out[1].speed_knots) == 11.25
+    assert out[2].reason is None and out[2].event_time == dt.datetime(2024, 3, 9, 7, 0, 30)
 
 
 def test_first_nonempty_report_wins_and_empty_counts_as_absent(spark):
@@ -67,7 +67,7 @@ def test_first_nonempty_report_wins_and_empty_counts_as_absent(spark):
 
 
 def test_reject_reasons_in_order(spark):
-    static = json.dumps({"MessageType": "ShipStaticData", "MetaData": {"MMSI": 123456789, "latitude": 0,
+    static = json.dumps({"MessageType": "ShipStaticData", "MetaData": {"MMSI": 209700004, "latitude": 0,
                                                                         "longitude": 0},
                          "Message": {"ShipStaticData": {"Name": "B"}}})
     cases = [
@@ -108,8 +108,8 @@ def test_published_records_parse_back_and_keep_zero_coordinates(spark):
                                SCHEMAS["ais_frames"])
     recs = {r.frame_id: json.loads(r.value) for r in ais.position_records(ais.decode_frames(df)).collect()}
     assert set(recs) == {1, 2}
-    assert recs[1]["mmsi"] == 563056100 and recs[1]["timestamp"].endswith("+0000 UTC")
-    assert recs[2]["latitude"] == 0.0 and recs[1]["nav_status"] == 5 and recs[1]["source"] == "aisstream"
+    assert recs[1]["mmsi"] == 209700001 and recs[1]["timestamp"].endswith("+0000 UTC")
+    assert recs[2]["latitude"] == 0.0 and recs[1]["nav_status"] == 3 and recs[1]["source"] == "aisstream"
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -124,12 +124,12 @@ def test_every_frame_is_accepted_or_rejected_once(spark, request, folder):
 
 # --- aircraft -------------------------------------------------------------------
 
-POLLED = dt.datetime(2026, 4, 8, 18, 0, 0)
+POLLED = dt.datetime(2024, 3, 9, 12, 0, 10)
 
 
-def vector(icao="8a02ca", callsign="AWQ504  ", lat=1.1998, lon=103.915, on_ground=False, alt=777.24):
-    return [icao, callsign, "Indonesia", 1775671200, 1775671201, lon, lat, alt, on_ground, 93.83, 202.91,
-            0.0, None, 800.0, "1234", False, 0]
+def vector(icao="0000a1", callsign="TEST1   ", lat=-33.5, lon=18.25, on_ground=False, alt=4200.5):
+    return [icao, callsign, "Nowhere", 1709985600, 1709985605, lon, lat, alt, on_ground, 150.25, 90.5,
+            -2.5, None, 4300.0, "0042", False, 0]
 
 
 def polls(spark, bodies):
@@ -138,17 +138,17 @@ def polls(spark, bodies):
 
 
 def test_state_vectors_are_normalised_and_filtered(spark):
-    body = {"time": 1775671201, "states": [vector(), vector(icao="7c1234", on_ground=True),
-                                           vector(icao="abc123", lat=None, lon=None),
-                                           vector(icao=" 7C9999 ", callsign=None, on_ground=None),
-                                           vector(icao="ff0000", alt=1e12)]}
+    body = {"time": 1709985605, "states": [vector(), vector(icao="0000a2", on_ground=True),
+                                           vector(icao="0000a3", lat=None, lon=None),
+                                           vector(icao=" 0000A4 ", callsign=None, on_ground=None),
+                                           vector(icao="0000a5", alt=1e12)]}
     df = polls(spark, [body, {"states": None}, "{truncated", {"time": 1}])
     ok = {r.state_index: r for r in adsb.accepted_vectors(df).collect()}
     assert set(ok) == {0, 3}
-    assert ok[0].callsign == "AWQ504" and float(ok[0].altitude_m) == 777.24 and ok[0].source == "opensky"
-    assert float(ok[0].velocity_ms) == 93.83 and float(ok[0].heading) == 202.91
-    assert ok[0].event_time == dt.datetime(2026, 4, 8, 18, 0, 0) and ok[0].received_at == POLLED
-    assert ok[3].icao24 == "7C9999" and ok[3].callsign == ""
+    assert ok[0].callsign == "TEST1" and float(ok[0].altitude_m) == 4200.5 and ok[0].source == "opensky"
+    assert float(ok[0].velocity_ms) == 150.25 and float(ok[0].heading) == 90.5
+    assert ok[0].event_time == dt.datetime(2024, 3, 9, 12, 0, 0) and ok[0].received_at == POLLED
+    assert ok[3].icao24 == "0000A4" and ok[3].callsign == ""
     bad = sorted((r.poll_id, r.state_index, r.reason) for r in adsb.rejected_polls(df).collect())
     assert bad == [(1, 1, "on_ground"), (1, 2, "no_position"), (1, 4, "overflow"), (3, -1, "malformed")]
 
