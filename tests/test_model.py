@@ -45,3 +45,11 @@ def test_trained_classifier_separates_labels_and_reloads(spark, tmp_path):
     assert a == b
     agree = sum(int((a[k] >= 0.5) == bool(lbl)) for k, lbl, _ in rows)
     assert agree >= 0.95 * len(rows)
+
+
+def test_every_pixel_of_a_large_patch_counts():
+    from tidewatch.operators.model import to_input
+    patch = np.zeros((1024, 1024))
+    patch[-1, -1] = 4.0
+    assert to_input(patch)[-1, -1] == 1.0 and to_input(patch).sum() == 1.0
+    assert to_input(np.arange(4.0))[0, :4].tolist() == [0.0, 1.0, 2.0, 3.0]

@@ -4,6 +4,8 @@ A window with no partition key (or a low-cardinality one) sorts every row in
 a single task.  Here the rows are range-partitioned on the order, numbered
 within each partition, and shifted by the number of rows in the partitions
 before it: a table with one row per partition, which is what gets broadcast.
+The partitioned rows are written once and read for both, since another
+range partitioning of the same rows could draw other bounds.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.session import run_dir
+
 DIRECTIONS = {
     "asc": lambda c: c.asc_nulls_first(),
     "asc_nulls_last": lambda c: c.asc_nulls_last(),
@@ -31,7 +35,9 @@ def global_row_number(df: DataFrame, order: list[tuple[Column, str]], name: str
     keys = [f"_k{i}" for i in range(len(order))]
     keyed = df.select("*", *[expr.alias(k) for (expr, _), k in zip(order, keys)])
     sort = [DIRECTIONS[d](F.col(k)) for (_, d), k in zip(order, keys)]
-    ranged = keyed.repartitionByRange(n, *sort).withColumn("_pid", F.spark_partition_id())
+    path = run_dir(df.sparkSession, "ranked")
+    keyed.repartitionByRange(n, *sort).withColumn("_pid", F.spark_partition_id()).write.parquet(path)
+    ranged = df.sparkSession.read.parquet(path)
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*sort)))
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(

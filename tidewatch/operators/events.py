@@ -223,7 +223,7 @@ def anomalies_above(events: DataFrame, threshold: float = 0.0, limit: int | None
     from tidewatch.functions.ranking import global_row_number
     ranked = global_row_number(kept.select("id", "confidence", "detected_at"),
                                [(F.col("confidence"), "desc"), (F.col("detected_at"), "desc"), (F.col("id"), "asc")])
-    return ranked.select("rank", "id", "confidence", "detected_at")
+    return ranked.select("rank", "id", "confidence", "detected_at").orderBy("rank")
 
 
 def anomaly_summary(events: DataFrame) -> DataFrame:

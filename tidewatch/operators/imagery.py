@@ -76,16 +76,22 @@ def utm_to_lonlat(e: Column, n: Column, epsg: Column) -> tuple[Column, Column]:
     return utm_central_lon(epsg) + F.degrees(lam), F.degrees(phi)
 
 
+def _supported(value: Column, epsg: Column) -> Column:
+    """The value; other projections than UTM stop the job with the code of the raster's projection."""
+    unknown = F.raise_error(F.concat(F.lit("unsupported projection EPSG:"), epsg.cast("string"))).cast("double")
+    return F.when(utm_zone(epsg).isNotNull(), value).otherwise(unknown)
+
+
 def to_lonlat(x: Column, y: Column, epsg: Column) -> tuple[Column, Column]:
     lon, lat = utm_to_lonlat(x, y, epsg)
     geo = epsg == 4326
-    return F.when(geo, x).otherwise(lon), F.when(geo, y).otherwise(lat)
+    return F.when(geo, x).otherwise(_supported(lon, epsg)), F.when(geo, y).otherwise(_supported(lat, epsg))
 
 
 def from_lonlat(lon: Column, lat: Column, epsg: Column) -> tuple[Column, Column]:
     x, y = lonlat_to_utm(lon, lat, epsg)
     geo = epsg == 4326
-    return F.when(geo, lon).otherwise(x), F.when(geo, lat).otherwise(y)
+    return F.when(geo, lon).otherwise(_supported(x, epsg)), F.when(geo, lat).otherwise(_supported(y, epsg))
 
 
 # ---------------------------------------------------------------------------

@@ -133,9 +133,23 @@ def relu(a: np.ndarray) -> np.ndarray:
     return np.maximum(a, 0.0)
 
 
+def to_input(patch: np.ndarray) -> np.ndarray:
+    """The patch as 512 x 512 values: means of neighbours where it is larger, repeated cyclically where smaller."""
+    x = np.asarray(patch, dtype=np.float32)
+    side = int(round(x.size ** 0.5))
+    if x.ndim == 1 and side * side == x.size:
+        x = x.reshape(side, side)
+    for axis in range(x.ndim if x.ndim == 2 else 0):
+        if (n := x.shape[axis]) > INPUT_SIDE:
+            starts = np.arange(INPUT_SIDE) * n // INPUT_SIDE
+            counts = np.diff(np.append(starts, n)).astype(np.float32)
+            x = np.add.reduceat(x, starts, axis=axis) / (counts[:, None] if axis == 0 else counts)
+    return np.resize(x, (INPUT_SIDE, INPUT_SIDE))
+
+
 def forward(weights: dict[str, np.ndarray], patch: np.ndarray) -> float:
-    """Probability for one patch; the patch is filled cyclically to 512 x 512."""
-    x = np.resize(np.asarray(patch, dtype=np.float32), (INPUT_SIDE, INPUT_SIDE))[None]
+    """Probability for one patch."""
+    x = to_input(patch)[None]
     x = _maxpool2(relu(_conv3x3(x, weights["conv1.weight"], weights["conv1.bias"])))
     x = _maxpool2(relu(_conv3x3(x, weights["conv2.weight"], weights["conv2.bias"])))
     x = relu(_conv3x3(x, weights["conv3.weight"], weights["conv3.bias"]))
