@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewatch.plans import ingestion
-from tidewatch.sources import adsb, ais
+from tidewatch.sources import adsb, ais, event_files
 from tidewatch.sources.tables import SCHEMAS
 
 LANDED = dt.datetime(2024, 3, 9, 6, 45, 0)
@@ -170,3 +170,29 @@ def test_every_vector_is_accepted_or_rejected_once(spark, request, folder):
     rej = adsb.rejected_polls(p).where(F.col("state_index") >= 0).select("poll_id", "state_index")
     both = acc.unionByName(rej)
     assert both.count() == ex.count() == both.distinct().count()
+
+
+@pytest.mark.parametrize("text", ['{"states": []} tail', "{'states': []}", '{"states": []}, {"states": []}', "[]", "", None,
+                                  '{"states": [', '{"states": []}] x'])
+def test_text_that_is_not_exactly_one_object_is_malformed(spark, text):
+    polls_ = spark.createDataFrame([(1, POLLED, text)], "poll_id long, polled_at timestamp, body string")
+    assert [r.reason for r in adsb.rejected_polls(polls_).collect()] == ["malformed"]
+    frames_ = spark.createDataFrame([(1, "t", 0, 0, POLLED, text)], "frame_id long, topic string, partition_no int, "
+                                    "frame_offset long, landed_at timestamp, payload string")
+    assert [r.reason for r in ais.rejected_frames(ais.decode_frames(frames_)).collect()] == ["malformed"]
+
+
+def test_one_odd_state_leaves_the_others_alone(spark):
+    body = '{"time": 1700000000.5, "states": [["aa1", "C", "X", 1, 2, 10.5, 20.5], 7, null, {"a": 1}, ["aa2"]]}'
+    df = spark.createDataFrame([(1, POLLED, body)], "poll_id long, polled_at timestamp, body string")
+    got = {r.state_index: r.icao24 for r in adsb.explode_state_vectors(df).collect()}
+    assert got == {0: "aa1", 1: None, 2: None, 3: None, 4: "aa2"}
+
+
+def test_event_files_are_read_element_by_element(spark):
+    path = "anomalies/bay/anomalies_20240101_vs_20240108.json"
+    rows = [(path, '[{"row": 3, "col": 4}, 7, {"row": "x", "col": 5}]'), ("junk", '[{"row": 1}] tail'), ("cut", '[{"row": 1}, {"ro')]
+    df = spark.createDataFrame(rows, "path string, content string").withColumn("modified_at", F.current_timestamp())
+    got = sorted((r.position, r.aoi_name, r.row_px, r.col_px) for r in event_files.read_event_records(df).collect())
+    assert got == [(0, "bay", 3, 4), (1, "bay", None, None), (2, "bay", None, 5)]
+    assert {r.path for r in event_files.event_file_rejects(df).collect()} == {"junk", "cut"}

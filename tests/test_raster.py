@@ -359,3 +359,12 @@ def test_moved_grid_deltas_equal_alignment_then_difference(spark, sf001):
     assert set(a) == set(b) and a
     for k, v in a.items():
         assert (np.isnan(v) and np.isnan(b[k])) or v == pytest.approx(b[k], rel=1e-12, abs=1e-15)
+
+
+def test_an_index_of_any_size_does_not_stop_the_job(spark):
+    even = np.full((8, 8), 100.0)
+    nearly = even.copy()
+    nearly[0, 0] = -100.0000000001  # with near infrared 100, the band sum is almost zero
+    deltas, _ = run_change(spark, change_scenes(8, 8, even, even, nearly, even), same_grids(8, 8), 4, 0.15)
+    means = {(r.row_px, r.col_px): abs(r.mean_delta) for r in rs.patch_stats(deltas, 4).collect()}
+    assert means.pop((0, 0)) > 1e9 and list(means.values()) == [0.0] * 3

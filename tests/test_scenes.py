@@ -31,6 +31,8 @@ def test_search_matches_by_contact_and_ranks_newest_first(spark):
         product("touch_edge", box(104.5, 1.2, 105.0, 1.3), 2),       # shares the box's east edge
         product("touch_corner", box(102.0, 0.0, 103.5, 1.0), 3),     # shares only a corner
         product("covers", box(100.0, -5.0, 110.0, 5.0), 4),          # the box lies inside it
+        product("second part", "MULTIPOLYGON(((50 50,51 50,51 51,50 50),(50.1 50.1,50.2 50.1,50.2 50.2,50.1 50.1)),"
+                " ((103.0 1.3,105.0 1.3,105.0 1.35,103.0 1.3)))", 6),
         product("crossing", "POLYGON((103.0 1.3,105.0 1.3,105.0 1.35,103.0 1.3))", 5),
         product("outside", box(105.0, 2.0, 106.0, 3.0), 1.5),
         product("old", box(103.6, 1.1, 103.7, 1.2), 31),             # outside the 30-day window
@@ -38,10 +40,10 @@ def test_search_matches_by_contact_and_ranks_newest_first(spark):
         product("inside", box(103.6, 1.1, 103.7, 1.2), 1),           # a repeated record
     ], SCHEMAS["scene_catalog"])
     boxes = spark.createDataFrame([("a", None, 103.5, 1.0, 104.5, 1.6)], SCHEMAS["aoi_boxes"])
-    out = sc.search_scenes(cat, boxes, T, 30, k=5).orderBy("rank").collect()
+    out = sc.search_scenes(cat, boxes, T, 30, k=6).orderBy("rank").collect()
     assert [(r.product_id, r.rank, r.chosen) for r in out] == [
         ("inside", 1, True), ("touch_edge", 2, False), ("touch_corner", 3, False), ("covers", 4, False),
-        ("crossing", 5, False)]
+        ("crossing", 5, False), ("second part", 6, False)]
 
 
 def test_scene_keys_from_product_names(spark):

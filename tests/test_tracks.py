@@ -94,8 +94,8 @@ def test_pings_in_aoi_boundary(spark):
     assert ids(tr.pings_in_aoi(df, boxes), "id") == [2]
     assert ids(tr.pings_in_aoi(df, boxes, inclusive=True), "id") == [1, 2]
     # The cell join used for very many boxes gives the same pairs.
-    assert ids(tr.pings_in_aoi(df, boxes, max_broadcast_boxes=0), "id") == [2]
-    assert ids(tr.pings_in_aoi(df, boxes, inclusive=True, max_broadcast_boxes=0), "id") == [1, 2]
+    assert ids(tr.pings_in_aoi(df, boxes, cell_deg=0.5), "id") == [2]
+    assert ids(tr.pings_in_aoi(df, boxes, inclusive=True, cell_deg=0.5), "id") == [1, 2]
 
 
 def test_candidates_then_loitering_equals_the_single_pass(spark, sf001):

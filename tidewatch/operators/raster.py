@@ -434,8 +434,7 @@ class ChangeDeltas:
         inside = ((F.floor(F.col("row_px") / p) == F.floor((F.col("row_px") + F.col("height") - 1) / p))
                   & (F.floor(F.col("col_px") / p) == F.floor((F.col("col_px") + F.col("width") - 1) / p)))
         whole = self.tiles.where(inside)
-        units = F.aggregate("deltas", F.lit(0).cast("long"), lambda acc, x: acc + F.when(F.isnan(x), F.lit(0))
-                            .otherwise(F.round(x * MEAN_RESOLUTION).cast("long")))
+        units = F.aggregate("deltas", F.lit(0.0), lambda acc, x: acc + mean_units(x)).cast(UNITS)
         tile_part = whole.select(*PAIR, (F.floor(F.col("row_px") / p) * p).cast("int").alias("row_px"),
                                  (F.floor(F.col("col_px") / p) * p).cast("int").alias("col_px"),
                                  units.alias("_u"), F.size("deltas").cast("long").alias("_n"),
@@ -444,15 +443,14 @@ class ChangeDeltas:
         split = ChangeDeltasView(self.tiles.where(~inside), self.pixels).all_pixels()
         d = F.col("delta")
         px_part = split.select(*PAIR, *_patch_keys(p),
-                               F.when(F.isnan(d), F.lit(0)).otherwise(F.round(d * MEAN_RESOLUTION).cast("long"))
-                               .alias("_u"), F.lit(1).cast("long").alias("_n"),
+                               mean_units(d).cast(UNITS).alias("_u"), F.lit(1).cast("long").alias("_n"),
                                F.isnan(d).cast("long").alias("_nan"), d.alias("_mx"))
         parts = tile_part.unionByName(px_part)
         agg = parts.groupBy(*PAIR, "row_px", "col_px").agg(
             F.sum("_u").alias("_u"), F.sum("_n").alias("_n"), F.sum("_nan").alias("_nan"),
             F.max("_mx").alias("max_delta"))
         mean = F.when(F.col("_nan") > 0, F.lit(float("nan"))).otherwise(
-            F.col("_u") / F.col("_n") / F.lit(MEAN_RESOLUTION))
+            F.col("_u").cast("double") / F.col("_n") / F.lit(MEAN_RESOLUTION))
         return agg.select(*PAIR, "row_px", "col_px", mean.alias("mean_delta"), "max_delta",
                           F.col("_n").cast("int").alias("n_pixels"))
 
@@ -477,14 +475,23 @@ def _patch_keys(p: int) -> list[Column]:
 # sum, so a patch's mean is the same in every job and every run however the
 # pixels were partitioned (a floating sum depends on the order).
 MEAN_RESOLUTION = 1e11
+UNITS = "decimal(38,0)"
+
+
+def mean_units(delta: Column) -> Column:
+    """A delta in whole units of the resolution; NaN counts as 0.
+
+    A tile's usual deltas add up exactly as doubles, and sums of tiles are
+    decimals. A band sum near zero makes an NDVI of any size, so 1e20 is the most.
+    """
+    return F.when(F.isnan(delta), 0.0).otherwise(F.rint(F.greatest(F.lit(-1e20), F.least(F.lit(1e20), delta)) * MEAN_RESOLUTION))
 
 
 def exact_mean(col: str) -> Column:
-    """Mean of a column of finite values in [-2, 2] (NaN if any value is NaN),
+    """Mean of a column (NaN if any value is NaN),
     from an integer sum at ``1 / MEAN_RESOLUTION`` resolution."""
     v = F.col(col)
-    units = F.when(F.isnan(v), F.lit(0)).otherwise(F.round(v * MEAN_RESOLUTION).cast("long"))
-    mean = F.sum(units) / F.count(v) / F.lit(MEAN_RESOLUTION)
+    mean = F.sum(mean_units(v).cast(UNITS)).cast("double") / F.count(v) / F.lit(MEAN_RESOLUTION)
     return F.when(F.count_if(F.isnan(v)) > 0, F.lit(float("nan"))).otherwise(mean)
 
 

@@ -23,10 +23,14 @@ def scene_keys(catalog: DataFrame) -> DataFrame:
     return names.select("product_name", F.when(d.rlike(r"^[0-9]{8}$"), d).alias("scene_date"))
 
 
-def footprint_points(wkt: Column) -> Column:
-    """Vertices of a WKT polygon's outer ring as ``array<struct<x, y>>``."""
-    body = F.regexp_extract(wkt, r"\(\(\s*([^()]*?)\s*\)", 1)
-    pts = F.split(body, r"\s*,\s*")
+def outer_rings(wkt: Column) -> Column:
+    """Texts of the outer rings of a WKT polygon or of all parts of a multi-polygon."""
+    return F.regexp_extract_all(wkt, F.lit(r"\(\s*\(\s*([^()]+)\)"), F.lit(1))
+
+
+def ring_points(ring: Column) -> Column:
+    """Vertices of a ring's text as ``array<struct<x, y>>``."""
+    pts = F.split(F.trim(ring), r"\s*,\s*")
     return F.transform(pts, lambda p: F.struct(
         F.split(F.trim(p), r"\s+")[0].try_cast("double").alias("x"),
         F.split(F.trim(p), r"\s+")[1].try_cast("double").alias("y")))
@@ -93,7 +97,8 @@ def search_scenes(catalog: DataFrame, boxes: DataFrame, as_of, days_back: int =
     prods = (catalog.dropDuplicates(["product_id"])
              .where((F.col("collection") == "SENTINEL-2") & (F.col("product_type") == "S2MSI2A")
                     & (F.col("sensing_start") > start) & (F.col("sensing_start") < at))
-             .withColumn("_pts", footprint_points(F.col("footprint")))
+             .select("*", F.posexplode(outer_rings(F.col("footprint"))).alias("_part", "_ring"))
+             .withColumn("_pts", ring_points(F.col("_ring")))
              .where(F.size("_pts") >= 2)
              .withColumn("_x0", F.array_min(F.transform("_pts", lambda p: p["x"])))
              .withColumn("_x1", F.array_max(F.transform("_pts", lambda p: p["x"])))
@@ -103,11 +108,11 @@ def search_scenes(catalog: DataFrame, boxes: DataFrame, as_of, days_back: int =
     b = boxes.select("aoi_name", "min_lon", "min_lat", "max_lon", "max_lat").withColumn(
         "_cell", F.explode(_cells(F.col("min_lon"), F.col("min_lat"), F.col("max_lon"), F.col("max_lat"))))
     cand = (prods.join(b, "_cell")
-            .select("aoi_name", "product_id", "product_name", "sensing_start", "_pts",
+            .select("aoi_name", "product_id", "product_name", "sensing_start", "_part", "_pts",
                     "min_lon", "min_lat", "max_lon", "max_lat")
-            .dropDuplicates(["aoi_name", "product_id"]))
+            .dropDuplicates(["aoi_name", "product_id", "_part"]))
     hits = cand.where(polygon_meets_box(F.col("_pts"), F.col("min_lon"), F.col("min_lat"),
-                                        F.col("max_lon"), F.col("max_lat")))
+                                        F.col("max_lon"), F.col("max_lat"))).dropDuplicates(["aoi_name", "product_id"])
     w = Window.partitionBy("aoi_name").orderBy(F.col("sensing_start").desc(), "product_id")
     ranked = hits.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select("aoi_name", "rank", "product_id", "product_name", "sensing_start",

@@ -384,23 +384,18 @@ def fleet_counts(ships: DataFrame, loitering: DataFrame, planes: DataFrame,
         F.count_if(F.col("_kind") == "a").alias("aircraft"))
 
 
-BROADCAST_MAX_BOXES = 10_000
-
-
 def _box_cells(x0: Column, y0: Column, x1: Column, y1: Column, cell: float) -> Column:
     cx = F.sequence(F.floor(x0 / cell).cast("long"), F.floor(x1 / cell).cast("long"))
     cy = F.sequence(F.floor(y0 / cell).cast("long"), F.floor(y1 / cell).cast("long"))
     return F.flatten(F.transform(cy, lambda j: F.transform(cx, lambda i: F.struct(i.alias("cx"), j.alias("cy")))))
 
 
-def pings_in_aoi(pings: DataFrame, boxes: DataFrame, inclusive: bool = False,
-                 max_broadcast_boxes: int = BROADCAST_MAX_BOXES, cell_deg: float = 1.0) -> DataFrame:
+def pings_in_aoi(pings: DataFrame, boxes: DataFrame, inclusive: bool = False, cell_deg: float = 1.0) -> DataFrame:
     """Every (ping, area) pair whose box contains the ping (boxes as given).
 
-    The box table is counted first: up to ``max_broadcast_boxes`` boxes it is
-    broadcast and the range test runs map-side with no shuffle of the pings.
-    Beyond that, boxes are expanded to the ``cell_deg`` cells they cover and
-    equi-joined with each ping's cell before the exact test.
+    Boxes are expanded to the ``cell_deg`` cells they cover and joined with each
+    ping's cell before the exact test, so a ping meets only the boxes near it.
+    Spark sends the boxes to the pings if they are few.
     """
     lon, lat = F.col("p.longitude"), F.col("p.latitude")
     if inclusive:
@@ -409,14 +404,11 @@ def pings_in_aoi(pings: DataFrame, boxes: DataFrame, inclusive: bool = False,
     else:
         cond = ((lon > F.col("b.min_lon")) & (lon < F.col("b.max_lon"))
                 & (lat > F.col("b.min_lat")) & (lat < F.col("b.max_lat")))
-    b = boxes.select("aoi_name", "min_lon", "min_lat", "max_lon", "max_lat")
-    p = pings.select("id", "mmsi", "longitude", "latitude", "received_at")
-    if b.limit(max_broadcast_boxes + 1).count() <= max_broadcast_boxes:
-        joined = p.alias("p").join(F.broadcast(b.alias("b")), cond)
-    else:
-        bc = b.withColumn("_cell", F.explode(_box_cells(F.col("min_lon"), F.col("min_lat"), F.col("max_lon"),
-                                                        F.col("max_lat"), cell_deg)))
-        pc = p.withColumn("_cell", F.struct(F.floor(F.col("longitude") / cell_deg).cast("long").alias("cx"),
-                                            F.floor(F.col("latitude") / cell_deg).cast("long").alias("cy")))
-        joined = pc.alias("p").join(bc.alias("b"), (F.col("p._cell") == F.col("b._cell")) & cond)
+    b = boxes.where("min_lon <= max_lon AND min_lat <= max_lat").select(
+        "aoi_name", "min_lon", "min_lat", "max_lon", "max_lat",
+        F.explode(_box_cells(F.col("min_lon"), F.col("min_lat"), F.col("max_lon"), F.col("max_lat"), cell_deg)).alias("_cell"))
+    p = pings.select("id", "mmsi", "longitude", "latitude", "received_at",
+                     F.struct(F.floor(F.col("longitude") / cell_deg).cast("long").alias("cx"),
+                              F.floor(F.col("latitude") / cell_deg).cast("long").alias("cy")).alias("_cell"))
+    joined = p.alias("p").join(b.alias("b"), (F.col("p._cell") == F.col("b._cell")) & cond)
     return joined.select("b.aoi_name", "p.id", "p.mmsi", "p.received_at")

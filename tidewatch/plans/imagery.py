@@ -193,7 +193,7 @@ def detect_change(spark: SparkSession, tables_dir: str, backfill: bool = False,
     """The imagery job end to end: tiles of the compared dates -> NDVI ->
     alignment -> changed patches -> model scores -> one event file per area and
     date pair (replacing earlier ones; none for a pair without change).
-    Returns the written events read back."""
+    Returns the events of this run's pairs, read back from their files."""
     out = output or run_dir(spark, "detect-change")
     ctx = ChangeContext(spark, tables_dir, backfill, patch_size, threshold)
     weights = weights if weights is not None else md.init_weights(0)
@@ -205,6 +205,8 @@ def detect_change(spark: SparkSession, tables_dir: str, backfill: bool = False,
         return events.select(*PATCH_KEYS, "patch_size", "mean_delta", "max_delta", "ndvi_score", "cnn_score",
                              "confidence", "detected_at")
     stored = efiles.read_event_records(efiles.read_event_file_store(spark, out))
+    stored = stored.join(events.select("aoi_name", "date_old", "date_new").distinct(),
+                         ["aoi_name", "date_old", "date_new"], "left_semi")
     return stored.select("aoi_name", "date_old", "date_new", "row_px", "col_px", "patch_size", "mean_delta",
                          "max_delta", "ndvi_score", "cnn_score", "confidence", "detected_at")
 
@@ -255,14 +257,9 @@ def clip_to_aoi(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_band_tiles(tiles: DataFrame, root: str, dates=None) -> None:
     """Store tiles partitioned by scene date and band, replacing only the
     partitions being written."""
-    spark = tiles.sparkSession
     t = tiles if dates is None else tiles.where(F.col("scene_date").isin(list(dates)))
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        t.write.mode("overwrite").partitionBy("scene_date", "band").parquet(root)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    (t.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("scene_date", "band").parquet(root))
 
 
 def read_band_tiles(spark: SparkSession, root: str) -> DataFrame:

@@ -32,7 +32,7 @@ class TrackContext:
         self.hours = hours
         if as_of is None:
             names = ["vessel_pings", "aircraft_pings"] if use_aircraft_for_clock else ["vessel_pings"]
-            as_of = F.lit(latest_value(spark, tables_dir, names)).cast("timestamp")
+            as_of = latest_value(spark, tables_dir, names)
         self.as_of = as_of
 
     def latest_vessels(self) -> DataFrame:
@@ -59,7 +59,7 @@ def _vessel_ctx(spark, tables_dir) -> TrackContext:
 
 
 def _aircraft_ctx(spark, tables_dir) -> TrackContext:
-    as_of = F.lit(latest_value(spark, tables_dir, ["aircraft_pings"])).cast("timestamp")
+    as_of = latest_value(spark, tables_dir, ["aircraft_pings"])
     return TrackContext(spark, tables_dir, as_of=as_of)
 
 

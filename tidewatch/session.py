@@ -44,8 +44,8 @@ def get_session(master: str | None = None, app_name: str = "tidewatch",
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables, from ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a fresh temporary
-    folder is created and registered as the checkpoint folder.
+    A session on one machine that names none gets a temporary folder. On a cluster
+    that is an error, since executors could not see each other's files.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
@@ -54,11 +54,11 @@ def work_dir(spark: SparkSession) -> str:
         except Exception:  # remote sessions expose only the configuration
             path = None
     if not path:
+        master = spark.conf.get("spark.master", "")
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="tidewatch-")
-        try:
-            spark.sparkContext.setCheckpointDir(path)
-        except Exception:
-            pass
+        spark.sparkContext.setCheckpointDir(path)
         spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 

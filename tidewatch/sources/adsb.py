@@ -1,9 +1,9 @@
 """Aircraft (ADS-B) poll responses: state vectors to track rows.
 
-A poll body is ``{"time": ..., "states": [[17 slots], ...]}``.  It is parsed
-against an explicit schema with every slot as text, exploded with its index,
-and each slot is read by position with ``try_cast``, so a short vector or a
-value of the wrong type gives null rather than an error.
+A poll body is ``{"time": ..., "states": [[17 slots], ...]}``.  The states are
+taken as raw text, exploded with their index, and parsed one by one, and each
+slot is read by position with ``try_cast``.  So a short vector, a state that is no
+array or a value of the wrong type gives nulls and leaves the others alone.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewatch.functions.json_text import RAW_LIST, with_json
 from tidewatch.sources.ais import barrier, strip_ws
 
 SOURCE = "opensky"
@@ -21,11 +22,7 @@ SLOTS = ["icao24", "callsign", "origin_country", "time_position", "last_contact"
          "latitude", "baro_altitude", "on_ground", "velocity", "true_track", "vertical_rate",
          "sensors", "geo_altitude", "squawk", "spi", "position_source"]
 
-BODY = T.StructType([
-    T.StructField("time", T.LongType()),
-    T.StructField("states", T.ArrayType(T.ArrayType(T.StringType()))),
-    T.StructField("_corrupt", T.StringType()),
-])
+BODY = T.StructType([T.StructField("states", T.StringType())])
 
 TRACK_COLUMNS = ["poll_id", "state_index", "icao24", "callsign", "origin_country", "latitude", "longitude",
                  "altitude_m", "velocity_ms", "heading", "vertical_rate", "squawk", "source", "event_time",
@@ -37,11 +34,8 @@ DECIMALS = {"altitude_m": T.DecimalType(10, 2), "velocity_ms": T.DecimalType(8,
 
 def parse_bodies(polls: DataFrame) -> DataFrame:
     """Polls with the parsed body and a ``malformed`` flag."""
-    body = F.from_json("body", BODY, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    df = polls.withColumn("_b", body)
-    malformed = (F.col("body").isNull() | F.col("_b").isNull() | F.col("_b._corrupt").isNotNull()
-                 | ~F.ltrim(F.col("body")).startswith("{"))
-    return df.withColumn("malformed", barrier(malformed))
+    df = with_json(polls, "body", BODY, "_b")
+    return df.withColumn("malformed", barrier(F.col("_b").isNull()))
 
 
 def _slot(i: int) -> Column:
@@ -55,7 +49,8 @@ def _epoch(c: Column) -> Column:
 def explode_state_vectors(polls: DataFrame) -> DataFrame:
     """One typed row per state vector of each well-formed body, before filtering."""
     parsed = parse_bodies(polls).where(~F.col("malformed"))
-    ex = parsed.select("poll_id", "polled_at", F.posexplode("_b.states").alias("state_index", "_v"))
+    ex = parsed.select("poll_id", "polled_at", F.posexplode(F.from_json("_b.states", RAW_LIST)).alias("state_index", "_raw"))
+    ex = ex.withColumn("_v", F.from_json("_raw", RAW_LIST))
     s = {name: _slot(i) for i, name in enumerate(SLOTS)}
     return ex.select(
         "poll_id", "polled_at", F.col("state_index").cast("int").alias("state_index"),

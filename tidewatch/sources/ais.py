@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewatch.functions.json_text import with_json
+
 REPORTS = ("PositionReport", "StandardClassBPositionReport", "ExtendedClassBPositionReport")
 SOURCE = "aisstream"
 
@@ -21,7 +23,6 @@ ENVELOPE = T.StructType([
     T.StructField("MessageType", T.StringType()),
     T.StructField("MetaData", T.StringType()),
     T.StructField("Message", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
 ])
 MESSAGE = T.StructType([T.StructField(r, T.StringType()) for r in REPORTS])
 METADATA = T.StructType([
@@ -101,10 +102,8 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     Reasons, in order: malformed, no_report, bad_mmsi, null_name,
     bad_position, overflow.
     """
-    env = F.from_json("payload", ENVELOPE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    df = frames.withColumn("_env", env)
-    malformed = (F.col("payload").isNull() | F.col("_env").isNull() | F.col("_env._corrupt").isNotNull()
-                 | ~F.ltrim(F.col("payload")).startswith("{"))
+    df = with_json(frames, "payload", ENVELOPE, "_env")
+    malformed = F.col("_env").isNull()
     msg = F.from_json(F.col("_env.Message"), MESSAGE)
     df = df.withColumn("_msg", msg)
     report_text = F.coalesce(*[F.when(_nonempty_object(F.col("_msg." + r)), F.col("_msg." + r))

@@ -1,6 +1,7 @@
 """Detector event files: one JSON array per area and date pair.
 
-Reading: file content is parsed against an explicit array schema; area and
+Reading: each element of a file's array is parsed on its own against an explicit
+schema, so one that is no record gives nulls and leaves the others alone; area and
 dates come from the path ``anomalies/<aoi_name>/anomalies_<old>_vs_<new>.json``.
 
 Writing: files are laid out as ``<root>/aoi_name=<aoi>/file=anomalies_<old>_vs_<new>.json/``
@@ -14,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewatch.functions.json_text import RAW_LIST, with_json
+from tidewatch.sources.ais import barrier
+
 RECORD = T.StructType([
     T.StructField("row", T.IntegerType()), T.StructField("col", T.IntegerType()),
     T.StructField("patch_size", T.IntegerType()), T.StructField("mean_delta", T.DoubleType()),
@@ -21,29 +25,21 @@ RECORD = T.StructType([
     T.StructField("cnn_score", T.DoubleType()), T.StructField("confidence", T.DoubleType()),
     T.StructField("detected_at", T.StringType()),
 ])
-FILE = T.ArrayType(RECORD)
 PATH_PATTERN = r"anomalies/([^/]+)/anomalies_(.*)_vs_(.*)\.json$"
 
 RECORD_COLUMNS = ["path", "position", "aoi_name", "date_old", "date_new", "row_px", "col_px", "patch_size",
                   "mean_delta", "max_delta", "ndvi_score", "cnn_score", "confidence", "detected_at"]
 
 
-def _is_array_text(c):
-    return F.ltrim(c).startswith("[")
-
-
 def parse_event_files(files: DataFrame) -> DataFrame:
-    """Files with ``_records`` (parsed array or null) and ``parsed`` flag."""
-    recs = F.from_json("content", FILE)
-    parsed = F.col("content").isNotNull() & _is_array_text(F.col("content")) & recs.isNotNull()
-    from tidewatch.sources.ais import barrier
-    return files.withColumn("_records", F.when(parsed, recs)).withColumn("parsed", barrier(parsed))
+    """Files with ``_records`` (the array's elements as text, or null) and ``parsed`` flag."""
+    return with_json(files, "content", RAW_LIST, "_records").withColumn("parsed", barrier(F.col("_records").isNotNull()))
 
 
 def read_event_records(files: DataFrame) -> DataFrame:
     """One typed record per element of each parsable file, keyed by (path, position)."""
     df = parse_event_files(files).where("parsed")
-    ex = df.select("path", F.posexplode("_records").alias("position", "r"))
+    ex = df.select("path", F.posexplode("_records").alias("position", "_raw")).withColumn("r", F.from_json("_raw", RECORD))
     return ex.select(
         "path", F.col("position").cast("int").alias("position"),
         F.regexp_extract("path", PATH_PATTERN, 1).alias("aoi_name"),
@@ -57,7 +53,7 @@ def read_event_records(files: DataFrame) -> DataFrame:
 
 
 def event_file_rejects(files: DataFrame) -> DataFrame:
-    """Files whose content is not a JSON array of records."""
+    """Files whose content is not a JSON array."""
     return parse_event_files(files).where(~F.col("parsed")).select("path", "modified_at")
 
 
@@ -85,17 +81,12 @@ def write_event_files(events: DataFrame, root: str) -> None:
     staged (written) events when they are costly to compute, since the
     emptiness check and the write each evaluate the input.
     """
-    spark = events.sparkSession
     contents = event_file_contents(events)
     if contents.isEmpty():
         return
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        # One row per file after the grouping, so each partition folder gets one part file.
-        contents.write.mode("overwrite").partitionBy("aoi_name", "file").text(root)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    # One row per file after the grouping, so each partition folder gets one part file.
+    (contents.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("aoi_name", "file").text(root))
 
 
 def read_event_file_store(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,8 @@ them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TS = T.TimestampType()
@@ -71,24 +72,6 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows are costly to process (JSON parsing, tile arrays, track
-# aggregation): a scan with fewer splits than the cluster has cores is spread
-# round-robin so that small inputs still use every core.  Large inputs already
-# have many splits and are left as read.
-SPREAD = {"vessel_pings", "aircraft_pings", "ais_frames", "adsb_polls", "band_tiles"}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartition to the default parallelism, only when the scan
-    has fewer partitions than that (it then costs one small shuffle)."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:  # sessions without an RDD view (remote clients) read as is
-        return df
-    return df.repartition(cores) if parts < cores else df
-
-
 def use_utc(spark: SparkSession) -> None:
     """All times in the library are UTC: pin the session time zone, which
     governs how timestamps are formatted and parsed."""
@@ -96,35 +79,30 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one stored table of ``base_dir`` with its declared schema (the
     session time zone is set to UTC, the library's time zone)."""
     use_utc(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    df = reader.parquet(table_path(base_dir, name))
-    return spread(df) if spread_rows and name in SPREAD else df
+    return reader.parquet(table_path(base_dir, name))
 
 
-def latest_value(spark: SparkSession, base_dir: str, names: list[str], column: str = "received_at"):
-    """The largest ``column`` over some tables, as a driver-side value.
+def latest_value(spark: SparkSession, base_dir: str, names: list[str], column: str = "received_at") -> Column:
+    """The largest ``column`` (a time) over some tables, as a literal.
 
-    One scalar per table; with Parquet aggregate pushdown it comes from the
-    file footers.  Used as a literal, it lets time-window filters reach the
-    scan (row-group statistics and day partitions).
+    One number per table is fetched; with Parquet aggregate pushdown it comes from
+    the file footers.  As a literal, it lets time-window filters reach the scan
+    (row-group statistics and day partitions).
     """
-    from pyspark.sql import functions as F
-    values = [read_table(spark, base_dir, n, spread_rows=False).agg(F.max(column)).first()[0] for n in names]
-    values = [v for v in values if v is not None]
-    return max(values) if values else None
+    values = [read_table(spark, base_dir, n).agg(F.unix_micros(F.max(column))).first()[0] for n in names]
+    return F.timestamp_micros(F.lit(max((v for v in values if v is not None), default=None)).cast("long"))
 
 
 def coerce_times(df: DataFrame, columns: list[str]) -> DataFrame:
     """Time columns as UTC timestamps: text is parsed (ISO-8601, with or
     without an offset), and a value that cannot be read becomes null."""
-    from pyspark.sql import functions as F
-    from pyspark.sql import types as T
     out = df
     for c in columns:
         if c in df.columns and not isinstance(df.schema[c].dataType, T.TimestampType):
