@@ -196,3 +196,24 @@ def test_event_files_are_read_element_by_element(spark):
     got = sorted((r.position, r.aoi_name, r.row_px, r.col_px) for r in event_files.read_event_records(df).collect())
     assert got == [(0, "bay", 3, 4), (1, "bay", None, None), (2, "bay", None, 5)]
     assert {r.path for r in event_files.event_file_rejects(df).collect()} == {"junk", "cut"}
+
+
+def test_appended_positions_get_new_ids_and_reach_the_views(spark):
+    from tidewatch.operators.tracks import latest_vessels
+    from tidewatch.session import run_dir
+    from tidewatch.sources.tables import read_table, table_path
+    out = run_dir(spark, "append-test")
+    (spark.createDataFrame([], SCHEMAS["vessel_pings"]).withColumn("day", F.to_date("received_at"))
+     .write.partitionBy("day").parquet(table_path(out, "vessel_pings")))
+    landed = dt.datetime(2024, 5, 1, 8, 0)
+    for first in (10, 20):
+        # Made-up positions: two of one ship at the same time, so that the later frame is the current one.
+        rows = spark.createDataFrame([(first + i, 5, f"SHIP {first + i}", 1.5, 2.5, landed) for i in range(2)],
+                                     "frame_id long, mmsi long, vessel_name string, latitude double, longitude double, "
+                                     "received_at timestamp")
+        for name in ("speed_knots", "heading", "course", "nav_status", "source"):
+            rows = rows.withColumn(name, F.lit(None).cast(SCHEMAS["vessel_pings"][name].dataType))
+        ingestion.append_tracks(spark, rows, ["frame_id"], out, "vessel_pings")
+    stored = read_table(spark, out, "vessel_pings")
+    assert sorted(r.id for r in stored.collect()) == [1, 2, 3, 4]
+    assert [r.vessel_name for r in latest_vessels(stored, landed).collect()] == ["SHIP 21"]

@@ -110,3 +110,11 @@ def test_candidates_then_loitering_equals_the_single_pass(spark, sf001):
     for m in one:
         assert one[m].pings == two[m].pings
         assert abs(one[m].max_radius_km - two[m].max_radius_km) < 1e-9
+
+
+def test_silences_are_longer_than_the_limit_and_end_with_any_ping(spark):
+    df = pings(spark, [(1, 7, 0, 0.0, 179.5, 1.0), (2, 7, 720, 0.0, 179.5, None), (3, 7, 1441, 0.0, -179.5, 1.0),
+                       (4, 7, 1441, 0.0, -179.0, 1.0), (5, 7, 5000, 0.0, -179.0, 1.0), (6, 8, 10, 1.0, 1.0, 1.0)])
+    rows = sorted(tr.silent_vessels(df).collect(), key=lambda r: r.silent_from)
+    assert [round(r.hours * 60) for r in rows] == [721, 3559]
+    assert [round(r.moved_km) for r in rows] == [111, 0]  # across the antimeridian, the short way

@@ -24,9 +24,10 @@ DIRECTIONS = {
 
 
 def global_row_number(df: DataFrame, order: list[tuple[Column, str]], name: str = "rank",
-                      partitions: int | None = None) -> DataFrame:
+                      partitions: int | None = None, dtype: str = "int") -> DataFrame:
     """Adds ``name``: the 1-based position of each row in ``order``, a list of
-    (expression, direction) with direction one of ``DIRECTIONS``.
+    (expression, direction) with direction one of ``DIRECTIONS``.  Tables of
+    more than 2^31 rows need ``dtype="long"``.
 
     ``order`` must be total (end with a unique key) for the numbering to be
     deterministic.
@@ -43,5 +44,5 @@ def global_row_number(df: DataFrame, order: list[tuple[Column, str]], name: str
     offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
     out = local.join(F.broadcast(offsets), "_pid")
-    return out.withColumn(name, (F.col("_off") + F.col("_local")).cast("int")).drop(
+    return out.withColumn(name, (F.col("_off") + F.col("_local")).cast(dtype)).drop(
         "_pid", "_local", "_off", *keys)

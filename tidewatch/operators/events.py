@@ -98,6 +98,24 @@ def normalize_events(df: DataFrame) -> DataFrame:
     return out
 
 
+def typed_events(events: DataFrame) -> DataFrame:
+    """Every event with its scene dates as dates and its numbers as doubles.
+
+    Unreadable dates and NaN become null.
+    """
+    def number(name: str) -> Column:
+        value = F.col(name).cast("double")
+        return F.when(~F.isnan(value), value).alias(name)
+
+    def day(name: str) -> Column:
+        text = F.regexp_replace(name, r"^\s+|\s+$", "")
+        return parse_scene_date(text).cast("date").alias(name)
+
+    return events.select(F.col("id").alias("event_id"), "aoi_name", day("date_old"), day("date_new"),
+                         *[number(c) for c in ("row_px", "col_px", "patch_size", "mean_delta", "max_delta",
+                                               "ndvi_score", "cnn_score", "confidence")], "detected_at")
+
+
 def anomaly_centers(events: DataFrame, boxes: DataFrame, default_patch: int = DEFAULT_PATCH,
                     scene_patches: int = SCENE_PATCHES) -> DataFrame:
     """Map position and readable id of every event.

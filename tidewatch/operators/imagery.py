@@ -14,9 +14,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.operators.raster import SCENE, distinct_grids, display_channels, grid_pixels, stretch, \
+from tidewatch.operators.events import patch_or_default
+from tidewatch.operators.raster import SCENE, distinct_grids, display_channels, grid_pixels, raster_key, stretch, \
     stretch_limits
 
+RASTER = ["aoi_name", "scene_date", "band"]
+
 # WGS84 ellipsoid and UTM constants.
 WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
@@ -325,6 +328,79 @@ def patch_quality(pixels: DataFrame, grids: DataFrame, events: DataFrame) -> Dat
                     "bright_fraction"))
 
 
+def side_windows(events: DataFrame, scenes: DataFrame, grids: DataFrame) -> DataFrame:
+    """The crop of each event on its before and its after raster.
+
+    ``scenes`` has the raster keys per event, as before_after_scenes gives them.
+    Crops end at the raster's edge; ``near_edge`` comes from the event's own offsets.
+    """
+    grid = distinct_grids(grids).select(*RASTER, "width", "height", "nodata", raster_key(
+        F.col("scene_date"), F.col("aoi_name"), F.col("band")).alias("raster_key"))
+    sides = scenes.select("event_id", F.explode(F.array(*[
+        F.struct(F.lit(side).alias("side"), F.col(f"{side}_key").alias("raster_key")) for side in ("before", "after")]))
+        .alias("s")).select("event_id", "s.*")
+    placed = events.select(F.col("id").alias("event_id"), "row_px", "col_px", patch_or_default().alias("p"))
+    row0 = F.greatest(F.lit(0), F.least(F.col("height") - 1, F.col("row_px")))
+    col0 = F.greatest(F.lit(0), F.least(F.col("width") - 1, F.col("col_px")))
+    margin = F.least(F.col("row_px"), F.col("col_px"), F.col("height") - F.col("row_px") - F.col("p"),
+                     F.col("width") - F.col("col_px") - F.col("p"))
+    return (sides.join(placed, "event_id").join(grid, "raster_key")
+            .select("event_id", "side", "raster_key", *RASTER, "nodata", row0.alias("row0"), col0.alias("col0"),
+                    F.least(row0 + F.col("p"), "height").alias("row1"), F.least(col0 + F.col("p"), "width").alias("col1"),
+                    (margin < F.col("p") / 4).alias("near_edge")))
+
+
+def crop_levels(tiles: DataFrame, crops: DataFrame, cell: int = 512) -> DataFrame:
+    """How often each pixel value occurs in each crop (``row0`` to ``col1`` of a raster).
+
+    Crops and tiles meet in square cells of the raster, and each pair counts in
+    the cell of its first common pixel only.
+    """
+    def cells(low: str | Column, high: str | Column) -> Column:
+        low, high = (F.col(c) if isinstance(c, str) else c for c in (low, high))
+        return F.explode(F.sequence(F.floor(low / cell), F.floor((high - 1) / cell)))
+
+    wanted = crops.withColumn("_y", cells("row0", "row1")).withColumn("_x", cells("col0", "col1"))
+    held = (tiles.select(*RASTER, "row_px", "col_px", F.col("width").alias("_w"), "height", "pixels")
+            .withColumn("_y", cells("row_px", F.col("row_px") + F.col("height")))
+            .withColumn("_x", cells("col_px", F.col("col_px") + F.col("_w"))))
+    met = held.join(wanted, [*RASTER, "_y", "_x"]).where(
+        (F.floor(F.greatest("row0", "row_px") / cell) == F.col("_y"))
+        & (F.floor(F.greatest("col0", "col_px") / cell) == F.col("_x")))
+    row, col = F.col("row_px") + F.floor(F.col("_i") / F.col("_w")), F.col("col_px") + F.col("_i") % F.col("_w")
+    return (met.select(*crops.columns, "row_px", "col_px", "_w", F.posexplode("pixels").alias("_i", "value"))
+            .where((row >= F.col("row0")) & (row < F.col("row1")) & (col >= F.col("col0")) & (col < F.col("col1")))
+            .groupBy(*crops.columns, "value").agg(F.count("*").alias("n")))
+
+
+def before_after_quality(tiles: DataFrame, grids: DataFrame, events: DataFrame, scenes: DataFrame) -> DataFrame:
+    """No-data, brightness and edge warnings of each event's crop, before and after the change.
+
+    A crop is stretched between its own 2nd and 98th percentile; missing pixels
+    count as 0 there.  Each distinct crop is examined once.
+    """
+    windows = side_windows(events, scenes, grids)
+    keys = [*RASTER, "row0", "row1", "col0", "col1"]
+    shown = F.when(F.col("value").isNull() | F.isnan("value"), 0.0).otherwise(F.col("value"))
+    levels = crop_levels(tiles, windows.select(*keys, "nodata").distinct()).withColumn("v", shown)
+    limits = levels.groupBy(*keys).agg(F.percentile("v", F.array(F.lit(0.02), F.lit(0.98)), F.col("n")).alias("_p"))
+    low = F.col("_p")[0]
+    high = F.when(F.col("_p")[1] > low, F.col("_p")[1]).otherwise(low + 1)
+    level = F.floor(F.greatest(F.lit(0.0), F.least(F.lit(255.0), 255 * (F.col("v") - low) / (high - low))))
+
+    def share(test: Column) -> Column:
+        return F.sum(F.when(test, F.col("n")).otherwise(0)) / F.sum("n")
+
+    found = levels.join(limits, keys).groupBy(*keys).agg(
+        F.greatest(share(F.col("value") == F.col("nodata")), share(F.col("value") <= 0.000001), share(level <= 3))
+        .alias("nodata_fraction"), share(level >= 230).alias("bright_fraction"))
+    dark, bright = F.col("nodata_fraction"), F.col("bright_fraction")
+    return windows.join(found, keys, "left").select(
+        "event_id", "side", "raster_key", "near_edge", "nodata_fraction", "bright_fraction",
+        F.when(dark >= 0.25, "high").when(dark > 0, "some").when(dark.isNotNull(), "none").alias("nodata_level"),
+        F.when(bright >= 0.35, "high").when(bright >= 0.15, "moderate").when(bright.isNotNull(), "low").alias("bright_level"))
+
+
 def quality_flags(quality: DataFrame) -> DataFrame:
     """Warning levels shown to analysts for each event's patch crop (null
     where the event's scene is not stored)."""

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.geo import EARTH_RADIUS_KM, haversine_km
@@ -100,6 +100,28 @@ def vessel_history(pings: DataFrame, mmsi: int, as_of, hours: float = 24) -> Dat
             .orderBy("received_at", "id"))
 
 
+def silent_vessels(pings: DataFrame, min_hours: float = 12) -> DataFrame:
+    """Every silence of more than ``min_hours`` between two pings of a ship.
+
+    Time is cut into steps of ``min_hours``, too short to hold a silence, so only
+    the first and last ping of a step count.  The window over a ship's steps then
+    stays small however often the ship reports.
+    """
+    if min_hours <= 0:
+        raise ValueError("min_hours must be positive")
+    ping = F.struct("received_at", "id", "latitude", "longitude")
+    micros = float(min_hours) * 3_600_000_000
+    steps = (pings.groupBy("mmsi", F.floor(F.unix_micros("received_at") / micros).alias("_step"))
+             .agg(F.min(ping).alias("_first"), F.max(ping).alias("_last")))
+    before = F.lag("_last").over(Window.partitionBy("mmsi").orderBy("_step"))
+    gaps = steps.select("mmsi", before.alias("a"), F.col("_first").alias("b"))
+    silent = F.unix_micros("b.received_at") - F.unix_micros("a.received_at")
+    return gaps.where(silent > micros).select(
+        "mmsi", F.col("a.received_at").alias("silent_from"), F.col("b.received_at").alias("silent_to"),
+        (silent / 3_600_000_000).alias("hours"),
+        haversine_km("a.latitude", "a.longitude", "b.latitude", "b.longitude").alias("moved_km"))
+
+
 def track_stats(pings: DataFrame, as_of, hours: float = 24) -> DataFrame:
     """Pings, mean and top speed per ship; null speeds are skipped."""
     speed = F.col("speed_knots").cast("double")

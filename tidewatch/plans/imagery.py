@@ -243,6 +243,12 @@ def quality_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return im.quality_flags(patch_quality(spark, tables_dir))
 
 
+def before_after_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warnings for the before and the after crop of every event."""
+    return im.before_after_quality(read_table(spark, tables_dir, "band_tiles"), read_table(spark, tables_dir, "raster_grids"),
+                                   read_table(spark, tables_dir, "anomaly_events"), before_after_scenes(spark, tables_dir))
+
+
 def reproject_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every band raster warped to geographic coordinates, nearest neighbour."""
     return im.reproject_bands(_pixels(spark, tables_dir), read_table(spark, tables_dir, "raster_grids"))

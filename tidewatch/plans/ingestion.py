@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.functions.ranking import global_row_number
 from tidewatch.operators import loading as ld
+from tidewatch.operators.tracks import latest_aircraft, latest_vessels
 from tidewatch.session import run_dir
 from tidewatch.sources import adsb, ais
 from tidewatch.sources import event_files as efiles
-from tidewatch.sources.tables import read_table
+from tidewatch.sources.tables import SCHEMAS, latest_value, read_table, table_path
 
 # ---------------------------------------------------------------------------
 # Track ingestion
@@ -76,6 +78,47 @@ def ingest_aircraft_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/aircraft_tracks").select(*adsb.TRACK_COLUMNS)
 
 
+def append_tracks(spark: SparkSession, rows: DataFrame, order: list[str], folder: str, table: str) -> None:
+    """Append accepted positions to a track table that the views read, with new ids that rise by ``order``.
+
+    One writer at a time, since ids go on from the largest stored one.
+    """
+    stored = read_table(spark, folder, table)
+    last = stored.agg(F.max("id")).first()[0] or 0
+    numbered = global_row_number(rows, [(F.col(c), "asc") for c in order], "id", dtype="long")
+    columns = [c for c in SCHEMAS[table].fieldNames() if c not in ("id", "created_at")]
+    asset = "mmsi" if "mmsi" in columns else "icao24"
+    (numbered.select((F.col("id") + last).alias("id"), *columns, F.current_timestamp().alias("created_at"),
+                     F.to_date("received_at").alias("day"))
+     .repartitionByRange("day", asset, "received_at").sortWithinPartitions("day", asset, "received_at")
+     .write.mode("append").partitionBy("day").parquet(table_path(folder, table)))
+
+
+def live_positions_from_feeds(spark: SparkSession, tables_dir: str, hours: float = 24, as_of=None) -> DataFrame:
+    """Ingest both feeds into track tables, and read every ship's and aircraft's current position from those."""
+    out = run_dir(spark, "live-tracks")
+    frames, polls = read_table(spark, tables_dir, "ais_frames"), read_table(spark, tables_dir, "adsb_polls")
+    if as_of is None:
+        as_of = F.greatest(latest_value(spark, tables_dir, ["ais_frames"], "landed_at"),
+                           latest_value(spark, tables_dir, ["adsb_polls"], "polled_at"))
+    for table in ("vessel_pings", "aircraft_pings"):
+        (spark.createDataFrame([], SCHEMAS[table]).withColumn("day", F.to_date("received_at"))
+         .write.partitionBy("day").parquet(table_path(out, table)))
+    decoded = ais.decode_frames(frames)
+    append_tracks(spark, ais.accepted_frames(decoded), ["frame_id"], out, "vessel_pings")
+    append_tracks(spark, adsb.accepted_vectors(polls), ["poll_id", "state_index"], out, "aircraft_pings")
+    ais.rejected_frames(decoded).write.parquet(f"{out}/vessel_rejects")
+    adsb.rejected_polls(polls).write.parquet(f"{out}/aircraft_rejects")
+    ships = latest_vessels(read_table(spark, out, "vessel_pings"), as_of, hours)
+    planes = latest_aircraft(read_table(spark, out, "aircraft_pings"), as_of, hours)
+
+    def located(df: DataFrame, kind: str, asset: str, name: str) -> DataFrame:
+        return df.select(F.lit(kind).alias("kind"), F.col(asset).cast("string").alias("asset_id"), F.col(name).alias("name"),
+                         "latitude", "longitude", "heading", "received_at")
+
+    return located(ships, "vessel", "mmsi", "vessel_name").unionByName(located(planes, "aircraft", "icao24", "callsign"))
+
+
 def adsb_poll_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every refused poll body and state vector, with its first reason."""
     return adsb.rejected_polls(read_table(spark, tables_dir, "adsb_polls"))

@@ -643,7 +643,64 @@ SEARCH_SCENES_SQL = (
     "FROM hits) r WHERE rank <= 5")
 
 
+SILENT_VESSELS_SQL = f"""
+SELECT mmsi, silent_from, silent_to, epoch_us(silent_to) / 3.6e9 - epoch_us(silent_from) / 3.6e9 AS hours,
+       {hav("la", "lo", "latitude", "longitude")} AS moved_km
+FROM (SELECT mmsi, lag(received_at) OVER w AS silent_from, received_at AS silent_to, latitude, longitude,
+             lag(latitude) OVER w AS la, lag(longitude) OVER w AS lo
+      FROM vessel_pings WINDOW w AS (PARTITION BY mmsi ORDER BY received_at, id))
+WHERE silent_to > silent_from + INTERVAL 12 HOUR"""
+
+TYPED_EVENTS_SQL = "SELECT id AS event_id, aoi_name, " + ", ".join(
+    f"""CASE WHEN regexp_full_match(trim({c}), '[0-9]{{8}}') THEN try_strptime(trim({c}), '%Y%m%d')::DATE
+        WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN try_cast(trim({c}) AS DATE) END AS {c}"""
+    for c in ("date_old", "date_new")) + ", " + ", ".join(
+    f"CASE WHEN NOT isnan({c}::DOUBLE) THEN {c}::DOUBLE END AS {c}"
+    for c in ("row_px", "col_px", "patch_size", "mean_delta", "max_delta", "ndvi_score", "cnn_score", "confidence")
+) + ", detected_at FROM anomaly_events"
+
+LIVE_POSITIONS_SQL = f"""
+WITH clock AS (SELECT greatest((SELECT max(landed_at) FROM ais_frames), (SELECT max(polled_at) FROM adsb_polls)) AS t)
+SELECT 'vessel' AS kind, CAST(mmsi AS VARCHAR) AS asset_id, vessel_name AS name, latitude, longitude,
+       CAST(heading AS DOUBLE) AS heading, received_at
+FROM ({INGEST_VESSEL_FRAMES_SQL}) v WHERE received_at >= (SELECT t FROM clock) - INTERVAL 24 HOUR
+QUALIFY row_number() OVER (PARTITION BY mmsi ORDER BY received_at DESC, frame_id DESC) = 1
+UNION ALL
+SELECT 'aircraft', icao24, callsign, latitude, longitude, CAST(heading AS DOUBLE), received_at
+FROM ({INGEST_AIRCRAFT_POLLS_SQL}) a WHERE received_at >= (SELECT t FROM clock) - INTERVAL 24 HOUR
+QUALIFY row_number() OVER (PARTITION BY icao24 ORDER BY received_at DESC, poll_id DESC, state_index DESC) = 1"""
+
+BEFORE_AFTER_QUALITY_SQL = f"""
+WITH scenes AS ({BEFORE_AFTER_SCENES_SQL}),
+sides AS (SELECT event_id, 'before' AS side, before_key AS raster_key FROM scenes
+          UNION ALL SELECT event_id, 'after', after_key FROM scenes),
+grids AS (SELECT DISTINCT ON (aoi_name, scene_date, band) *,
+                 scene_date || '/' || aoi_name || '_' || scene_date || '_' || band || '.tif' AS raster_key FROM raster_grids),
+crops AS (SELECT event_id, side, raster_key, g.aoi_name, scene_date, band, nodata, width, height, row_px, col_px,
+                 CASE WHEN coalesce(patch_size, 0) = 0 THEN 512 ELSE patch_size END AS p,
+                 greatest(0, least(height - 1, row_px)) AS r, greatest(0, least(width - 1, col_px)) AS c
+          FROM sides JOIN grids g USING (raster_key) JOIN anomaly_events e ON e.id = event_id),
+windows AS (SELECT DISTINCT raster_key, nodata, aoi_name, scene_date, band, r, c, p FROM crops),
+px AS (SELECT raster_key, r, c, p, nodata, value, CASE WHEN value IS NULL OR isnan(value) THEN 0 ELSE value END AS v
+       FROM windows JOIN ({TILE_PIXELS_SQL}) t USING (aoi_name, scene_date, band)
+       WHERE t."row" >= r AND t."row" < r + p AND t.col >= c AND t.col < c + p),
+lims AS (SELECT raster_key, r, c, p, quantile_cont(v, 0.02) AS lo, quantile_cont(v, 0.98) AS top FROM px GROUP BY ALL),
+shown AS (SELECT px.*, floor(greatest(0, least(255, 255 * (v - lo) / (CASE WHEN top > lo THEN top - lo ELSE 1 END)))) AS s
+          FROM px JOIN lims USING (raster_key, r, c, p)),
+found AS (SELECT raster_key, r, c, p, avg((s >= 230)::INT) AS bright_fraction,
+                 greatest(avg(coalesce(value = nodata, false)::INT), avg(coalesce(value <= 0.000001, false)::INT),
+                          avg((s <= 3)::INT)) AS nodata_fraction FROM shown GROUP BY ALL)
+SELECT event_id, side, raster_key, least(row_px, col_px, height - row_px - p, width - col_px - p) < p / 4 AS near_edge,
+       nodata_fraction, bright_fraction,
+       CASE WHEN nodata_fraction >= 0.25 THEN 'high' WHEN nodata_fraction > 0 THEN 'some' ELSE 'none' END AS nodata_level,
+       CASE WHEN bright_fraction >= 0.35 THEN 'high' WHEN bright_fraction >= 0.15 THEN 'moderate' ELSE 'low' END AS bright_level
+FROM crops JOIN found USING (raster_key, r, c, p)"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "silent_vessels": SILENT_VESSELS_SQL,
+    "typed_events": TYPED_EVENTS_SQL,
+    "live_positions_from_feeds": LIVE_POSITIONS_SQL,
+    "before_after_quality": BEFORE_AFTER_QUALITY_SQL,
     "latest_vessels": LATEST_VESSELS_SQL,
     "latest_aircraft": LATEST_AIRCRAFT_SQL,
     "track_starts": TRACK_STARTS_SQL,

@@ -70,6 +70,16 @@ def latest_vessels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _vessel_ctx(spark, tables_dir).latest_vessels()
 
 
+def silent_vessels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every silence of more than 12 hours in a ship's track."""
+    return tr.silent_vessels(read_table(spark, tables_dir, "vessel_pings"))
+
+
+def typed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event table with dates and numbers in their own types."""
+    return ev.typed_events(read_table(spark, tables_dir, "anomaly_events"))
+
+
 def track_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each ship's track begins within the last 24 hours."""
     c = _vessel_ctx(spark, tables_dir)
