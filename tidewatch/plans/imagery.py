@@ -254,6 +254,16 @@ def reproject_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return im.reproject_bands(_pixels(spark, tables_dir), read_table(spark, tables_dir, "raster_grids"))
 
 
+def prepare_scenes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reproject every unprepared raster, clip it to its area, and store its tiles by date and band, and its grid."""
+    out = run_dir(spark, "prepared-scenes")
+    im.prepared_grids(read_table(spark, tables_dir, "scene_grids"), read_table(spark, tables_dir, "aoi_boxes")) \
+        .write.parquet(f"{out}/grids")
+    tiles = im.prepare_tiles(read_table(spark, tables_dir, "scene_tiles"), spark.read.parquet(f"{out}/grids"))
+    write_band_tiles(tiles, f"{out}/tiles")
+    return spark.read.schema(tiles.schema).parquet(f"{out}/tiles").select(*tiles.columns)
+
+
 def clip_to_aoi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every band raster cropped to its area's box, pixels rebased."""
     return im.clip_to_aoi(_pixels(spark, tables_dir), read_table(spark, tables_dir, "raster_grids"),

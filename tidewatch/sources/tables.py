@@ -66,6 +66,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("confidence", DBL), ("detected_at", TS), ("loaded_at", TS)),
     "anomaly_files": _schema(("path", STR), ("modified_at", TS), ("content", STR)),
 }
+# Scenes as they were delivered, before reprojection and clipping.
+SCHEMAS |= {"scene_grids": SCHEMAS["raster_grids"], "scene_tiles": SCHEMAS["band_tiles"]}
 
 
 def table_path(base_dir: str, name: str) -> str:
