@@ -79,7 +79,6 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is under a model of the corpus; a seventh of the documents is kept out of it."""
     docs = table(spark, tables_dir, "documents")
     part = fold(F.col("doc_id"), 7)
-    model = language_model.train(docs, training=part != 2, tuning=part == 3)
-    scored = language_model.score_texts(docs, model)
-    return scored.select("doc_id", (part == 2).alias("held_out"), "n_tokens", "n_known",
-                         F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+    scored = language_model.score_texts(docs, training=part != 2, tuning=part == 3)
+    return scored.select("doc_id", (part == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+                         "score")

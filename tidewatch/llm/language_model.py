@@ -1,52 +1,199 @@
 """A word model of the corpus by deleted interpolation.
 
-A word's probability is a mixture of maximum-likelihood estimates: of its class
-after the class of the word before, times its share in the class; of the word
-alone; of any known word; and of an unknown one. The most frequent words are
-classes of their own and all others share one, so the table of class pairs has a
-fixed largest size. Mixture weights depend on how frequent the context is. They are
-learned by expectation-maximisation on the counts of a part of the training texts
-that is taken out of the estimates for that purpose.
+A word's probability is a mixture of maximum-likelihood estimates: of the word after
+the word before it, of the word alone, of any known word, and of an unknown one.
+Mixture weights depend on how frequent the word before is. They are learned by
+expectation-maximisation on the counts of a part of the training texts that is taken
+out of the estimates for that purpose.
+
+Texts are cut into chunks. Each chunk asks for the corpus-wide counts of its different
+words and word pairs: these travel as packed 64-bit keys in SLICES slices of the key
+range, so every slice is added up by itself and no table of all pairs has to be joined
+to single tokens.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewatch.llm.common import SPACES, stage, whole
 
-CLASSES = 400
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+CHUNK_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
+SLICES = 512
+TRAINING, TUNING, OTHER = range(3)
+BASE = 0x9E3779B97F4A7C15
+END = np.uint64(0x5851F42D4C957F2C)  # the end of a text; keys of words are even, those of pairs odd
+CODES = np.random.RandomState(7).randint(0, 1 << 64, 256, dtype=np.uint64)
+CODES[ord("A"):ord("Z") + 1] = CODES[ord("a"):ord("z") + 1]
+IN_WORD = np.ones(256, dtype=bool)
+IN_WORD[[ord(c) for c in " " + SPACES]] = False
+
+
+def pack(values: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones and so on, which compresses well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    """The numbers that ``pack`` was given."""
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def mixed(keys: np.ndarray) -> np.ndarray:
+    """Every bit of the result depends on every bit of the key."""
+    for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+        keys = (keys ^ (keys >> np.uint64(33))) * np.uint64(factor)
+    return keys ^ (keys >> np.uint64(33))
+
+
+@lru_cache(maxsize=2)
+def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of BASE and of its inverse, modulo 2**64."""
+    return tuple(np.cumprod(np.full(length, b, np.uint64)) for b in (BASE, pow(BASE, -1, 1 << 64)))
+
+
+def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all words, A-Z read as lower case, with END after each text; and the number of tokens of each text."""
+    kind = pa.large_binary()
+    texts = pc.binary_join_element_wise(texts.cast(kind), pa.scalar(b"", kind), pa.scalar(b" ", kind))
+    at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[at[0]:at[-1]]
+    inside = np.concatenate([[False], IN_WORD[data]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])  # each text ends with a space, so edges come in twos
+    first, behind = edges[::2], edges[1::2]
+    up, down = powers(1 << len(data).bit_length())
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(CODES[data] * up[:len(data)])])
+    keys = mixed((sums[behind] - sums[first]) * down[first]) & ~np.uint64(1)
+    ends = np.searchsorted(first, at[1:] - at[0])
+    return np.insert(keys, ends, END), np.diff(ends, prepend=0) + 1
+
+
+def pieces(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array, int]]:
+    """Runs of rows with about PIECE_BYTES of text: ids, texts and bytes."""
+    sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = np.flatnonzero(np.diff(sizes // PIECE_BYTES, append=-1)) + 1
+    for start, stop in zip([0, *cuts[:-1]], cuts):
+        yield (batch["doc_id"][start:stop], batch["text"][start:stop],
+               int(sizes[stop - 1] - (sizes[start - 1] if start else 0)))
+
+
+def chunks(docs: DataFrame, training: Column, tuning: Column) -> DataFrame:
+    """Texts of one ``part`` of the corpus each: their ids and sizes, different words, and for each token its word."""
+    part = F.when(training & tuning, TUNING).when(training, TRAINING).otherwise(OTHER)
+    id_type = docs.schema["doc_id"].dataType
+    schema = T.StructType([T.StructField("chunk", T.LongType()), T.StructField("part", T.IntegerType()),
+                           T.StructField("doc_ids", T.ArrayType(id_type)), T.StructField("size", T.LongType()),
+                           *[T.StructField(c, T.BinaryType()) for c in ("sizes", "words", "codes")]])
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        held = {part: [] for part in (TRAINING, TUNING, OTHER)}
 
-def tokens(text: Column) -> Column:
-    """The words, A-Z in lower case, and a line feed for the end of the text."""
-    plain = F.translate(whole(text), SPACES + UPPER, " " * len(SPACES) + UPPER.lower())
-    return F.concat(F.array_remove(F.split(plain, " "), ""), F.array(F.lit("\n")))
+        def packed(part: int) -> pa.RecordBatch:
+            nonlocal number
+            number += 1
+            ids = pa.concat_arrays([h[0] for h in held[part]])
+            keys, sizes = (np.concatenate([h[i] for h in held[part]]) for i in (1, 2))
+            held[part] = []
+            words, codes, n = np.unique(keys, return_inverse=True, return_counts=True)
+            order = np.argsort(-n, kind="stable")  # frequent words get small numbers
+            rank = np.empty(len(order), np.uint32)
+            rank[order] = np.arange(len(order))
+            return pa.RecordBatch.from_arrays(
+                [pa.array([number], pa.int64()), pa.array([part], pa.int32()),
+                 pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.array([len(keys)], pa.int64()),
+                 *[pa.array([pack(a)], pa.binary()) for a in (sizes.astype(np.int64), words[order], rank[codes])]],
+                schema.names)
 
+        for batch in batches:
+            for part in held:
+                for ids, texts, size in pieces(batch.filter(pc.equal(batch["part"], part))):
+                    held[part].append((ids, *tokens(texts), size))
+                    if sum(h[3] for h in held[part]) >= CHUNK_BYTES:
+                        yield packed(part)
+        yield from (packed(part) for part in held if held[part])
 
-def count_words(docs: DataFrame, training: Column, tuning: Column) -> DataFrame:
-    """``word`` (hash), ``n`` in training texts and ``held``, the part of it in tuning texts."""
-    words = docs.select((training & tuning).alias("tuning"), training.alias("training"), F.explode(tokens(F.col("text"))).alias("word"))
-    counts = words.filter("training").groupBy(F.xxhash64("word").alias("word")).agg(F.count("*").alias("n"), F.count_if("tuning").alias("held"))
-    return stage(counts, "word-counts")
+    texts = docs.select("doc_id", whole(F.col("text")).alias("text"), part.alias("part"))
+    return stage(texts.mapInArrow(cut, schema), "text-chunks")
 
 
-def with_classes(docs: DataFrame, frequent: DataFrame, *columns: Column | str) -> DataFrame:
-    """A row per token: ``word``, its class ``now`` and that of the token before, ``before``; 0 for all other words."""
-    small = frequent.select("word", "class", "n")  # CLASSES rows
-    held = docs.select(*columns, tokens(F.col("text")).alias("tokens"))
-    last = F.concat(F.array(F.lit("\n")), F.slice("tokens", F.lit(1), F.size("tokens") - 1))
-    kept = [c for c in held.columns if c != "tokens"]
-    return (held.select(*kept, F.explode(F.arrays_zip(F.col("tokens").alias("word"), last.alias("last"))).alias("p"))
-            .select(*kept, F.xxhash64("p.word").alias("word"), F.xxhash64("p.last").alias("last"))
-            .join(F.broadcast(small.withColumnRenamed("class", "now")), "word", "left")
-            .join(F.broadcast(small.select(F.col("word").alias("last"), F.col("class").alias("before"))), "last", "left")
-            .na.fill(0, ["now", "before"]))
+def different_keys(words: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of a chunk's words and word pairs in order, and where each word, then each token's pair, is among them."""
+    now = words[codes]
+    before = np.concatenate([[END], now[:-1]])  # the end of a text also stands before the next one
+    pairs = mixed(before * np.uint64(BASE) + now) | np.uint64(1)
+    return np.unique(np.concatenate([words, pairs]), return_inverse=True)
+
+
+def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each chunk and slice of the key range, the chunk's keys and how often it has them."""
+    for batch in batches:
+        for row in range(len(batch)):
+            words, codes = (unpack(batch[c][row].as_py(), k) for c, k in (("words", np.uint64), ("codes", np.uint32)))
+            keys, place = different_keys(words, codes)
+            n = np.bincount(place[len(words):], minlength=len(keys))
+            n[place[:len(words)]] = np.bincount(codes, minlength=len(words))
+            slices, starts = np.unique(keys // np.uint64((1 << 64) // SLICES), return_index=True)
+            stops = [*starts[1:], len(keys)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(slices), batch["chunk"][row].as_py())), pa.array(np.full(len(slices), batch["part"][row].as_py(), np.int32)),
+                 pa.array(slices.astype(np.int32)),
+                 *[pa.array([pack(a[i:j]) for i, j in zip(starts, stops)], pa.binary()) for a in (keys, n.astype(np.int64))]],
+                ["chunk", "part", "slice", "keys", "n"])
+
+
+def answer(asked: pa.Table) -> pa.Table:
+    """Corpus-wide counts for all keys that were asked for in one slice; the first row also has the numbers of words."""
+    parts = asked["part"].to_numpy()
+    keys, n = ([unpack(x.as_py(), k) for x in asked[c]] for c, k in (("keys", np.uint64), ("n", np.int64)))
+    cuts = np.cumsum([len(k) for k in keys])[:-1]
+    different, place = np.unique(np.concatenate(keys), return_inverse=True)
+    total, held = (np.bincount(place, np.concatenate([x * (p in which) for x, p in zip(n, parts)]), len(different)).astype(np.int64)
+                   for which in ((TRAINING, TUNING), (TUNING,)))
+    word = different % np.uint64(2) == 0
+    once = np.arange(len(parts)) == 0
+    return pa.table({
+        "chunk": asked["chunk"], "part": asked["part"], "slice": asked["slice"],
+        "total": pa.array([pack(total[p]) for p in np.split(place, cuts)], pa.binary()),
+        "held": pa.array([pack(held[p]) if part == TUNING else None for p, part in zip(np.split(place, cuts), parts)], pa.binary()),
+        "distinct": once * np.count_nonzero(word & (total > 0)), "lasting": once * np.count_nonzero(word & (total > held))})
+
+
+def token_counts(chunk: pa.Table, answers: pa.Table, *columns: str) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """By answered column, the counts for each token of a chunk: of its pair, of the word before, and of the word."""
+    words, codes = (unpack(chunk[c][0].as_py(), k) for c, k in (("words", np.uint64), ("codes", np.uint32)))
+    place = different_keys(words, codes)[1]
+    answers = answers.sort_by("slice")
+    end = np.flatnonzero(words == END)[0]
+    found = []
+    for column in columns:
+        counts = np.concatenate([unpack(x.as_py(), np.int64) for x in answers[column]])
+        own = counts[place[:len(words)]]
+        now = own[codes]
+        found.append((counts[place[len(words):]], np.concatenate([[own[end]], now[:-1]]), now))
+    return found
+
+
+def estimates(pair: np.ndarray, before: np.ndarray, word: np.ndarray, total: int, distinct: int) -> list[np.ndarray]:
+    """The four parts of the mixture for each token. After a word that was never seen, the word alone counts twice."""
+    alone = word / max(total, 1)
+    return [np.where(before > 0, pair / np.maximum(before, 1), alone), alone, np.full(len(word), 1 / (distinct + 1)), word == 0]
+
+
+def frequency(before: np.ndarray) -> np.ndarray:
+    """Which mixture weights hold after a word of this count."""
+    return np.log2(np.maximum(before, 1)).astype(np.int32)
 
 
 def learn_weights(parts: np.ndarray, times: np.ndarray, rounds: int = 30) -> np.ndarray:
@@ -59,97 +206,56 @@ def learn_weights(parts: np.ndarray, times: np.ndarray, rounds: int = 30) -> np.
     return weights
 
 
-@dataclass
-class Model:
-    """What scoring needs: word counts, frequent words, and log10 probabilities by context class."""
-
-    counts: DataFrame
-    frequent: DataFrame
-    total: int
-    distinct: int
-    pairs: np.ndarray  # context class x word class
-    rare: np.ndarray  # context class x (factor of a rare word's count, constant, unknown word)
-
-
-def train(docs: DataFrame, training: Column, tuning: Column) -> Model:
-    """Count all training texts and fit the mixture; ``tuning`` marks the texts whose counts are held out for it."""
-    counts = count_words(docs, training, tuning)
-    total, distinct, held, lasting = (x or 0 for x in counts.agg(
-        F.sum("n"), F.count("*"), F.sum("held"), F.count_if(F.expr("n > held"))).first())
-    ranked = counts.orderBy(F.col("n").desc(), "word").limit(CLASSES).collect()
-    frequent = docs.sparkSession.createDataFrame([(r.word, i + 1, r.n) for i, r in enumerate(ranked)],
-                                                 "word long, class int, n long")
-    own = np.zeros((CLASSES + 1, 2))  # by class: in training, and held out
-    own[1:len(ranked) + 1] = [(r.n, r.held) for r in ranked] if ranked else np.zeros((0, 2))
-    own[0] = total - own[1:, 0].sum(), held - own[1:, 1].sum()
-    joint = np.zeros((CLASSES + 1, CLASSES + 1, 2))
-    seen = with_classes(docs.filter(training), frequent, tuning.alias("tuning"))
-    for r in seen.groupBy("before", "now").agg(F.count("*").alias("n"), F.count_if("tuning").alias("held")).collect():
-        joint[r.before, r.now] = r.n, r.held
-    # Rare words by how often they are left outside the tuning texts, in steps of a few percent.
-    left = F.col("n") - F.col("held")
-    step = F.when(left > 0, F.round(F.log(left) * 20)).otherwise(-1)
-    rare = (counts.join(F.broadcast(frequent.select("word")), "word", "left_anti").filter("held > 0")
-            .groupBy(step.alias("step")).agg(F.avg(left).alias("left"), F.sum("held").alias("held")).collect())
-    rare_left, rare_held = np.array([(r.left, r.held) for r in rare]).reshape(-1, 2).T
-
-    def estimates(joint: np.ndarray, own: np.ndarray, total: float, distinct: int, context: int) -> tuple[np.ndarray, np.ndarray]:
-        """Parts for each frequent word, and for a rare word per occurrence."""
-        after = joint[context] / max(joint[context].sum(), 1)
-        flat = np.full(CLASSES, 1 / (distinct + 1))
-        return (np.stack([after[1:], own[1:] / max(total, 1), flat, 0 * flat], axis=1),
-                np.array([after[0] / max(own[0], 1), 1 / max(total, 1), 0, 0]))
-
-    contexts = joint[:, :, 0].sum(axis=1)
-    bucket = np.where(np.arange(CLASSES + 1) == 0, -1, np.floor(np.log2(np.maximum(contexts, 1))))
-    known, unknown = np.array([0, 0, 1, 0]), np.array([0, 0, 1, 1])
-    pairs, others = np.zeros((CLASSES + 1, CLASSES + 1)), np.zeros((CLASSES + 1, 3))
-    for b in np.unique(bucket):
-        parts, times = [], []
-        for c in np.flatnonzero(bucket == b):
-            words, each = estimates(joint[..., 0] - joint[..., 1], own[:, 0] - own[:, 1], total - held, lasting, c)
-            flat = 1 / (lasting + 1)
-            parts += [words, np.where(rare_left[:, None] > 0, rare_left[:, None] * each + known * flat,
-                                      unknown * np.array([0, 0, flat, 1]))]
-            times += [joint[c, 1:, 1], joint[c, 0, 1] * rare_held / max(rare_held.sum(), 1)]
-        weights = learn_weights(np.concatenate(parts), np.concatenate(times))
-        for c in np.flatnonzero(bucket == b):
-            words, each = estimates(joint[..., 0], own[:, 0], total, distinct, c)
-            flat = weights[2] / (distinct + 1)
-            pairs[c, 1:] = np.log10(words @ weights)
-            others[c] = each @ weights, flat, np.log10(flat + weights[3])
-    return Model(counts, frequent, total, distinct, pairs, others)
-
-
-def score_texts(docs: DataFrame, model: Model) -> DataFrame:
-    """The log10 probability of every text.
-
-    Returns ``doc_id, n_tokens, n_known, base_score, score``: the tokens with the
-    end, those seen in training, and the probability under counts plus one and
-    under the model. Null and empty texts have just the end; repeated rows are each
-    scored; an empty table gives an empty result. ``docs`` is read twice and must
-    come in the same order both times, as a stored table does.
+def score_texts(docs: DataFrame, training: Column, tuning: Column) -> DataFrame:
+    """The log10 probability of every text under a model of the ``training`` texts.
+
+    ``tuning`` marks the training texts whose counts are held out to fit the mixture.
+    Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``: the tokens
+    with the end, those seen in training, all tokens of training, and the probability
+    under counts plus one and under the model. Null and empty texts have just the end;
+    repeated rows are each scored; an empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    pairs = spark.createDataFrame([(i, float(p)) for i, p in enumerate(model.pairs.ravel())], "pair int, score double")
-    contexts = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(model.rare)],
-                                     "context int, each double, flat double, unknown double")
-    seen = with_classes(docs, model.frequent, "doc_id", F.monotonically_increasing_id().alias("row"))
-
-    def summed(scored: DataFrame) -> DataFrame:
-        return scored.groupBy("row", "doc_id").agg(F.count("*").alias("n_tokens"), F.count_if(F.expr("n > 0")).alias("n_known"),
-                                                   F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("base"),
-                                                   F.sum("score").alias("score"))
-
-    pair = F.col("before") * (CLASSES + 1) + F.col("now")
-    common = seen.filter("now > 0").join(F.broadcast(pairs), pair == F.col("pair"))  # (CLASSES + 1) ** 2 rows
-    # Frequent words are settled above, so no word here has more than its share of the rows.
-    others = (seen.filter("now = 0").select("row", "doc_id", "word", "before")
-              .join(model.counts.select(F.col("word").alias("counted"), "n"), F.col("word") == F.col("counted"), "left")
-              .join(F.broadcast(contexts), F.col("before") == F.col("context"))
-              .withColumn("score", F.when(F.col("n") > 0, F.log10(F.col("n") * F.col("each") + F.col("flat")))
-                          .otherwise(F.col("unknown"))))
-    both = summed(common).unionByName(summed(others)).groupBy("row", "doc_id").agg(
-        *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")])
-    size = float(np.log10(model.total + model.distinct + 1))
-    return both.select("doc_id", "n_tokens", "n_known", (F.col("base") - size * F.col("n_tokens")).alias("base_score"), "score")
+    texts = chunks(docs, training, tuning)
+    asked = texts.select("chunk", "part", "words", "codes").mapInArrow(ask, "chunk long, part int, slice int, keys binary, n binary")
+    answers = stage(asked.groupBy("slice").applyInArrow(
+        answer, "chunk long, part int, slice int, total binary, held binary, distinct long, lasting long"), "word-pair-counts")
+    distinct, lasting = (x or 0 for x in answers.agg(F.sum("distinct"), F.sum("lasting")).first())
+    sizes = {r.part: r.n for r in texts.groupBy("part").agg(F.sum("size").alias("n")).collect()}
+    left = sizes.get(TRAINING, 0)
+    total = left + sizes.get(TUNING, 0)
+
+    def kinds(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        """How many tokens have about the same estimates, in steps of a fifth."""
+        full, held = token_counts(chunk, answers, "total", "held")
+        parts = estimates(*[a - b for a, b in zip(full, held)], left, lasting)
+        after, alone = (np.where(p > 0, np.round(4 * np.log2(np.maximum(p, 1e-300))), 1).astype(np.int32) for p in parts[:2])
+        return (pa.table({"frequency": frequency(full[1]), "after": after, "alone": alone})
+                .group_by(["frequency", "after", "alone"]).aggregate([([], "count_all")])
+                .rename_columns(["frequency", "after", "alone", "n"]))
+
+    tuned = (texts.filter(F.col("part") == TUNING).select("chunk", "words", "codes").groupBy("chunk")
+             .cogroup(answers.filter(F.col("part") == TUNING).select("chunk", "slice", "total", "held").groupBy("chunk"))
+             .applyInArrow(kinds, "frequency int, after int, alone int, n long")
+             .groupBy("frequency", "after", "alone").agg(F.sum("n").alias("n")).collect())
+    seen = np.array(tuned, dtype=float).reshape(-1, 4)
+    after, alone = (np.where(s <= 0, 2 ** (s / 4), 0) for s in (seen[:, 1], seen[:, 2]))
+    parts = np.stack([after, alone, np.full(len(seen), 1 / (lasting + 1)), alone == 0], axis=1)
+    weights = np.stack([learn_weights(parts[seen[:, 0] == f], seen[seen[:, 0] == f, 3]) for f in range(64)])
+
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        (pair, before, word), = token_counts(chunk, answers, "total")
+        kind = frequency(before)
+        likely = sum(p * w[kind] for p, w in zip(estimates(pair, before, word, total, distinct), weights.T))
+        n = unpack(chunk["sizes"][0].as_py(), np.int64)
+        starts = np.cumsum(n) - n
+        base = np.log10(word + 1) - np.log10(total + distinct + 1)
+        return pa.table({"doc_id": chunk["doc_ids"].combine_chunks().flatten(), "n_tokens": n,
+                         "n_known": np.add.reduceat((word > 0).astype(np.int64), starts),
+                         "train_tokens": np.full(len(n), total, np.int64),
+                         "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(np.log10(likely), starts)})
+
+    result = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType),
+                           *[T.StructField(c, T.LongType()) for c in ("n_tokens", "n_known", "train_tokens")],
+                           *[T.StructField(c, T.DoubleType()) for c in ("base_score", "score")]])
+    return (texts.drop("part", "size").groupBy("chunk")
+            .cogroup(answers.select("chunk", "slice", "total").groupBy("chunk")).applyInArrow(score, result))
