@@ -3,8 +3,10 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from rows import SPACES, documents, nothing, odd_texts, prose
-from tidewatch.llm.quality import BUCKETS, judge_quality, likelihood_ratios
+from tidewatch.llm.quality import judge_quality, likelihood_ratios
 
 
 def split(text):
@@ -46,11 +48,19 @@ def test_score_is_the_mean_log_ratio(spark):
     score = {r.doc_id: r.score for r in judge_quality(docs, ratios, 0).collect()}
     assert score[1] > 0.3 and score[3] > 0.3 and score[2] < -1
     # One word and one pair of it, seen 202 and 200 times in all and never in the trusted text.
-    total, trusted = 399 * 2 + 401 + 3, 399
-    word, pair = (math.log(1e-4 / (trusted + 1e-4 * BUCKETS)) - math.log((n + 1e-4) / (total + 1e-4 * BUCKETS)) for n in (202, 200))
+    word, pair = (math.log(1e-4 / (n + 1e-4)) for n in (202, 200))
     assert abs(score[4] - (2 * word + pair) / 3) < 1e-9
 
 
+def test_many_good_terms_do_not_hide_junk(spark):
+    """750 trusted texts with 1.5 million different terms, and ten texts of the same other words (all made up)."""
+    name = F.when(F.col("id") < 750, F.col("id")).otherwise(-1)
+    docs = spark.range(760).select(F.col("id").alias("doc_id"), F.array_join(F.transform(
+        F.sequence(F.lit(1), F.lit(1000)), lambda i: F.hex(F.xxhash64(name, i))), " ").alias("text"))
+    rows = judge_quality(docs, likelihood_ratios(docs, docs.filter("doc_id < 750")), -0.5).collect()
+    assert all(r.kept == (r.doc_id < 750) for r in rows)
+
+
 def test_no_rows_or_no_trusted_text(spark):
     docs = documents(spark)
     assert {r.score for r in judge_quality(docs, likelihood_ratios(docs, nothing(spark)), 0).collect()} == {0.0}

@@ -14,7 +14,6 @@ from tidewatch.session import run_dir
 SOURCE_WEIGHTS = [1, 2, 3]
 SEQUENCE_WORDS = 2048
 TOXIC_FROM = 0.7
-TRUSTED_TEXTS = 50_000
 LEAST_QUALITY = -0.5
 
 
@@ -68,8 +67,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are good enough to train on; texts labelled as good are the trusted ones."""
     docs = table(spark, tables_dir, "documents")
-    trusted = (table(spark, tables_dir, "labels").filter("quality = 1").orderBy(F.xxhash64("doc_id"), "doc_id")
-               .limit(TRUSTED_TEXTS))
+    trusted = table(spark, tables_dir, "labels").filter("quality = 1")
     judged = quality.judge_quality(docs, quality.likelihood_ratios(docs, trusted), LEAST_QUALITY)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          "kept", "score")

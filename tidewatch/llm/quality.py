@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm.common import SPACES, stage, whole, words
 
-BUCKETS = 1 << 16
+BUCKETS = 1 << 20
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 FEWEST_WORDS = 20
@@ -31,26 +31,23 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words(text), lambda w: F.xxhash64(w))
 
 
-def likelihood_ratios(docs: DataFrame, trusted: DataFrame, smoothing: float = 1.0) -> DataFrame:
-    """``bucket, ratio`` for every bucket: the logarithm of its share in trusted texts over that in all.
+def likelihood_ratios(docs: DataFrame, trusted: DataFrame, smoothing: float = 4.0) -> DataFrame:
+    """``bucket, ratio`` for every bucket seen: the logarithm of its share in trusted texts over that in all.
 
-    ``trusted`` lists the ids of trusted texts, few enough to be sent to every
-    executor. Every bucket counts ``smoothing`` more than it was seen. Without
-    trusted texts all ratios are 0.
+    ``trusted`` lists the ids of trusted texts. Every bucket counts as seen
+    ``smoothing`` times more, as often in trusted texts as the average term, so a
+    rare term says little about a text. Without trusted texts all ratios are 0.
     """
-    ids = F.broadcast(trusted.select(F.col("doc_id").alias("trusted_id")).distinct())
+    ids = trusted.select(F.col("doc_id").alias("trusted_id")).distinct()
     seen = (docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("trusted_id"), "left")
             .select(F.col("trusted_id").isNotNull().alias("good"), word_hashes(F.col("text")).alias("hashes"))
             .select("good", F.explode(terms(F.col("hashes"))).alias("bucket"))
             .groupBy("bucket").agg(F.count("*").alias("n"), F.count_if("good").alias("n_good")))
-    every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
-    counts = stage(every.join(seen, "bucket", "left").na.fill(0, ["n", "n_good"]), "term-counts")
+    counts = stage(seen, "term-counts")
     total, good = counts.agg(F.sum("n"), F.sum("n_good")).first()
-
-    def share(n: str, of: int) -> Column:
-        return F.log((F.col(n) + smoothing) / (of + smoothing * BUCKETS))
-
-    return counts.select("bucket", (share("n_good", good) - share("n", total) if good else F.lit(0.0)).alias("ratio"))
+    share = good / total if good else 1.0
+    ratio = F.log((F.col("n_good") + smoothing * share) / ((F.col("n") + smoothing) * share)) if good else F.lit(0.0)
+    return counts.select("bucket", ratio.alias("ratio"))
 
 
 def repeated_words(hashes: Column) -> tuple[Column, Column]:
@@ -103,8 +100,8 @@ def judge_quality(docs: DataFrame, ratios: DataFrame, least_score: float) -> Dat
     results = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     # The terms of a row are summed up before anything is shuffled.
     counted = (counted.select("row", *results, F.explode_outer("terms").alias("term"))
-               .join(F.broadcast(ratios), F.col("term") == F.col("bucket"), "left")  # BUCKETS rows
-               .groupBy("row", *results).agg(F.coalesce(F.avg("ratio"), F.lit(0.0)).alias("score")))
+               .join(F.broadcast(ratios), F.col("term") == F.col("bucket"), "left")  # at most BUCKETS rows
+               .groupBy("row", *results).agg(F.avg(F.coalesce("ratio", F.lit(0.0))).alias("score")))
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     return counted.withColumn("base_failed", failed).select(
         *results, "base_failed", "score", (~F.col("base_failed") & (F.col("score") >= least_score)).alias("kept"))
