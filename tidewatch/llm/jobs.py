@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import exact_dedup, language_model, mixing, packing, quality, secret_scan, simhash, token_files, toxicity
+from tidewatch.llm import (exact_dedup, language_model, mixing, packing, personal_data, quality, secret_scan, simhash,
+                           token_files, toxicity)
 from tidewatch.llm.common import fold, table
 from tidewatch.session import run_dir
 
@@ -41,6 +42,13 @@ def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "spans", "n_random")
 
 
+def personal_data_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document seems to hold an address, a number or another identifier of a person."""
+    found = personal_data.find_personal_data(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("known_spans", 256).alias("base_sha256"),
+                        "spans", "n_other")
+
+
 def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the corpus as token files, and read back where each document starts and a checksum of its ids."""
     path = run_dir(spark, "tokens")

@@ -15,7 +15,6 @@ to single tokens.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewatch.llm.common import SPACES, stage, whole
+from tidewatch.llm.common import stage, whole
+from tidewatch.llm.word_keys import END, pairs, tokens
 
 CHUNK_BYTES = 4 << 20
 PIECE_BYTES = 1 << 20
 SLICES = 512
 TRAINING, TUNING, OTHER = range(3)
-BASE = 0x9E3779B97F4A7C15
-END = np.uint64(0x5851F42D4C957F2C)  # the end of a text; keys of words are even, those of pairs odd
-CODES = np.random.RandomState(7).randint(0, 1 << 64, 256, dtype=np.uint64)
-CODES[ord("A"):ord("Z") + 1] = CODES[ord("a"):ord("z") + 1]
-IN_WORD = np.ones(256, dtype=bool)
-IN_WORD[[ord(c) for c in " " + SPACES]] = False
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -50,35 +44,6 @@ def unpack(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def mixed(keys: np.ndarray) -> np.ndarray:
-    """Every bit of the result depends on every bit of the key."""
-    for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
-        keys = (keys ^ (keys >> np.uint64(33))) * np.uint64(factor)
-    return keys ^ (keys >> np.uint64(33))
-
-
-@lru_cache(maxsize=2)
-def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of BASE and of its inverse, modulo 2**64."""
-    return tuple(np.cumprod(np.full(length, b, np.uint64)) for b in (BASE, pow(BASE, -1, 1 << 64)))
-
-
-def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all words, A-Z read as lower case, with END after each text; and the number of tokens of each text."""
-    kind = pa.large_binary()
-    texts = pc.binary_join_element_wise(texts.cast(kind), pa.scalar(b"", kind), pa.scalar(b" ", kind))
-    at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[at[0]:at[-1]]
-    inside = np.concatenate([[False], IN_WORD[data]])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])  # each text ends with a space, so edges come in twos
-    first, behind = edges[::2], edges[1::2]
-    up, down = powers(1 << len(data).bit_length())
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(CODES[data] * up[:len(data)])])
-    keys = mixed((sums[behind] - sums[first]) * down[first]) & ~np.uint64(1)
-    ends = np.searchsorted(first, at[1:] - at[0])
-    return np.insert(keys, ends, END), np.diff(ends, prepend=0) + 1
-
-
 def pieces(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array, int]]:
     """Runs of rows with about PIECE_BYTES of text: ids, texts and bytes."""
     sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -132,8 +97,7 @@ def different_keys(words: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np
     """The keys of a chunk's words and word pairs in order, and where each word, then each token's pair, is among them."""
     now = words[codes]
     before = np.concatenate([[END], now[:-1]])  # the end of a text also stands before the next one
-    pairs = mixed(before * np.uint64(BASE) + now) | np.uint64(1)
-    return np.unique(np.concatenate([words, pairs]), return_inverse=True)
+    return np.unique(np.concatenate([words, pairs(before, now)]), return_inverse=True)
 
 
 def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
