@@ -14,6 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ PACKINGS = [(1, 60), (2, 30), (3, 20), (4, 15), (5, 12), (6, 10), (7, 8), (8, 7)
             (30, 2), (60, 1)]
 ESCAPE = 15
 HELD = np.array([n for n, _ in PACKINGS] + [0] * (ESCAPE - len(PACKINGS)) + [1])
-#: Distinct words whose ids a Python worker remembers.
+#: Distinct pieces of words whose ids a Python worker remembers.
 REMEMBERED = 600_000
 
 FILE_COLUMNS = "shard int, doc_id long, shard_start long, n_tokens long, words binary, blocks binary"
@@ -36,11 +37,17 @@ def encode(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Code the ids (unsigned 64-bit) of consecutive blocks: all words, and the first word of each block."""
     ends = np.cumsum(sizes)
     end_of = np.repeat(ends, sizes)
-    here = np.arange(len(ids))
     choice = np.full(len(ids), ESCAPE, np.int8)
-    for selector, (n, bits) in enumerate(PACKINGS):  # denser ones come later and win
-        wide = np.concatenate([[0], np.cumsum(ids >> np.uint64(bits) != 0)])
-        choice[wide[np.minimum(here + n, end_of)] == wide[:-1]] = selector
+    fits = np.arange(len(ids))  # the ids that are no wider than a packing's; later packings are denser and narrower
+    widest = int(ids.max(initial=0)).bit_length()
+    for selector, (n, bits) in enumerate(PACKINGS):
+        if bits >= widest:
+            choice[:] = selector
+            continue
+        fits = fits[ids[fits] >> np.uint64(bits) == 0]
+        run_ends = np.flatnonzero(np.diff(fits, append=-1) != 1)
+        behind = np.repeat(fits[run_ends] + 1, np.diff(run_ends, prepend=-1))  # the first id behind that is too wide
+        choice[fits[behind >= np.minimum(fits + n, end_of[fits])]] = selector
     at, limit, taken = ends - sizes, ends, []
     while len(at):  # one word of every unfinished block
         going = at < limit
@@ -99,16 +106,24 @@ def block_sizes(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sizes, counts
 
 
+def gather(values: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of values with these starts and sizes, one after another."""
+    behind = np.cumsum(sizes)
+    return values[np.repeat(first - behind + sizes, sizes) + np.arange(behind[-1] if len(behind) else 0)]
+
+
 class WordTokenizer:
     """Token ids of texts, from a tokenizer that never joins what white space parts.
 
-    Texts repeat their words, so each distinct word is tokenised once and its ids
-    are remembered. Words of letters only are one piece to the tokenizer, so many go
-    through it as one text and are told apart by the tokens that end a piece. A full
-    stop or comma after such a word is a piece of its own. All other words go alone.
+    Texts repeat their words, so each distinct piece is tokenised once and its ids are
+    remembered. Runs of letters, in any case, and the marks behind them are pieces of
+    their own to the tokenizer. So many of them go through it as one text and are told
+    apart by the tokens that end a piece. All other words go alone.
     """
 
     END = "</w>"
+    MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+    SPLIT_WHEN_LOWERED = "\u0130"  # a capital letter that becomes a letter and a mark
 
     def __init__(self, tokenizer_file: str) -> None:
         from tokenizers import Tokenizer
@@ -117,40 +132,64 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(self.END)]] = True
-        self.stops = {stop: self.tokenise([stop])[0] for stop in (".", ",")}
-        self.known: dict[bytes, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Remember nothing but the empty piece."""
+        self.known = {"": 0}
+        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(2, np.int64)
 
     def tokenise(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian 32-bit integers."""
         coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(c.ids, "<u4").tobytes() for c in coded]
 
-    def learn(self, new: list[bytes]) -> dict[bytes, bytes]:
-        """The ids of the words."""
-        texts = [w.decode() for w in new]
-        cores = [t[:-1] if t[-1] in self.stops else t for t in texts]
-        lettered = list({c for c in cores if c.isalpha() and c.lower().isalpha()})
-        ids: dict[str, bytes] = {}
-        for i in range(0, len(lettered), 50_000):
-            part = lettered[i:i + 50_000]
+    def learn(self, new: list[str]) -> None:
+        """Remember the ids of the pieces."""
+        alike = [p for p in new if p.isalpha() and self.SPLIT_WHEN_LOWERED not in p or not p.strip(self.MARKS)]
+        found: dict[str, bytes] = {}
+        for i in range(0, len(alike), 50_000):
+            part = alike[i:i + 50_000]
             raw = self.tokenise([" ".join(part)])[0]
             cuts = [0, *((np.flatnonzero(self.ends[np.frombuffer(raw, "<u4")]) + 1) * 4).tolist()]
             if len(cuts) == len(part) + 1:
-                ids.update(zip(part, (raw[a:b] for a, b in zip(cuts, cuts[1:]))))
-        out = {w: ids[c] + (self.stops[t[-1]] if len(c) < len(t) else b"") for w, t, c in zip(new, texts, cores) if c in ids}
-        alone = [(w, t) for w, t in zip(new, texts) if w not in out]
-        return out | dict(zip((w for w, _ in alone), self.tokenise([t for _, t in alone])))
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of every text."""
-        split = [t.split() for t in texts]
-        known = self.known
-        new = self.learn(list({w for words in split for w in words if w not in known}))
-        if len(known) < REMEMBERED:
-            known.update(new)
-            new = {}
-        ids = known | new if new else known
-        return [b"".join([ids[w] for w in words]) for words in split]
+                found.update(zip(part, (raw[a:b] for a, b in zip(cuts, cuts[1:]))))
+        alone = [p for p in new if p not in found]
+        found.update(zip(alone, self.tokenise(alone)))
+        self.known.update(zip(found, range(len(self.known), len(self.known) + len(found))))
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found.values()), "<u4")])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(i) // 4 for i in found.values()], dtype=np.int64)])
+
+    def numbers(self, pieces: pa.Array) -> np.ndarray:
+        """The number of each piece, learned if it is new."""
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [p for p in distinct if p not in self.known]
+        if new:
+            self.learn(new)
+        return np.array([self.known[p] for p in distinct], np.int64)[coded.indices.to_numpy(zero_copy_only=False)]
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each with ``end_id`` behind it, and the number of ids of each text."""
+        if len(self.known) > REMEMBERED:
+            self.forget()
+        split = pc.ascii_split_whitespace(texts)
+        coded, cuts = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+        words = pc.ascii_lower(coded.dictionary)
+        letters = pc.utf8_rtrim(words, self.MARKS)
+        plain = pc.and_(pc.or_(pc.utf8_is_alpha(letters), pc.equal(letters, "")), pc.invert(pc.match_substring(letters, self.SPLIT_WHEN_LOWERED)))
+        body = self.numbers(pc.if_else(plain, letters, words))
+        marked = pc.and_(plain, pc.not_equal(letters, words))
+        marks = np.zeros(len(words), np.int64)
+        marks[marked.to_numpy(zero_copy_only=False)] = self.numbers(pa.array([w[len(c):] for w, c in zip(
+            *(x.filter(marked).to_numpy(zero_copy_only=False) for x in (words, letters)))], pa.string()))
+        pieces = np.stack([body, marks], axis=1)
+        sizes = self.starts[pieces + 1] - self.starts[pieces]
+        ids = np.append(gather(self.ids, self.starts[pieces].ravel(), sizes.ravel()), np.uint32(end_id))
+        sizes = np.append(sizes.sum(axis=1), 1)
+        order = np.insert(coded.indices.to_numpy(zero_copy_only=False), cuts[1:] - cuts[0], len(words))
+        lengths = np.diff(np.cumsum(sizes[order])[cuts[1:] - cuts[0] + np.arange(len(texts))], prepend=0)
+        return gather(ids, (np.cumsum(sizes) - sizes)[order], sizes[order]), lengths
 
 
 @cache
@@ -161,7 +200,7 @@ def tokenizer(path: str) -> WordTokenizer:
 
 def slices(batch: pa.RecordBatch, most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """The batch in parts of about so many bytes, a row at least."""
-    ends = np.cumsum([len(t) for t in batch["text"].to_pylist()])
+    ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False).astype(np.int64))
     begin = 0
     while begin < len(ends):
         done = ends[begin - 1] if begin else 0
@@ -181,23 +220,21 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, start = TaskContext.get().partitionId(), 0
         for batch in (part for b in batches for part in slices(b)):
-            ends = np.uint32(end_id).tobytes()
-            coded = [ids + ends for ids in tokenizer(tokenizer_file).encode(batch["text"].to_pylist())]
-            lengths = np.array([len(c) // 4 for c in coded])
+            ids, lengths = tokenizer(tokenizer_file).encode(batch["text"], end_id)
             sizes, counts = block_sizes(lengths)
-            words, first = encode(np.frombuffer(b"".join(coded), np.uint32).astype(np.uint64), sizes)
+            words, first = encode(ids.astype(np.uint64), sizes)
             last = np.cumsum(counts)
             cuts = np.append(first, len(words))[np.append(0, last)]
             starts = start + np.cumsum(lengths) - lengths
             start += int(lengths.sum())
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(len(coded), shard), pa.int32()), batch["doc_id"], pa.array(starts), pa.array(lengths),
+                pa.array(np.full(len(batch), shard), pa.int32()), batch["doc_id"], pa.array(starts), pa.array(lengths),
                 pa.array([words[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
                 pa.array([(first[b - n:b] - a).astype("<u4").tobytes() for a, b, n in zip(cuts, last, counts)],
                          pa.binary())],
                 names=["shard", "doc_id", "shard_start", "n_tokens", "words", "blocks"])
 
-    ordered = (docs.select("doc_id", whole(F.col("text")).cast("binary").alias("text"))
+    ordered = (docs.select("doc_id", whole(F.col("text")).alias("text"))
                .repartitionByRange(F.col("doc_id").asc_nulls_first()).sortWithinPartitions(F.col("doc_id").asc_nulls_first()))
     ordered.mapInArrow(code, FILE_COLUMNS).write.parquet(path)
 
