@@ -18,14 +18,31 @@ def test_forward_gives_a_probability_for_any_patch():
     assert sum(int(np.prod(s)) for s in md.LAYER_SHAPES.values()) == 154625
 
 
-def test_scores_on_executors_equal_local_forward(spark):
+def plain_network(w, values):
+    """The network's probability, each layer written out in 64-bit numbers."""
+    def convolved(x, name):
+        around = np.lib.stride_tricks.sliding_window_view(np.pad(x, ((0, 0), (1, 1), (1, 1))), (3, 3), axis=(1, 2))
+        return np.maximum(np.einsum("chwij,ocij->ohw", around, w[name + ".weight"].astype(float), optimize=True)
+                          + w[name + ".bias"][:, None, None], 0)
+
+    def pooled(x, size, how):
+        return how(x.reshape(len(x), x.shape[1] // size, size, x.shape[2] // size, size), axis=(2, 4))
+
+    x = np.resize(np.array(values, float).reshape(round(len(values) ** 0.5), -1), (1, 512, 512))
+    x = pooled(convolved(pooled(convolved(x, "conv1"), 2, np.max), "conv2"), 2, np.max)
+    x = pooled(convolved(x, "conv3"), 32, np.mean).ravel()
+    x = np.maximum(w["fc1.weight"].astype(float) @ x + w["fc1.bias"], 0)
+    return 1 / (1 + np.exp(-(w["fc2.weight"].astype(float) @ x + w["fc2.bias"])[0]))
+
+
+def test_scores_equal_the_network_written_out(spark):
     w = md.init_weights(1)
     rng = np.random.default_rng(2)
     patches = [[float(x) for x in rng.random(64)] for _ in range(3)]
     df = spark.createDataFrame([(i, p) for i, p in enumerate(patches)], "k int, deltas array<double>")
     got = {r.k: r.cnn_score for r in md.score_patches(df, w, ["k"]).collect()}
     for i, p in enumerate(patches):
-        assert abs(got[i] - md.forward(w, np.array(p))) < 1e-12
+        assert abs(got[i] - plain_network(w, p)) < 1e-6
 
 
 def test_trained_classifier_separates_labels_and_reloads(spark, tmp_path):

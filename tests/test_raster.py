@@ -350,7 +350,7 @@ def test_moved_grid_deltas_equal_alignment_then_difference(spark, sf001):
     moved_pairs = rs.pair_grids(g, pairs).where("NOT _same").select("aoi_name", "date_old", "date_new")
     assert moved_pairs.count() >= 1
     want = want.join(moved_pairs, ["aoi_name", "date_old", "date_new"], "left_semi")
-    got = rs.moved_deltas(nd, g, pairs)
+    got = rs.ChangeDeltas(t, g, moved_pairs).all_pixels()
 
     def as_map(df):
         return {(r.aoi_name, r.date_old, r.date_new, r.row, r.col): r.delta for r in df.collect()}
@@ -361,6 +361,24 @@ def test_moved_grid_deltas_equal_alignment_then_difference(spark, sf001):
         assert (np.isnan(v) and np.isnan(b[k])) or v == pytest.approx(b[k], rel=1e-12, abs=1e-15)
 
 
+def test_moved_grid_with_a_band_that_lacks_a_tile(spark):
+    """Bands cut differently are compared pixel by pixel, also after resampling (all values are made up)."""
+    rng = np.random.default_rng(8)
+    tiles, grids = [], []
+    for date, shift in (("20240101", 0.0), ("20240108", 3.4)):
+        grids += [("bay", date, band, 4326, 40, 30, [1.0, 0.0, shift, 0.0, -1.0, 50.0 - shift], 0.0) for band in ("B04", "B08")]
+        for band in ("B04", "B08"):
+            values = rng.uniform(100, 900, (30, 40))
+            cuts = [0, 16, 32, 40] if band == "B04" or date > "20240101" else [0, 16, 25, 40]
+            tiles += [("bay", date, band, 0, a, 30, b - a, values[:, a:b].ravel().tolist()) for a, b in zip(cuts, cuts[1:])
+                      if (band, date, a) != ("B08", "20240108", 16)]
+    t, g = spark.createDataFrame(tiles, SCHEMAS["band_tiles"]), spark.createDataFrame(grids, SCHEMAS["raster_grids"])
+    pairs, nd = rs.latest_date_pair(rs.scene_dates(g)), rs.ndvi(t)
+    want = {(r.row, r.col): r.delta for r in rs.pixel_deltas(nd, rs.align_to_grid(nd, g, pairs)).collect()}
+    got = {(r.row, r.col): r.delta for r in rs.ChangeDeltas(t, g, pairs).all_pixels().collect()}
+    assert 400 < len(want) < 1200 and got == pytest.approx(want, abs=1e-12)
+
+
 def test_an_index_of_any_size_does_not_stop_the_job(spark):
     even = np.full((8, 8), 100.0)
     nearly = even.copy()

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.functions.geo import distance_join
+from tidewatch.functions.geo import circle_cells, distance_join, haversine_km, point_cell
 
 PRIORITIES = ("URGENT", "HIGH", "MEDIUM", "LOW")
 DEFAULT_PATCH = 512
@@ -173,6 +173,41 @@ def correlated_events(events: DataFrame, centres: DataFrame, pairs: DataFrame) -
         F.round("_nearest", 2).alias("nearest_km"), "last_activity")
 
 
+def activity_in_window(events: DataFrame, centres: DataFrame, positions: DataFrame, radius_km: float = 20.0,
+                       step_days: int = 7) -> DataFrame:
+    """Ships and aircraft around every event between its two scene dates.
+
+    ``positions`` has ``kind, asset_id, latitude, longitude, received_at``, and every one
+    of them counts.  A position meets the events whose circle touches its grid cell and
+    whose window touches its step of ``step_days``; exact tests follow.  Events at the same
+    place and time are searched once, and positions are added up per asset before they are
+    brought together, so neither repeated events nor one busy ship weigh on a task.
+    """
+    place = ["lat", "lon", "since", "until"]
+    dated = events.select(F.col("id").alias("event_id"), parse_scene_date("date_old").alias("since"),
+                          (parse_scene_date("date_new") + F.expr("INTERVAL 1 DAY")).alias("until"))
+    dated = dated.join(centres.select("event_id", "lat", "lon"), "event_id")
+
+    def step(time: Column) -> Column:
+        return F.floor(F.unix_micros(time) / (step_days * 86_400_000_000.0)).cast("long")
+
+    searched = (dated.select(*place).where("lat IS NOT NULL AND lon IS NOT NULL AND since < until").distinct()
+                .withColumn("_step", F.explode(F.sequence(step(F.col("since")), step(F.col("until")))))
+                .withColumn("_cell", F.explode(circle_cells("lat", "lon", radius_km))))
+    placed = positions.withColumns({"_step": step(F.col("received_at")), "_cell": point_cell("latitude", "longitude", radius_km)})
+    near = (searched.join(placed, ["_step", "_cell"]).where("received_at >= since AND received_at < until")
+            .withColumn("km", haversine_km("lat", "lon", "latitude", "longitude")).where(F.col("km") <= radius_km))
+    assets = near.groupBy(*place, "kind", "asset_id").agg(
+        F.count("*").alias("pings"), F.min("km").alias("km"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    found = assets.groupBy(*place).agg(
+        F.count_if(F.col("kind") == "vessel").alias("vessels"), F.count_if(F.col("kind") == "aircraft").alias("aircraft"),
+        F.sum("pings").alias("pings"), F.min("km").alias("nearest_km"), F.min("first").alias("first_activity"),
+        F.max("last").alias("last_activity"))
+    counts = ("vessels", "aircraft", "pings")
+    return dated.join(found, place, "left").select(
+        "event_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts], "nearest_km", "first_activity", "last_activity")
+
+
 def order_ranked(df: DataFrame, id_col: str = "event_id") -> DataFrame:
     return df.orderBy(*ranked_order(id_col))
 

@@ -11,16 +11,17 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.operators.events import patch_or_default
+from tidewatch.operators.resample import RASTER, nearest, resampled, tiles_under
 from tidewatch.operators.raster import SCENE, distinct_grids, display_channels, grid_pixels, raster_key, stretch, \
     stretch_limits
 from tidewatch.sources.ais import barrier
 
-RASTER = ["aoi_name", "scene_date", "band"]
-
 # WGS84 ellipsoid and UTM constants.
 WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
@@ -49,26 +50,29 @@ def utm_false_northing(epsg: Column) -> Column:
     return F.when(epsg >= 32701, F.lit(UTM_FALSE_NORTHING_SOUTH)).otherwise(F.lit(0.0))
 
 
-def transverse(lon: Column, lat: Column, epsg: Column) -> tuple[Column, Column]:
-    """Spherical transverse coordinates of the conformal latitude, about the zone's central meridian."""
-    sin_phi = F.sin(F.radians(lat))
-    t = F.sinh(F.atanh(sin_phi) - F.lit(_E2N) * F.atanh(F.lit(_E2N) * sin_phi))
-    lam = F.radians(lon - utm_central_lon(epsg))
-    return F.atan2(t, F.cos(lam)), F.atanh(F.sin(lam) / F.sqrt(1 + t * t))
+def transverse(lon, lat, central_lon, m=F):
+    """Spherical transverse coordinates of the conformal latitude, about the central meridian.
+
+    Takes Columns, or arrays with ``m=np``.
+    """
+    sin_phi = m.sin(m.radians(lat))
+    t = m.sinh(m.atanh(sin_phi) - _E2N * m.atanh(_E2N * sin_phi))
+    lam = m.radians(lon - central_lon)
+    return m.atan2(t, m.cos(lam)), m.atanh(m.sin(lam) / m.sqrt(1 + t * t))
 
 
-def transverse_to_utm(xi: Column, eta: Column, epsg: Column) -> tuple[Column, Column]:
-    """Easting and northing in metres."""
+def transverse_to_utm(xi, eta, false_northing, m=F):
+    """Easting and northing in metres, of Columns, or of arrays with ``m=np``."""
     east, north = eta, xi
     for j, a in enumerate(_ALPHA, 1):
-        east += F.lit(a) * F.cos(2 * j * xi) * F.sinh(2 * j * eta)
-        north += F.lit(a) * F.sin(2 * j * xi) * F.cosh(2 * j * eta)
-    return F.lit(UTM_FALSE_EASTING) + F.lit(UTM_K0 * _A) * east, utm_false_northing(epsg) + F.lit(UTM_K0 * _A) * north
+        east = east + a * m.cos(2 * j * xi) * m.sinh(2 * j * eta)
+        north = north + a * m.sin(2 * j * xi) * m.cosh(2 * j * eta)
+    return UTM_FALSE_EASTING + UTM_K0 * _A * east, false_northing + UTM_K0 * _A * north
 
 
 def lonlat_to_utm(lon: Column, lat: Column, epsg: Column) -> tuple[Column, Column]:
     """Forward transverse Mercator (Krüger series, 3 terms) to easting, northing."""
-    return transverse_to_utm(*transverse(lon, lat, epsg), epsg)
+    return transverse_to_utm(*transverse(lon, lat, utm_central_lon(epsg)), utm_false_northing(epsg))
 
 
 def utm_to_lonlat(e: Column, n: Column, epsg: Column) -> tuple[Column, Column]:
@@ -238,65 +242,74 @@ def prepared_grids(grids: DataFrame, boxes: DataFrame) -> DataFrame:
     ).where("first_row <= last_row AND first_col <= last_col")
 
 
+def stored_grids(grids: DataFrame) -> DataFrame:
+    """The grids of prepared rasters after clipping, in the form of the grid table."""
+    size = F.col("pixel_deg")
+    return grids.select(
+        *RASTER, F.lit(4326).alias("epsg"), (F.col("last_col") - F.col("first_col") + 1).alias("width"),
+        (F.col("last_row") - F.col("first_row") + 1).alias("height"),
+        F.array(size, F.lit(0.0), F.col("west") + F.col("first_col") * size, F.lit(0.0), -size,
+                F.col("north") - F.col("first_row") * size).alias("transform"), "nodata")
+
+
 def with_source_pixel(df: DataFrame, grid_row: Column, grid_col: Column) -> DataFrame:
     """Adds ``y, x``: row and column (with fractions) of the source raster under a point of a prepared grid."""
     epsg, t, geo = F.col("epsg"), F.col("transform"), F.col("epsg") == 4326
     lon, lat = F.col("west") + grid_col * F.col("pixel_deg"), F.col("north") - grid_row * F.col("pixel_deg")
     # Each barrier keeps later steps and filters from repeating what comes before it.
-    xi, eta = transverse(lon, lat, epsg)
+    xi, eta = transverse(lon, lat, utm_central_lon(epsg))
     df = df.withColumn("_at", barrier(F.struct(F.when(geo, lat).otherwise(xi).alias("xi"), F.when(geo, lon).otherwise(eta).alias("eta"))))
     xi, eta = F.col("_at.xi"), F.col("_at.eta")
-    east, north = transverse_to_utm(xi, eta, epsg)
+    east, north = transverse_to_utm(xi, eta, utm_false_northing(epsg))
     df = df.withColumn("_at", barrier(F.struct((F.when(geo, eta).otherwise(east) - t[2]).alias("dx"),
                                                (F.when(geo, xi).otherwise(north) - t[5]).alias("dy"))))
     dx, dy, det = F.col("_at.dx"), F.col("_at.dy"), t[0] * t[4] - t[1] * t[3]
     return df.withColumns({"y": (t[0] * dy - t[3] * dx) / det, "x": (t[4] * dx - t[1] * dy) / det}).drop("_at")
 
 
+def warp(parts: pa.Table) -> pa.Array:
+    """One new tile of a prepared raster: each pixel's place in the source, computed exactly, and the source pixel there."""
+    tile = {c: parts[c][0].as_py() for c in ("epsg", "transform", "west", "north", "pixel_deg", "top", "left", "new_height",
+                                             "new_width", "central_lon", "false_northing")}
+    lat = tile["north"] - (tile["top"] + np.arange(tile["new_height"])[:, None] + 0.5) * tile["pixel_deg"]
+    lon = tile["west"] + (tile["left"] + np.arange(tile["new_width"])[None, :] + 0.5) * tile["pixel_deg"]
+    if tile["epsg"] == 4326:
+        x, y = np.broadcast_arrays(lon, lat)
+    else:
+        x, y = transverse_to_utm(*transverse(lon, lat, tile["central_lon"], np), tile["false_northing"], np)
+    a, b, c, d, e, f = tile["transform"]
+    return nearest(parts, (a * (y - f) - d * (x - c)) / (a * e - b * d), (e * (x - c) - b * (y - f)) / (a * e - b * d))
+
+
 def prepare_tiles(tiles: DataFrame, grids: DataFrame, tile_size: int = 128) -> DataFrame:
     """Rasters warped to their prepared grids (nearest neighbour) and cut to their area's box.
 
-    Every new tile is joined to the few source tiles under it, so pixels are never
-    shuffled one by one.  Pixels outside the source are 0.
+    Every new tile is computed from the few source tiles under it.  Pixels outside the
+    source are 0.
     """
     def starts(first: str, last: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(last) - F.col(first), F.lit(tile_size)))
 
     new = grids.withColumn("new_row", starts("first_row", "last_row")).withColumn("new_col", starts("first_col", "last_col"))
     new = new.withColumns({"new_height": F.least(F.lit(tile_size), F.col("last_row") - F.col("first_row") - F.col("new_row") + 1),
-                           "new_width": F.least(F.lit(tile_size), F.col("last_col") - F.col("first_col") - F.col("new_col") + 1)})
-    top, left = F.col("first_row") + F.col("new_row"), F.col("first_col") + F.col("new_col")
+                           "new_width": F.least(F.lit(tile_size), F.col("last_col") - F.col("first_col") - F.col("new_col") + 1),
+                           "top": F.col("first_row") + F.col("new_row"), "left": F.col("first_col") + F.col("new_col"),
+                           "central_lon": utm_central_lon(F.col("epsg")), "false_northing": utm_false_northing(F.col("epsg"))})
     # The source pixels under a tile: its corners and the middles of its sides, with some room for their curvature.
     around = F.array(*[F.struct(F.lit(i / 2).alias("i"), F.lit(j / 2).alias("j")) for i in range(3) for j in range(3)])
-    points = with_source_pixel(new.withColumn("q", F.explode(around)), top + F.col("new_height") * F.col("q.i"),
-                               left + F.col("new_width") * F.col("q.j"))
-    new = points.groupBy(*new.columns).agg(
+    points = with_source_pixel(new.withColumn("q", F.explode(around)), F.col("top") + F.col("new_height") * F.col("q.i"),
+                               F.col("left") + F.col("new_width") * F.col("q.j"))
+    crops = points.groupBy(*new.columns).agg(
         *[F.greatest(F.lit(0), F.floor(F.min(c)) - 3).cast("int").alias(n) for c, n in (("y", "row0"), ("x", "col0"))],
         F.least(F.col("height"), F.ceil(F.max("y")) + 3).cast("int").alias("row1"),
         F.least(F.col("width"), F.ceil(F.max("x")) + 3).cast("int").alias("col1"))
     key = [*RASTER, "new_row", "new_col"]
-    # Which pixel of which source tile each new pixel takes, as one list per pair of tiles; values come by tile then.
-    source = [*RASTER, "row_px", "col_px"]
-    under = tiles_under(tiles.drop("pixels"), new.where("row0 < row1 AND col0 < col1"))
-    each = under.select("*", F.explode(F.sequence(F.lit(0), F.col("new_height") * F.col("new_width") - 1)).alias("i"))
-    each = with_source_pixel(each, top + F.floor(F.col("i") / F.col("new_width")) + 0.5,
-                             left + F.col("i") % F.col("new_width") + 0.5)
-    taken = (each.withColumns({"y": F.floor("y") - F.col("row_px"), "x": F.floor("x") - F.col("col_px")})
-             .where("y >= 0 AND y < tile_height AND x >= 0 AND x < tile_width")
-             .groupBy(*source, "new_row", "new_col").agg(F.collect_list(F.struct(
-                 "i", (F.col("y") * F.col("tile_width") + F.col("x")).cast("int").alias("k"))).alias("taken")))
-    found = (taken.join(tiles.select(*source, "pixels"), source)
-             .select(*key, F.transform("taken", lambda p: F.struct(p["i"].alias("i"), F.get("pixels", p["k"]).alias("v")))
-                     .alias("part"))
-             .groupBy(*key).agg(F.flatten(F.collect_list("part")).alias("found")))
-    held = F.coalesce("found", F.array().cast("array<struct<i:int,v:double>>"))
-    rest = F.array_except(F.sequence(F.lit(0), F.col("new_height") * F.col("new_width") - 1), F.transform(held, lambda p: p["i"]))
-    pixels = F.array_sort(F.concat(held, F.transform(rest, lambda i: F.struct(i.alias("i"), F.lit(0.0).alias("v")))))
-    return new.join(found, key, "left").select(
+    empty = F.array_repeat(F.lit(0.0), F.col("new_height") * F.col("new_width"))
+    return new.join(resampled(tiles, crops, key, warp), key, "left").select(
         *RASTER, F.col("new_row").alias("row_px"), F.col("new_col").alias("col_px"), F.col("new_height").alias("height"),
-        F.col("new_width").alias("width"), F.transform(pixels, lambda p: p["v"]).alias("pixels"),
-        (F.col("west") + left * F.col("pixel_deg")).alias("west"), (F.col("north") - top * F.col("pixel_deg")).alias("north"),
-        "pixel_deg")
+        F.col("new_width").alias("width"), F.coalesce("resampled", empty).alias("pixels"),
+        (F.col("west") + F.col("left") * F.col("pixel_deg")).alias("west"),
+        (F.col("north") - F.col("top") * F.col("pixel_deg")).alias("north"), "pixel_deg")
 
 
 # ---------------------------------------------------------------------------
@@ -462,27 +475,6 @@ def side_windows(events: DataFrame, scenes: DataFrame, grids: DataFrame) -> Data
                     (margin < F.col("p") / 4).alias("near_edge")))
 
 
-def tiles_under(tiles: DataFrame, crops: DataFrame, cell: int = 512) -> DataFrame:
-    """Each crop (``row0`` to ``col1`` of a raster) with every stored tile that it overlaps.
-
-    Adds the tile's ``row_px, col_px, tile_height, tile_width`` and, if there, ``pixels``.  Crops and
-    tiles meet in square cells of the raster, and each pair counts in the cell of
-    its first common pixel only.
-    """
-    def cells(low: str | Column, high: str | Column) -> Column:
-        low, high = (F.col(c) if isinstance(c, str) else c for c in (low, high))
-        return F.explode(F.sequence(F.floor(low / cell), F.floor((high - 1) / cell)))
-
-    wanted = crops.withColumn("_y", cells("row0", "row1")).withColumn("_x", cells("col0", "col1"))
-    held = (tiles.select(*RASTER, "row_px", "col_px", F.col("height").alias("tile_height"), F.col("width").alias("tile_width"),
-                         *[c for c in tiles.columns if c == "pixels"])
-            .withColumn("_y", cells("row_px", F.col("row_px") + F.col("tile_height")))
-            .withColumn("_x", cells("col_px", F.col("col_px") + F.col("tile_width"))))
-    return held.join(wanted, [*RASTER, "_y", "_x"]).where(
-        (F.floor(F.greatest("row0", "row_px") / cell) == F.col("_y"))
-        & (F.floor(F.greatest("col0", "col_px") / cell) == F.col("_x"))).drop("_y", "_x")
-
-
 def crop_levels(tiles: DataFrame, crops: DataFrame) -> DataFrame:
     """How often each pixel value occurs in each crop."""
     row = F.col("row_px") + F.floor(F.col("_i") / F.col("tile_width"))

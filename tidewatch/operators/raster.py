@@ -11,9 +11,13 @@ area and dates, so many areas and date pairs run as one plan.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.operators.resample import bilinear, resampled
+
 RED, NIR = "B04", "B08"
 SCENE = ["aoi_name", "scene_date"]
 
@@ -289,42 +293,42 @@ def align_to_grid(ndvi_px: DataFrame, grids: DataFrame, pairs: DataFrame) -> Dat
 # Change patches
 # ---------------------------------------------------------------------------
 
-def moved_deltas(ndvi_px: DataFrame, grids: DataFrame, pairs: DataFrame) -> DataFrame:
-    """|aligned new NDVI - old NDVI| for pairs whose grids differ, per old pixel.
+def blend(parts: pa.Table) -> pa.Array:
+    """The newer NDVI under one tile of the older grid, bilinearly."""
+    row, col, height, width, old, new = (parts[c][0].as_py() for c in ("old_row", "old_col", "old_height", "old_width", "t_o", "t_n"))
+    r, c = row + np.arange(height)[:, None] + 0.5, col + np.arange(width)[None, :] + 0.5
+    dx, dy = old[2] + old[0] * c + old[1] * r - new[2], old[5] + old[3] * c + old[4] * r - new[5]
+    det = new[0] * new[4] - new[1] * new[3]
+    return bilinear(parts, (new[0] * dy - new[3] * dx) / det, (new[4] * dx - new[1] * dy) / det)
+
 
-    The same bilinear resampling as :func:`align_to_grid`, but driven by the
-    old pixels that have a value, with the difference taken in the same
-    aggregation: one neighbour join and one aggregation, no generated grid.
-    Pixels without an aligned value are left out.
+def aligned_tiles(nd_tiles: DataFrame, nd_slow: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The newer date's NDVI resampled to tiles of the older date's grid: PAIR, TILE_KEY and ``aligned``.
+
+    ``wanted`` has the pair, both grids (as ``pair_grids``) and the tile.  The pixels under a
+    tile follow from its corners.  Pixels without an aligned value are null.
     """
-    pg = pair_grids(grids, pairs).where(~F.col("_same")).select(*PAIR, "t_o", "t_n", "w_n", "h_n")
-    old = ndvi_px.select("aoi_name", F.col("scene_date").alias("date_old"), "row", "col",
-                         F.col("ndvi").alias("_old"))
-    o = old.join(pg, ["aoi_name", "date_old"])
     t, tn = F.col("t_o"), F.col("t_n")
-    x = t[2] + t[0] * (F.col("col") + 0.5) + t[1] * (F.col("row") + 0.5)
-    y = t[5] + t[3] * (F.col("col") + 0.5) + t[4] * (F.col("row") + 0.5)
     det = tn[0] * tn[4] - tn[1] * tn[3]
-    dx, dy = x - tn[2], y - tn[5]
-    u = (tn[4] * dx - tn[1] * dy) / det - 0.5
-    v = (tn[0] * dy - tn[3] * dx) / det - 0.5
-    m = o.select(*PAIR, "row", "col", "_old", "w_n", "h_n", u.alias("_u"), v.alias("_v"))
-    m = m.withColumn("_i0", F.floor("_v")).withColumn("_j0", F.floor("_u"))
-    m = m.withColumn("_fy", F.col("_v") - F.col("_i0")).withColumn("_fx", F.col("_u") - F.col("_j0"))
-    nbrs = F.array(*[F.struct((F.col("_i0") + di).alias("_r"), (F.col("_j0") + dj).alias("_c"),
-                              ((F.col("_fy") if di else 1 - F.col("_fy"))
-                               * (F.col("_fx") if dj else 1 - F.col("_fx"))).alias("_w"))
-                     for di in (0, 1) for dj in (0, 1)])
-    ex = m.select(*PAIR, "row", "col", "_old", "w_n", "h_n", F.explode(nbrs).alias("_n")).select(
-        *PAIR, "row", "col", "_old", "w_n", "h_n", "_n._r", "_n._c", "_n._w")
-    ex = ex.where((F.col("_r") >= 0) & (F.col("_r") < F.col("h_n")) & (F.col("_c") >= 0) & (F.col("_c") < F.col("w_n")))
-    new = ndvi_px.select("aoi_name", F.col("scene_date").alias("date_new"), F.col("row").alias("_r"),
-                         F.col("col").alias("_c"), F.col("ndvi").alias("_new"))
-    agg = (ex.join(new.where(F.col("_new").isNotNull()), ["aoi_name", "date_new", "_r", "_c"])
-           .groupBy(*PAIR, "row", "col", "_old")
-           .agg(F.sum(F.col("_w") * F.col("_new")).alias("_s"), F.sum("_w").alias("_ws")))
-    return (agg.where(F.col("_ws") > 0)
-            .select(*PAIR, "row", "col", F.abs(F.col("_s") / F.col("_ws") - F.col("_old")).alias("delta")))
+    rows, cols = [], []
+    for r in (F.col("row_px") + 0.5, F.col("row_px") + F.col("height") - 0.5):
+        for c in (F.col("col_px") + 0.5, F.col("col_px") + F.col("width") - 0.5):
+            dx, dy = t[2] + t[0] * c + t[1] * r - tn[2], t[5] + t[3] * c + t[4] * r - tn[5]
+            rows.append((tn[0] * dy - tn[3] * dx) / det)
+            cols.append((tn[4] * dx - tn[1] * dy) / det)
+    names = dict(zip(TILE_KEY, ("old_row", "old_col", "old_height", "old_width")))
+    crops = wanted.select(
+        *PAIR, F.col("date_new").alias("scene_date"), F.lit("NDVI").alias("band"), "t_o", "t_n",
+        *[F.col(c).alias(n) for c, n in names.items()],
+        *[F.greatest(F.lit(0), F.floor(F.least(*v) - 1)).cast("int").alias(n) for v, n in ((rows, "row0"), (cols, "col0"))],
+        F.least(F.col("h_n"), F.ceil(F.greatest(*rows) + 1)).cast("int").alias("row1"),
+        F.least(F.col("w_n"), F.ceil(F.greatest(*cols) + 1)).cast("int").alias("col1"))
+    one = F.lit(1)
+    single = nd_slow.select(*SCENE, F.col("row").alias("row_px"), F.col("col").alias("col_px"), one.alias("height"), one.alias("width"),
+                            F.array("ndvi").alias("pixels"))
+    sources = nd_tiles.select(*SCENE, *TILE_KEY, "pixels").unionByName(single).withColumn("band", F.lit("NDVI"))
+    found = resampled(sources, crops, [*PAIR, *names.values()], blend)
+    return found.select(*PAIR, *[F.col(n).alias(c) for c, n in names.items()], F.col("resampled").alias("aligned"))
 
 
 def pixel_deltas(ndvi_px: DataFrame, aligned: DataFrame) -> DataFrame:
@@ -345,8 +349,8 @@ class ChangeDeltas:
 
     For a pair on identical grids, old and new NDVI tiles with the same extent
     are differenced per tile with ``zip_with``; only the remaining pixels
-    (tiles without a partner, misaligned bands) and pairs on different grids
-    (resampled by :func:`align_to_grid`) are in pixel form.  Patch statistics
+    (tiles without a partner, misaligned bands) are in pixel form.  For a pair on
+    different grids, the newer NDVI is resampled to the tiles of the older grid first.  Patch statistics
     combine per-tile partial sums, so a full-size raster is never exploded to
     one row per pixel just to be averaged.
     """
@@ -355,20 +359,13 @@ class ChangeDeltas:
         nd_t, nd_slow = ndvi_parts(tiles)
         pg = pair_grids(grids, pairs)
         same = pg.where("_same").select(*PAIR)
-        moved = pg.where(~F.col("_same")).select(*PAIR)
         # The pair list is one row per area and date pair: look at it once (or
         # take what the caller saw) so that only branches with pairs are planned.
         if kinds is None:
             kinds = {bool(r["_same"]) for r in pg.select("_same").distinct().collect()}
-        empty_px = tiles.sparkSession.createDataFrame(
-            [], "aoi_name string, date_old string, date_new string, row int, col int, delta double")
-        nd_px = ndvi_tile_pixels(nd_t).unionByName(nd_slow)
-        moved_px = moved_deltas(nd_px, grids, moved) if False in kinds else empty_px
-        if True not in kinds:
-            self.tiles = tiles.sparkSession.createDataFrame(
-                [], "aoi_name string, date_old string, date_new string, row_px int, col_px int, height int, "
-                    "width int, deltas array<double>")
-            self.pixels = moved_px
+        moved = self._moved(nd_t, nd_slow, pg.where(~F.col("_same"))) if False in kinds else None
+        if moved and True not in kinds:
+            self.tiles, self.pixels = moved
             return
         old_t = nd_t.select("aoi_name", F.col("scene_date").alias("date_old"), *TILE_KEY,
                             F.col("pixels").alias("_old"))
@@ -396,14 +393,36 @@ class ChangeDeltas:
         n_px = left_px(sn, "_new", "_n").unionByName(slow_new)
         same_px = (o_px.join(n_px, [*PAIR, "row", "col"])
                    .select(*PAIR, "row", "col", F.abs(F.col("_n") - F.col("_o")).alias("delta")))
-        self.pixels = same_px.unionByName(moved_px) if False in kinds else same_px
+        self.pixels = same_px
+        if moved:
+            self.tiles, self.pixels = self.tiles.unionByName(moved[0]), self.pixels.unionByName(moved[1])
+
+    @staticmethod
+    def _moved(nd_t: DataFrame, nd_slow: DataFrame, pg: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Delta tiles and delta pixels of pairs on different grids.
+
+        Tiles of the older date are compared with the newer NDVI resampled under them.  Old
+        pixels that have no tile are compared through tiles of their surroundings.
+        """
+        old_t = nd_t.select("aoi_name", F.col("scene_date").alias("date_old"), *TILE_KEY, F.col("pixels").alias("_old"))
+        old_px = nd_slow.select("aoi_name", F.col("scene_date").alias("date_old"), "row", "col", F.col("ndvi").alias("_o"))
+        whole = aligned_tiles(nd_t, nd_slow, pg.join(old_t.drop("_old"), ["aoi_name", "date_old"]))
+        tiles = (whole.join(old_t, ["aoi_name", "date_old", *TILE_KEY])
+                 .select(*PAIR, *TILE_KEY, F.zip_with("aligned", "_old", lambda n, o: F.abs(n - o)).alias("deltas")))
+        around = old_px.select("aoi_name", "date_old", *_patch_keys(128)).distinct().join(pg, ["aoi_name", "date_old"]).withColumns(
+            {"height": F.least(F.lit(128), F.col("h_o") - F.col("row_px")), "width": F.least(F.lit(128), F.col("w_o") - F.col("col_px"))})
+        ex = explode_array(aligned_tiles(nd_t, nd_slow, around), "aligned", "_n")
+        ex = ex.select(*PAIR, (F.col("row_px") + F.floor(F.col("i") / F.col("width"))).cast("int").alias("row"),
+                       (F.col("col_px") + F.col("i") % F.col("width")).cast("int").alias("col"), "_n").where("_n IS NOT NULL")
+        pixels = ex.join(old_px, ["aoi_name", "date_old", "row", "col"]).select(*PAIR, "row", "col", F.abs(F.col("_n") - F.col("_o")).alias("delta"))
+        return tiles, pixels
 
     def all_pixels(self) -> DataFrame:
         """Every delta in pixel form (explodes the delta tiles)."""
         ex = explode_array(self.tiles.select(*PAIR, "row_px", "col_px", "width", "deltas"), "deltas", "delta")
         px = ex.select(*PAIR, (F.col("row_px") + F.floor(F.col("i") / F.col("width"))).cast("int").alias("row"),
                        (F.col("col_px") + F.col("i") % F.col("width")).cast("int").alias("col"), "delta")
-        return px.unionByName(self.pixels)
+        return px.where("delta IS NOT NULL").unionByName(self.pixels)
 
     def pixels_of(self, patches: DataFrame, patch_size: int) -> DataFrame:
         """Deltas in pixel form of the given patches only."""
@@ -437,7 +456,7 @@ class ChangeDeltas:
         units = F.aggregate("deltas", F.lit(0.0), lambda acc, x: acc + mean_units(x)).cast(UNITS)
         tile_part = whole.select(*PAIR, (F.floor(F.col("row_px") / p) * p).cast("int").alias("row_px"),
                                  (F.floor(F.col("col_px") / p) * p).cast("int").alias("col_px"),
-                                 units.alias("_u"), F.size("deltas").cast("long").alias("_n"),
+                                 units.alias("_u"), F.size(F.filter("deltas", lambda x: x.isNotNull())).cast("long").alias("_n"),
                                  F.size(F.filter("deltas", lambda x: F.isnan(x))).cast("long").alias("_nan"),
                                  F.array_max("deltas").alias("_mx"))
         split = ChangeDeltasView(self.tiles.where(~inside), self.pixels).all_pixels()
@@ -446,7 +465,7 @@ class ChangeDeltas:
                                mean_units(d).cast(UNITS).alias("_u"), F.lit(1).cast("long").alias("_n"),
                                F.isnan(d).cast("long").alias("_nan"), d.alias("_mx"))
         parts = tile_part.unionByName(px_part)
-        agg = parts.groupBy(*PAIR, "row_px", "col_px").agg(
+        agg = parts.where("_n > 0").groupBy(*PAIR, "row_px", "col_px").agg(
             F.sum("_u").alias("_u"), F.sum("_n").alias("_n"), F.sum("_nan").alias("_nan"),
             F.max("_mx").alias("max_delta"))
         mean = F.when(F.col("_nan") > 0, F.lit(float("nan"))).otherwise(
@@ -479,12 +498,12 @@ UNITS = "decimal(38,0)"
 
 
 def mean_units(delta: Column) -> Column:
-    """A delta in whole units of the resolution; NaN counts as 0.
+    """A delta in whole units of the resolution; NaN and null count as 0.
 
     A tile's usual deltas add up exactly as doubles, and sums of tiles are
     decimals. A band sum near zero makes an NDVI of any size, so 1e20 is the most.
     """
-    return F.when(F.isnan(delta), 0.0).otherwise(F.rint(F.greatest(F.lit(-1e20), F.least(F.lit(1e20), delta)) * MEAN_RESOLUTION))
+    return F.when(delta.isNull() | F.isnan(delta), 0.0).otherwise(F.rint(F.greatest(F.lit(-1e20), F.least(F.lit(1e20), delta)) * MEAN_RESOLUTION))
 
 
 def exact_mean(col: str) -> Column:

@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.functions.geo import EARTH_RADIUS_KM, haversine_km
+from tidewatch.functions.geo import EARTH_RADIUS_KM, circle_cells, haversine_km, point_cell
 
 MOVING_THRESHOLD_KN = 0.5
 VESSEL_STATES = ("Moving", "Docked", "Loitering")
@@ -122,6 +122,27 @@ def silent_vessels(pings: DataFrame, min_hours: float = 12) -> DataFrame:
         haversine_km("a.latitude", "a.longitude", "b.latitude", "b.longitude").alias("moved_km"))
 
 
+def vessel_encounters(pings: DataFrame, radius_km: float = 5.0, max_speed: float = 5.0, min_hours: int = 3) -> DataFrame:
+    """Pairs of ships that kept slow company in at least ``min_hours`` clock hours, consecutive or not.
+
+    A ship's newest ping stands for an hour, so a ship has one row per hour however often
+    it reports.  Two ships meet in a grid cell of an hour: one of them is in the cell, and the
+    other's circle touches it, so each pair is found once.
+    """
+    hour = F.date_trunc("hour", "received_at").alias("hour")
+    newest = (pings.groupBy("mmsi", hour).agg(F.max(F.struct("received_at", "id", "latitude", "longitude", "speed_knots")).alias("p"))
+              .where(F.col("p.speed_knots") <= max_speed).select("mmsi", "hour", "p.latitude", "p.longitude"))
+    first = newest.select(F.col("mmsi").alias("mmsi_a"), "hour", F.col("latitude").alias("lat_a"), F.col("longitude").alias("lon_a"),
+                          F.explode(circle_cells("latitude", "longitude", radius_km)).alias("_cell"))
+    second = newest.select(F.col("mmsi").alias("mmsi_b"), "hour", "latitude", "longitude",
+                           point_cell("latitude", "longitude", radius_km).alias("_cell"))
+    met = (first.join(second, ["hour", "_cell"]).where("mmsi_a < mmsi_b")
+           .withColumn("km", haversine_km("lat_a", "lon_a", "latitude", "longitude")).where(F.col("km") <= radius_km))
+    return (met.groupBy("mmsi_a", "mmsi_b")
+            .agg(F.count("*").alias("hours_met"), F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"),
+                 F.min("km").alias("min_km")).where(F.col("hours_met") >= min_hours))
+
+
 def track_stats(pings: DataFrame, as_of, hours: float = 24) -> DataFrame:
     """Pings, mean and top speed per ship; null speeds are skipped."""
     speed = F.col("speed_knots").cast("double")

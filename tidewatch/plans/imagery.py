@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import imagery as im
+from tidewatch.operators import loading as ld
 from tidewatch.operators import model as md
 from tidewatch.operators import raster as rs
 from tidewatch.operators import scenes as sc
-from tidewatch.session import run_dir
+from tidewatch.plans.ingestion import load_new_events
+from tidewatch.session import path_exists, run_dir
 from tidewatch.sources import event_files as efiles
 from tidewatch.sources.tables import read_table
 
@@ -32,10 +34,12 @@ class ChangeContext:
     """Tiles and grids of the date pairs under comparison."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, backfill: bool = False,
-                 patch_size: int = PATCH_SIZE, threshold: float = THRESHOLD):
+                 patch_size: int = PATCH_SIZE, threshold: float = THRESHOLD,
+                 tiles: DataFrame | None = None, grids: DataFrame | None = None):
+        """``tiles`` and ``grids`` take the place of the stored tables."""
         self.spark = spark
-        self.tiles_all = read_table(spark, tables_dir, "band_tiles")
-        self.grids = read_table(spark, tables_dir, "raster_grids")
+        self.tiles_all = read_table(spark, tables_dir, "band_tiles") if tiles is None else tiles
+        self.grids = read_table(spark, tables_dir, "raster_grids") if grids is None else grids
         self.pairs = rs.latest_date_pair(rs.scene_dates(self.grids), backfill)
         self.patch_size = patch_size
         self.threshold = threshold
@@ -189,13 +193,13 @@ def scored_events(changed_values: DataFrame, weights, patch_size: int) -> DataFr
 
 def detect_change(spark: SparkSession, tables_dir: str, backfill: bool = False, weights=None,
                   patch_size: int = PATCH_SIZE, threshold: float = THRESHOLD,
-                  output: str | None = None) -> DataFrame:
+                  output: str | None = None, tiles: DataFrame | None = None, grids: DataFrame | None = None) -> DataFrame:
     """The imagery job end to end: tiles of the compared dates -> NDVI ->
     alignment -> changed patches -> model scores -> one event file per area and
     date pair (replacing earlier ones; none for a pair without change).
     Returns the events of this run's pairs, read back from their files."""
     out = output or run_dir(spark, "detect-change")
-    ctx = ChangeContext(spark, tables_dir, backfill, patch_size, threshold)
+    ctx = ChangeContext(spark, tables_dir, backfill, patch_size, threshold, tiles, grids)
     weights = weights if weights is not None else md.init_weights(0)
     # Scores are staged once so that the model runs once per changed patch.
     scored_events(ctx.changed_values(), weights, patch_size).write.mode("overwrite").parquet(f"{out}-scored")
@@ -211,6 +215,30 @@ def detect_change(spark: SparkSession, tables_dir: str, backfill: bool = False,
                          "max_delta", "ndvi_score", "cnn_score", "confidence", "detected_at")
 
 
+def detect_change_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes between all consecutive scenes of every area, in patches of 64 pixels."""
+    return detect_change(spark, tables_dir, backfill=True, patch_size=64)
+
+
+def scenes_to_events(spark: SparkSession, tables_dir: str, table: str | None = None, weights=None) -> DataFrame:
+    """From delivered scenes to the event table: prepare, compare all consecutive dates, score, write event files, load.
+
+    ``table`` is the folder of the event table; without one, the run starts with an empty
+    table.  Returns this run's events as the table holds them.  Loading is by key, so
+    running the job again adds nothing.
+    """
+    out = run_dir(spark, "scenes-to-events")
+    table = table or f"{out}/anomaly_events"
+    if not path_exists(spark, table):
+        read_table(spark, tables_dir, "anomaly_events").select(*ld.EVENT_COLUMNS).limit(0).write.parquet(table)
+    tiles, grids = prepare(spark, tables_dir, f"{out}/prepared")
+    found = detect_change(spark, tables_dir, True, weights, output=f"{out}/files", tiles=tiles, grids=grids)
+    if found.isEmpty():
+        return found
+    load_new_events(spark, efiles.read_event_records(efiles.read_event_file_store(spark, f"{out}/files")), table, f"{out}/loaded")
+    return spark.read.parquet(table).join(found.select(*PATCH_KEYS), PATCH_KEYS, "left_semi").select(*found.columns)
+
+
 def _pixels(spark, tables_dir) -> DataFrame:
     return rs.tile_pixels(read_table(spark, tables_dir, "band_tiles"))
 
@@ -254,14 +282,20 @@ def reproject_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return im.reproject_bands(_pixels(spark, tables_dir), read_table(spark, tables_dir, "raster_grids"))
 
 
-def prepare_scenes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reproject every unprepared raster, clip it to its area, and store its tiles by date and band, and its grid."""
-    out = run_dir(spark, "prepared-scenes")
-    im.prepared_grids(read_table(spark, tables_dir, "scene_grids"), read_table(spark, tables_dir, "aoi_boxes")) \
-        .write.parquet(f"{out}/grids")
-    tiles = im.prepare_tiles(read_table(spark, tables_dir, "scene_tiles"), spark.read.parquet(f"{out}/grids"))
+def prepare(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Prepare all delivered rasters below ``out``: tiles by scene date and band, and their grids."""
+    placed = im.prepared_grids(read_table(spark, tables_dir, "scene_grids"), read_table(spark, tables_dir, "aoi_boxes"))
+    placed.write.parquet(f"{out}/placed")
+    placed = spark.read.parquet(f"{out}/placed")
+    im.stored_grids(placed).write.parquet(f"{out}/grids")
+    tiles = im.prepare_tiles(read_table(spark, tables_dir, "scene_tiles"), placed)
     write_band_tiles(tiles, f"{out}/tiles")
-    return spark.read.schema(tiles.schema).parquet(f"{out}/tiles").select(*tiles.columns)
+    return (spark.read.schema(tiles.schema).parquet(f"{out}/tiles").select(*tiles.columns), spark.read.parquet(f"{out}/grids"))
+
+
+def prepare_scenes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reproject every delivered raster, clip it to its area, and store its tiles by date and band, and its grid."""
+    return prepare(spark, tables_dir, run_dir(spark, "prepared-scenes"))[0]
 
 
 def clip_to_aoi(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,6 +75,23 @@ def silent_vessels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.silent_vessels(read_table(spark, tables_dir, "vessel_pings"))
 
 
+def vessel_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of ships that stayed within 5 km of each other at low speed in three hours or more."""
+    return tr.vessel_encounters(read_table(spark, tables_dir, "vessel_pings"))
+
+
+def activity_in_collection_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ships and aircraft within 20 km of every event between its two scene dates."""
+    events = read_table(spark, tables_dir, "anomaly_events")
+
+    def positions(name: str, kind: str, asset: str) -> DataFrame:
+        return read_table(spark, tables_dir, name).select(
+            F.lit(kind).alias("kind"), F.col(asset).cast("string").alias("asset_id"), "latitude", "longitude", "received_at")
+
+    every = positions("vessel_pings", "vessel", "mmsi").unionByName(positions("aircraft_pings", "aircraft", "icao24"))
+    return ev.activity_in_window(events, ev.anomaly_centers(events, read_table(spark, tables_dir, "aoi_boxes")), every, RADIUS_KM)
+
+
 def typed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The event table with dates and numbers in their own types."""
     return ev.typed_events(read_table(spark, tables_dir, "anomaly_events"))

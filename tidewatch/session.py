@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -66,3 +67,12 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the work folder for one run of a job."""
     return f"{work_dir(spark)}/tidewatch-runs/{label}-{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table can be read from the folder."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
