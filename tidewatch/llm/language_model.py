@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from tidewatch.llm.common import stage, whole
 from tidewatch.llm.word_keys import END, pairs, tokens
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 3 << 20
 PIECE_BYTES = 1 << 20
 SLICES = 512
 TRAINING, TUNING, OTHER = range(3)
@@ -97,7 +97,17 @@ def different_keys(words: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np
     """The keys of a chunk's words and word pairs in order, and where each word, then each token's pair, is among them."""
     now = words[codes]
     before = np.concatenate([[END], now[:-1]])  # the end of a text also stands before the next one
-    return np.unique(np.concatenate([words, pairs(before, now)]), return_inverse=True)
+    return numbered(np.concatenate([words, pairs(before, now)]))
+
+
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and the number of each key among them, in half the memory of ``np.unique``."""
+    order = keys.argsort().astype(np.int32)
+    keys = keys[order]
+    new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+    place = np.empty(len(keys), np.int32)
+    place[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    return keys[new], place
 
 
 def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +132,7 @@ def answer(asked: pa.Table) -> pa.Table:
     parts = asked["part"].to_numpy()
     keys, n = ([unpack(x.as_py(), k) for x in asked[c]] for c, k in (("keys", np.uint64), ("n", np.int64)))
     cuts = np.cumsum([len(k) for k in keys])[:-1]
-    different, place = np.unique(np.concatenate(keys), return_inverse=True)
+    different, place = numbered(np.concatenate(keys))
     total, held = (np.bincount(place, np.concatenate([x * (p in which) for x, p in zip(n, parts)]), len(different)).astype(np.int64)
                    for which in ((TRAINING, TUNING), (TUNING,)))
     word = different % np.uint64(2) == 0
