@@ -261,7 +261,7 @@ def test_contrast_stretch_matches_numpy_percentiles(spark):
     red, nir = rng.uniform(0, 3000, (30, 20)), rng.uniform(0, 6000, (30, 20))
     red[0, 0], nir[1, 1] = np.nan, np.inf
     t = tiles_df(spark, {("a", "d", "B04"): red, ("a", "d", "B08"): nir})
-    ch = rs.display_channels(rs.tile_pixels(t))
+    ch = rs.display_channels(t)
     lim = rs.stretch_limits(ch).first()
     r0, n0 = np.nan_to_num(red, nan=0, posinf=0, neginf=0), np.nan_to_num(nir, nan=0, posinf=0, neginf=0)
     vals = np.concatenate([n0.ravel(), r0.ravel(), r0.ravel()])
@@ -271,7 +271,7 @@ def test_contrast_stretch_matches_numpy_percentiles(spark):
     def scale(v):
         return int(np.floor(255 * np.clip((v - lo) / (hi - lo), 0, 1)))
     assert img[(5, 7)].r == scale(n0[5, 7]) and img[(5, 7)].g == scale(r0[5, 7]) == img[(5, 7)].b
-    approx = rs.approx_stretch_limits(ch).first()
+    approx = rs.occurring_stretch_limits(ch).first()
     s = np.sort(vals)
     n = len(s)
     for value, q in ((approx.lo, 0.02), (approx.hi, 0.98)):

@@ -347,112 +347,39 @@ def bilinear_downsample(channels: DataFrame, sizes: DataFrame, max_dim: int,
     return keep.unionByName(down.select(*keys, "row", "col", "r", "g", "b"))
 
 
-def scene_overviews(pixels: DataFrame, grids: DataFrame, events: DataFrame, max_dim: int = 900) -> DataFrame:
+def scene_overviews(tiles: DataFrame, grids: DataFrame, events: DataFrame, max_dim: int = 900) -> DataFrame:
     """Stretched colour previews (B08, B04, B04) at most ``max_dim`` a side, with
     the outline of every change event's patch box scaled onto its after scene.
 
     Columns: aoi_name, scene_date, row, col, r, g, b, on_patch_box.
     """
-    ch = display_channels(pixels)
+    ch = display_channels(tiles)
     sizes = distinct_grids(grids).where(F.col("band") == "B04").select(*SCENE, "width", "height")
     small = bilinear_downsample(ch, sizes, max_dim, SCENE)
     img = stretch(small, stretch_limits(small))
-    scale = sizes.select(*SCENE, F.greatest(F.lit(1.0), F.greatest("width", "height") / F.lit(float(max_dim)))
-                         .alias("scale"))
+    scale = sizes.select(*SCENE, "width", "height", F.greatest(
+        F.lit(1.0), F.greatest("width", "height") / F.lit(float(max_dim))).alias("scale"))
     ev = (events.select("aoi_name", F.col("date_new").alias("scene_date"), "row_px", "col_px",
                         F.coalesce(F.when(F.col("patch_size") > 0, F.col("patch_size")), F.lit(512)).alias("p"))
           .join(scale, SCENE))
-    x0 = F.floor(F.col("col_px") / F.col("scale")).cast("int")
-    y0 = F.floor(F.col("row_px") / F.col("scale")).cast("int")
-    side = F.greatest(F.lit(2), F.floor(F.col("p") / F.col("scale")).cast("int"))
-    ev = ev.select(*SCENE, x0.alias("x0"), y0.alias("y0"), side.alias("s")).distinct()
-    rows_tb = ev.select(*SCENE, "x0", "s", F.explode(F.array(F.col("y0"), F.col("y0") + F.col("s") - 1)).alias("row"))
-    tb = rows_tb.select(*SCENE, "row", F.explode(F.sequence(F.col("x0"), F.col("x0") + F.col("s") - 1)).alias("col"))
-    cols_lr = ev.select(*SCENE, "y0", "s", F.explode(F.array(F.col("x0"), F.col("x0") + F.col("s") - 1)).alias("col"))
-    lr = cols_lr.select(*SCENE, F.explode(F.sequence(F.col("y0"), F.col("y0") + F.col("s") - 1)).alias("row"), "col")
+    def ends(start: str, length: str) -> list[Column]:
+        """First and last pixel of a box on the preview, moved to the image's edge where it lies outside."""
+        last = F.greatest(F.lit(1), F.floor(F.col(length) / F.col("scale"))).cast("int") - 1
+        first = F.floor(F.col(start) / F.col("scale")).cast("int")
+        side = F.greatest(F.lit(2), F.floor(F.col("p") / F.col("scale")).cast("int"))
+        return [F.greatest(F.lit(0), F.least(last, at)) for at in (first, first + side - 1)]
+
+    (x0, x1), (y0, y1) = ends("col_px", "width"), ends("row_px", "height")
+    ev = ev.select(*SCENE, x0.alias("x0"), x1.alias("x1"), y0.alias("y0"), y1.alias("y1")).distinct()
+    tb = (ev.withColumn("row", F.explode(F.array("y0", "y1")))
+          .select(*SCENE, "row", F.explode(F.sequence("x0", "x1")).alias("col")))
+    lr = (ev.withColumn("col", F.explode(F.array("x0", "x1")))
+          .select(*SCENE, F.explode(F.sequence("y0", "y1")).alias("row"), "col"))
     outline = tb.unionByName(lr).distinct().withColumn("on_patch_box", F.lit(True))
     return (img.join(outline, [*SCENE, "row", "col"], "left")
             .withColumn("on_patch_box", F.coalesce("on_patch_box", F.lit(False))))
 
 
-def patch_windows(events: DataFrame, grids: DataFrame, default_patch: int = 512) -> DataFrame:
-    """Each event's crop window on its after scene, clamped into the raster,
-    with the edge margin from the unclamped offsets."""
-    p = F.coalesce(F.when(F.col("patch_size") > 0, F.col("patch_size")), F.lit(default_patch))
-    sizes = distinct_grids(grids).where(F.col("band") == "B04").select(
-        "aoi_name", F.col("scene_date").alias("date_new"), "width", "height")
-    e = events.select(F.col("id").alias("event_id"), "aoi_name", "date_new", "row_px", "col_px", p.alias("p")) \
-        .join(sizes, ["aoi_name", "date_new"], "left")
-    r = F.greatest(F.lit(0), F.least(F.col("height") - 1, F.col("row_px")))
-    c = F.greatest(F.lit(0), F.least(F.col("width") - 1, F.col("col_px")))
-    margin = F.least(F.col("row_px"), F.col("col_px"), F.col("height") - (F.col("row_px") + F.col("p")),
-                     F.col("width") - (F.col("col_px") + F.col("p")))
-    known = F.col("width").isNotNull() & F.col("height").isNotNull()
-
-    def if_known(col: Column) -> Column:
-        return F.when(known, col)
-
-    return e.select("event_id", "aoi_name", F.col("date_new").alias("scene_date"), if_known(r).alias("row0"),
-                    if_known(c).alias("col0"), if_known(F.least(F.col("p"), F.col("height") - r)).alias("win_h"),
-                    if_known(F.least(F.col("p"), F.col("width") - c)).alias("win_w"),
-                    if_known(margin < F.col("p") * 0.25).alias("near_edge"))
-
-
-def patch_quality(pixels: DataFrame, grids: DataFrame, events: DataFrame) -> DataFrame:
-    """Per event: no-data, bright and near-edge diagnostics of its patch crop.
-
-    Diagnostics are computed once per distinct window (events often share
-    one), from the crop's pixels: the crop is stretched with its own 2nd-98th
-    percentiles; no-data is the largest of the masked (grid no-data value),
-    raw near-zero (mean of channels <= 1e-6) and dark (stretched mean <= 3)
-    fractions; bright is the stretched-mean >= 230 fraction.
-    """
-    win = patch_windows(events, grids)
-    wk = ["aoi_name", "scene_date", "row0", "col0", "win_h", "win_w"]
-    # Events whose after scene is not stored keep a row with null diagnostics.
-    wins = win.where(F.col("win_h").isNotNull()).select(*wk).distinct()
-    nod = distinct_grids(grids).where(F.col("band") == "B04").select(*SCENE, "nodata")
-    ch = display_channels(pixels)
-    raw_red = pixels.where(F.col("band") == "B04").select(*SCENE, "row", "col", F.col("value").alias("_raw"))
-    # Explode each window into its rows and the column blocks it overlaps, then
-    # join the image on (scene, row, block): the join reads the window plus at
-    # most one block on each side, not whole scene rows.
-    block = 128
-    wrows = wins.select(*wk, F.explode(F.sequence(F.col("row0"), F.col("row0") + F.col("win_h") - 1)).alias("row"))
-    wcells = wrows.select(*wk, "row", F.explode(F.sequence(
-        F.floor(F.col("col0") / block).cast("int"),
-        F.floor((F.col("col0") + F.col("win_w") - 1) / block).cast("int"))).alias("_blk"))
-    chb = ch.withColumn("_blk", F.floor(F.col("col") / block).cast("int"))
-    crop = (wcells.join(chb, [*SCENE, "row", "_blk"])
-            .where((F.col("col") >= F.col("col0")) & (F.col("col") < F.col("col0") + F.col("win_w")))
-            .drop("_blk")
-            .join(raw_red, [*SCENE, "row", "col"], "left").join(nod, SCENE, "left"))
-    vals = crop.select(*wk, F.explode(F.array("r", "g", "b")).alias("v"))
-    lim = vals.groupBy(*wk).agg(F.percentile("v", F.lit(0.02)).alias("lo"),
-                                F.percentile("v", F.lit(0.98)).alias("hi"))
-    lim = lim.withColumn("hi", F.when(F.col("hi") <= F.col("lo"), F.col("lo") + 1).otherwise(F.col("hi")))
-    c = crop.join(lim, wk)
-
-    def to8(col: str) -> Column:
-        s = (F.col(col) - F.col("lo")) / (F.col("hi") - F.col("lo"))
-        return F.floor(255.0 * F.least(F.lit(1.0), F.greatest(F.lit(0.0), s)))
-
-    bright = (to8("r") + to8("g") + to8("b")) / 3.0
-    raw_mean = (F.col("r") + F.col("g") + F.col("b")) / 3.0
-    masked = F.col("nodata").isNotNull() & (F.col("_raw") == F.col("nodata"))
-    diag = c.groupBy(*wk).agg(
-        F.avg(masked.cast("double")).alias("mask_nodata_fraction"),
-        F.avg((raw_mean <= 1e-6).cast("double")).alias("near_zero_fraction"),
-        F.avg((bright <= 3).cast("double")).alias("display_dark_fraction"),
-        F.avg((bright >= 230).cast("double")).alias("bright_fraction"))
-    diag = diag.withColumn("nodata_fraction", F.greatest("mask_nodata_fraction", "near_zero_fraction",
-                                                         "display_dark_fraction"))
-    return (win.join(diag, wk, "left")
-            .select("event_id", "aoi_name", "scene_date", "row0", "col0", "win_h", "win_w", "near_edge",
-                    "nodata_fraction", "mask_nodata_fraction", "near_zero_fraction", "display_dark_fraction",
-                    "bright_fraction"))
-
-
 def side_windows(events: DataFrame, scenes: DataFrame, grids: DataFrame) -> DataFrame:
     """The crop of each event on its before and its after raster.
 
@@ -511,14 +438,3 @@ def before_after_quality(tiles: DataFrame, grids: DataFrame, events: DataFrame,
         "event_id", "side", "raster_key", "near_edge", "nodata_fraction", "bright_fraction",
         F.when(dark >= 0.25, "high").when(dark > 0, "some").when(dark.isNotNull(), "none").alias("nodata_level"),
         F.when(bright >= 0.35, "high").when(bright >= 0.15, "moderate").when(bright.isNotNull(), "low").alias("bright_level"))
-
-
-def quality_flags(quality: DataFrame) -> DataFrame:
-    """Warning levels shown to analysts for each event's patch crop (null
-    where the event's scene is not stored)."""
-    nd, br = F.col("nodata_fraction"), F.col("bright_fraction")
-    return quality.select(
-        "event_id", "near_edge",
-        F.when(nd >= 0.25, "high").when(nd > 0, "some").when(nd.isNotNull(), "none").alias("nodata_level"),
-        F.when(br >= 0.35, "high").when(br >= 0.15, "moderate").when(br.isNotNull(), "fine").alias("bright_level"),
-        "nodata_fraction", "bright_fraction")

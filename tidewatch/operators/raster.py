@@ -11,11 +11,14 @@ area and dates, so many areas and date pairs run as one plan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.functions.percentiles import percentiles
 from tidewatch.operators.resample import bilinear, resampled
 
 RED, NIR = "B04", "B08"
@@ -89,31 +92,33 @@ def ndvi_value(nir: Column, red: Column) -> Column:
             .when(s == 0, F.lit(0.0)).otherwise((nir - red) / s))
 
 
-def ndvi_tiles(tiles: DataFrame) -> DataFrame:
-    """NDVI tiles where the red and near-infrared tiles share their extent."""
-    key = ["aoi_name", "scene_date", "row_px", "col_px", "height", "width"]
-    red = tiles.where(F.col("band") == RED).select(*key, F.col("pixels").alias("red"))
-    nir = tiles.where(F.col("band") == NIR).select(*key, F.col("pixels").alias("nir"))
-    return red.join(nir, key).select(
-        *key, F.zip_with("nir", "red", lambda n, r: ndvi_value(n, r)).alias("pixels"))
-
-
 TILE_KEY = ["row_px", "col_px", "height", "width"]
 
 
-def ndvi_parts(tiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """NDVI as (tiles where red and near-infrared tiles share their extent,
-    pixels of the other tiles, combined through a pixel join)."""
+def band_parts(tiles: DataFrame, combine: Callable[[Column, Column], Column]) -> tuple[DataFrame, DataFrame]:
+    """``combine(nir, red)`` for every pixel with both bands, as (tiles, pixels).
+
+    Tiles whose red and near-infrared extents agree are combined as arrays; the
+    pixels of the others go through a pixel join and come as ``row, col, value``.
+    """
     key = [*SCENE, *TILE_KEY]
     red = tiles.where(F.col("band") == RED)
     nir = tiles.where(F.col("band") == NIR)
+    fast = red.select(*key, F.col("pixels").alias("red")).join(nir.select(*key, F.col("pixels").alias("nir")), key).select(
+        *key, F.zip_with("nir", "red", combine).alias("pixels"))
     red_rest = red.join(nir.select(*key), key, "left_anti")
     nir_rest = nir.join(red.select(*key), key, "left_anti")
     pk = [*SCENE, "row", "col"]
     slow = (tile_pixels(red_rest).select(*pk, F.col("value").alias("red"))
             .join(tile_pixels(nir_rest).select(*pk, F.col("value").alias("nir")), pk)
-            .select(*pk, ndvi_value(F.col("nir"), F.col("red")).alias("ndvi")))
-    return ndvi_tiles(tiles), slow
+            .select(*pk, combine(F.col("nir"), F.col("red")).alias("value")))
+    return fast, slow
+
+
+def ndvi_parts(tiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """NDVI as tiles, and as pixels where the two bands' tiles differ in extent."""
+    fast, slow = band_parts(tiles, ndvi_value)
+    return fast, slow.withColumnRenamed("value", "ndvi")
 
 
 def ndvi_tile_pixels(nd_tiles: DataFrame) -> DataFrame:
@@ -573,30 +578,25 @@ def label_counts(dataset: DataFrame) -> DataFrame:
 # Display images: contrast stretch
 # ---------------------------------------------------------------------------
 
-def display_channels(pixels: DataFrame) -> DataFrame:
+def display_channels(tiles: DataFrame) -> DataFrame:
     """Per pixel with both bands: r = B08, g = b = B04; non-finite values as 0."""
     def finite(c: Column) -> Column:
         return F.when(F.isnan(c) | (F.abs(c) == float("inf")) | c.isNull(), F.lit(0.0)).otherwise(c)
 
-    pk = [*SCENE, "row", "col"]
-    red = pixels.where(F.col("band") == RED).select(*pk, finite(F.col("value")).alias("g"))
-    nir = pixels.where(F.col("band") == NIR).select(*pk, finite(F.col("value")).alias("r"))
-    return nir.join(red, pk).select(*pk, "r", "g", F.col("g").alias("b"))
+    fast, slow = band_parts(tiles, lambda nir, red: F.struct(finite(nir).alias("r"), finite(red).alias("g")))
+    pixels = tile_pixels(fast.withColumn("band", F.lit("display"))).select(*SCENE, "row", "col", "value").unionByName(slow)
+    return pixels.select(*SCENE, "row", "col", "value.r", "value.g", F.col("value.g").alias("b"))
 
 
-def channel_values(channels: DataFrame) -> DataFrame:
-    """The N = 3 x pixels channel values of each image, one per row."""
-    return channels.select(*SCENE, F.explode(F.array("r", "g", "b")).alias("v"))
+def channel_percentiles(channels: DataFrame, low: float, high: float) -> DataFrame:
+    """The percentiles ``lo`` and ``hi`` of the 3 x pixels channel values of each image."""
+    values = channels.select(*SCENE, F.explode(F.array("r", "g", "b")).alias("v"))
+    return percentiles(values.groupBy(*SCENE, "v").agg(F.count("*").alias("n")), SCENE, {"lo": low, "hi": high})
 
 
 def stretch_limits(channels: DataFrame, low: float = 0.02, high: float = 0.98) -> DataFrame:
-    """Exact 2nd and 98th percentiles per image (linear interpolation).
-
-    Spark's exact percentile keeps a count per distinct value, merged across
-    partitions; reflectances have few distinct values, so the state is small.
-    """
-    lim = channel_values(channels).groupBy(*SCENE).agg(
-        F.percentile("v", F.lit(low)).alias("lo"), F.percentile("v", F.lit(high)).alias("hi"))
+    """Exact 2nd and 98th percentiles per image (linear interpolation)."""
+    lim = channel_percentiles(channels, low, high).select(*SCENE, "lo", "hi")
     return lim.withColumn("hi", F.when(F.col("hi") <= F.col("lo"), F.col("lo") + 1).otherwise(F.col("hi")))
 
 
@@ -614,48 +614,6 @@ def stretch(channels: DataFrame, limits: DataFrame) -> DataFrame:
     return j.select(*SCENE, "row", "col", to8("r").alias("r"), to8("g").alias("g"), to8("b").alias("b"))
 
 
-def approx_stretch_limits(channels: DataFrame, low: float = 0.02, high: float = 0.98,
-                          buckets: int = 4096) -> DataFrame:
-    """Approximate percentile limits per image, deterministic and distributed.
-
-    Two rounds of an equal-width histogram: the first finds, per image, the
-    bucket holding each target rank (0.02(N-1) and 0.98(N-1)); the second
-    splits just that bucket again.  The result is the smallest value of the
-    final bucket, a value of the image whose rank is within the final
-    bucket's count of the target.  Only histogram counts are shuffled.
-    """
-    vals = channel_values(channels)
-    span = vals.groupBy(*SCENE).agg(F.min("v").alias("_lo"), F.max("v").alias("_hi"),
-                                    F.count(F.lit(1)).alias("_n"))
-
-    def locate(v: DataFrame, lo: Column, hi: Column, level: str) -> DataFrame:
-        width = (hi - lo) / buckets
-        b = F.when(width <= 0, F.lit(0)).otherwise(
-            F.least(F.lit(buckets - 1), F.floor((F.col("v") - lo) / width))).cast("long")
-        hist = v.withColumn("_b", b).groupBy(*SCENE, *(["_q"] if level == "2" else []), "_b").agg(
-            F.count(F.lit(1)).alias("_c"), F.min("v").alias("_bmin"), F.max("v").alias("_bmax"))
-        return hist
-
-    # Level 1: histogram over each image's full range.
-    v1 = vals.join(span, SCENE)
-    h1 = locate(v1, F.col("_lo"), F.col("_hi"), "1")
-    w = Window.partitionBy(*SCENE).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    h1 = h1.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0))).join(span.select(*SCENE, "_n"), SCENE)
-    targets = []
-    for q, p in (("lo", low), ("hi", high)):
-        t = F.lit(p) * (F.col("_n") - 1)
-        pick = (h1.where((F.col("_before") <= t) & (t < F.col("_before") + F.col("_c")))
-                .select(*SCENE, F.lit(q).alias("_q"), "_b", "_before", "_c", "_bmin", "_bmax", t.alias("_t")))
-        targets.append(pick)
-    tgt = targets[0].unionByName(targets[1])
-    # Level 2: split the chosen buckets again, only for their values.
-    v2 = vals.join(tgt.select(*SCENE, "_q", "_bmin", "_bmax", "_before", "_t"), SCENE) \
-        .where((F.col("v") >= F.col("_bmin")) & (F.col("v") <= F.col("_bmax")))
-    h2 = locate(v2, F.col("_bmin"), F.col("_bmax"), "2")
-    h2 = h2.join(tgt.select(*SCENE, "_q", "_before", "_t"), [*SCENE, "_q"])
-    w2 = Window.partitionBy(*SCENE, "_q").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    h2 = h2.withColumn("_b2", F.col("_before") + F.coalesce(F.sum("_c").over(w2), F.lit(0)))
-    chosen = h2.where((F.col("_b2") <= F.col("_t")) & (F.col("_t") < F.col("_b2") + F.col("_c")))
-    res = chosen.groupBy(*SCENE).agg(F.min(F.when(F.col("_q") == "lo", F.col("_bmin"))).alias("lo"),
-                                     F.min(F.when(F.col("_q") == "hi", F.col("_bmin"))).alias("hi"))
-    return res
+def occurring_stretch_limits(channels: DataFrame, low: float = 0.02, high: float = 0.98) -> DataFrame:
+    """Stretch limits that are values of the image: those at the ranks just below its percentiles."""
+    return channel_percentiles(channels, low, high).select(*SCENE, F.col("lo_value").alias("lo"), F.col("hi_value").alias("hi"))

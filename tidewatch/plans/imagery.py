@@ -245,30 +245,29 @@ def _pixels(spark, tables_dir) -> DataFrame:
 
 def contrast_stretch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """8-bit display colours of every scene, stretched at its 2nd-98th percentiles."""
-    ch = rs.display_channels(_pixels(spark, tables_dir))
+    ch = rs.display_channels(read_table(spark, tables_dir, "band_tiles"))
     return rs.stretch(ch, rs.stretch_limits(ch))
 
 
 def stretch_limits_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate 2nd and 98th percentile limits of every scene."""
-    return rs.approx_stretch_limits(rs.display_channels(_pixels(spark, tables_dir)))
+    """Values of every scene next to its 2nd and 98th percentile."""
+    return rs.occurring_stretch_limits(rs.display_channels(read_table(spark, tables_dir, "band_tiles")))
 
 
 def scene_overviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Colour previews of every scene at most 900 px a side, with patch boxes."""
-    return im.scene_overviews(_pixels(spark, tables_dir), read_table(spark, tables_dir, "raster_grids"),
+    return im.scene_overviews(read_table(spark, tables_dir, "band_tiles"), read_table(spark, tables_dir, "raster_grids"),
                               read_table(spark, tables_dir, "anomaly_events"))
 
 
 def patch_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """No-data, bright and near-edge diagnostics of every event's patch crop."""
-    return im.patch_quality(_pixels(spark, tables_dir), read_table(spark, tables_dir, "raster_grids"),
-                            read_table(spark, tables_dir, "anomaly_events"))
+    """Shares of missing and bright pixels, and nearness to the edge, of both crops of every event."""
+    return before_after_quality(spark, tables_dir).drop("nodata_level", "bright_level")
 
 
 def quality_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Warning levels of every event's patch crop."""
-    return im.quality_flags(patch_quality(spark, tables_dir))
+    """Warning levels of both crops of every event."""
+    return before_after_quality(spark, tables_dir).drop("nodata_fraction", "bright_fraction")
 
 
 def before_after_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
