@@ -6,6 +6,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tidewatch.operators import imagery as im
 from tidewatch.operators import raster as rs
 from tidewatch.plans.imagery import read_band_tiles, write_band_tiles
 from tidewatch.sources.tables import SCHEMAS
@@ -320,8 +321,6 @@ def test_before_after_picks_and_fallback(spark):
 
 def test_downsample_and_utm_round_trip(spark):
     from pyspark.sql import functions as F
-
-    from tidewatch.operators import imagery as im
     ch = spark.createDataFrame([("a", "d", r, c, float(r), float(c), 1.0) for r in range(8) for c in range(6)],
                                "aoi_name string, scene_date string, row int, col int, r double, g double, b double")
     sizes = spark.createDataFrame([("a", "d", 6, 8)], "aoi_name string, scene_date string, width int, height int")
@@ -386,3 +385,13 @@ def test_an_index_of_any_size_does_not_stop_the_job(spark):
     deltas, _ = run_change(spark, change_scenes(8, 8, even, even, nearly, even), same_grids(8, 8), 4, 0.15)
     means = {(r.row_px, r.col_px): abs(r.mean_delta) for r in rs.patch_stats(deltas, 4).collect()}
     assert means.pop((0, 0)) > 1e9 and list(means.values()) == [0.0] * 3
+
+
+def test_patch_boxes_outside_the_image_are_drawn_at_its_edge(spark):
+    t = tiles_df(spark, {("a", "d", b): np.arange(80.0).reshape(8, 10) for b in ("B04", "B08")})
+    g = grids_df(spark, {("a", "d", "B04"): (10, 8, GEO)})
+    events = spark.createDataFrame([("a", "d", 2, 3, 3), ("a", "d", 50, 6, 8)],
+                                   "aoi_name string, date_new string, row_px int, col_px int, patch_size int")
+    boxed = {(r.row, r.col) for r in im.scene_overviews(t, g, events).where("on_patch_box").collect()}
+    ring = {(r, c) for r in (2, 3, 4) for c in (3, 4, 5)} - {(3, 4)}
+    assert boxed == ring | {(7, c) for c in range(6, 10)}
