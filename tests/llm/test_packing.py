@@ -9,34 +9,40 @@ from rows import documents, nothing
 from tidewatch.llm.packing import pack_documents, place
 
 
-def scan_all_bins(sizes, marks, capacity):
-    """Best fit by looking at every bin; gives the room left in the chosen one each time."""
-    bins, rooms = [], []
-    for size, mark in zip(sizes, marks):
-        fits = [b for b in bins if b[0] >= size and not b[1] & mark]
-        best = min(fits, key=lambda b: b[0], default=None)
-        if best is None:
-            bins.append(best := [capacity, 0])
-        best[0] -= size
-        best[1] |= mark
-        rooms.append(best[0])
-    return rooms, len(bins)
-
-
-def test_always_the_tightest_compatible_bin():
+def test_every_placement_is_the_tightest_compatible_bin():
     rng = np.random.default_rng(3)
     for _ in range(20):
         sizes = np.sort(rng.integers(0, 60, 300))[::-1]
-        marks = [1 << int(m) for m in rng.integers(0, 6, 300)]
+        marks = [(1 << int(s), 1 << int(10 + c) if c < 5 else 0) for s, c in rng.integers(0, 10, (300, 2))]
         number, start, used = place(sizes, marks, 100)
-        # Bins of equal room may hold different marks, so only the first choice of room is compared.
-        rooms, _ = scan_all_bins(sizes[:60], marks[:60], 100)
-        assert (100 - start - sizes)[:20].tolist() == rooms[:20]
-        held = defaultdict(int)
-        for b, m in zip(number, marks):
-            assert not held[b] & m
-            held[b] |= m
-        assert used == len(held)
+        bins = {}  # number -> room and bitmap, as a scan of all of them sees it
+        for size, (source, cluster), chosen, at in zip(sizes.tolist(), marks, number.tolist(), start.tolist()):
+            source, cluster = (source, cluster) if size else (0, 0)
+            for forbidden in (source | cluster, cluster):
+                fits = [room for room, held in bins.values() if room >= size and not held & forbidden]
+                if fits:
+                    break
+            room, held = bins.get(chosen, (100, 0))
+            assert room == min(fits, default=100) and (chosen in bins) == bool(fits) and at == 100 - room
+            assert not held & cluster
+            bins[chosen] = room - size, held | source | cluster
+        assert used == len(bins)
+
+
+def test_short_texts_of_one_source_fill_their_sequences(spark):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "IF(id % 3 = 0, '', repeat('word ', 40 + id % 20)) AS text", "'s' AS source")
+    held = defaultdict(int)
+    for r in pack_documents(docs, 1000, cluster=F.col("text")).collect():
+        held[r.bin_id] += r["size"]
+    assert min(held.values()) > 0
+
+
+def test_one_source_without_copies_fills_nine_tenths(spark):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "IF(id % 3 = 0, '', repeat('word ', 40 + id % 20)) AS text", "'s' AS source")
+    held = defaultdict(int)
+    for r in pack_documents(docs, 1000).collect():
+        held[r.bin_id] += r["size"]
+    assert min(held.values()) > 0 and sum(held.values()) >= 900 * len(held)
 
 
 def test_every_word_is_placed_once_and_copies_never_meet(spark):
@@ -54,7 +60,7 @@ def test_every_word_is_placed_once_and_copies_never_meet(spark):
         held.sort(key=lambda r: (r.bin_start, r["size"]))
         assert all(a.bin_start + a["size"] <= b.bin_start for a, b in zip(held, held[1:]))
         assert held[-1].bin_start + held[-1]["size"] <= 64
-        copies = [texts[r.doc_id] for r in held if texts[r.doc_id] is not None]
+        copies = [texts[r.doc_id] for r in held if r["size"]]
         assert len(copies) == len(set(copies))
 
 

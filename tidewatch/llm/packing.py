@@ -2,7 +2,8 @@
 
 Documents are placed from the largest to the smallest, each in the fullest
 sequence that has room for it and holds nothing it conflicts with: no other
-document of its duplicate cluster, and none of its source's lane.
+document of its duplicate cluster, and none of its source's lane. The rule on
+sources gives way before a new sequence is begun, so it leaves none of them empty.
 """
 
 from __future__ import annotations
@@ -32,44 +33,56 @@ class OpenBins:
         self.by_room[room].setdefault(held, []).append(number)
         self.rooms |= 1 << room
 
-    def take(self, size: int, marks: int) -> tuple[int, int, int]:
-        """The tightest compatible bin, or a new one: its number, its room and its bitmap."""
+    def tightest(self, size: int, marks: int) -> tuple[int, int] | None:
+        """The least room, of at least ``size``, whose bins have one without the marks, and that one's bitmap."""
         rooms = self.rooms >> size << size
         while rooms:
             room = (rooms & -rooms).bit_length() - 1
-            alike = self.by_room[room]
-            held = next((h for h in alike if not h & marks), None)
+            held = next((h for h in self.by_room[room] if not h & marks), None)
             if held is not None:
-                number = alike[held].pop()
-                if not alike[held]:
-                    del alike[held]
-                if not alike:
-                    self.rooms ^= 1 << room
-                return number, room, held
+                return room, held
             rooms &= rooms - 1
-        self.count += 1
-        return self.count - 1, self.capacity, 0
-
+        return None
 
-def place(sizes: np.ndarray, marks: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Bin number and position for documents that come largest first, and the number of bins."""
+    def take(self, size: int, source: int, cluster: int) -> tuple[int, int, int]:
+        """The tightest compatible bin, or a new one: its number, its room and its bitmap."""
+        found = self.tightest(size, source | cluster) or self.tightest(size, cluster)
+        if found is None:
+            self.count += 1
+            return self.count - 1, self.capacity, 0
+        room, held = found
+        alike = self.by_room[room]
+        number = alike[held].pop()
+        if not alike[held]:
+            del alike[held]
+        if not alike:
+            self.rooms ^= 1 << room
+        return number, room, held
+
+
+def place(sizes: np.ndarray, marks: list[tuple[int, int]], capacity: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Bin number and position for documents that come largest first, and the number of bins.
+
+    ``marks`` are each document's bits for its source and its cluster. Documents without words conflict with nothing.
+    """
     bins = OpenBins(capacity)
     number, start = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
-    for i, (size, mark) in enumerate(zip(sizes.tolist(), marks)):
-        number[i], room, held = bins.take(size, mark)
+    for i, (size, (source, cluster)) in enumerate(zip(sizes.tolist(), marks)):
+        source, cluster = (source, cluster) if size else (0, 0)
+        number[i], room, held = bins.take(size, source, cluster)
         start[i] = capacity - room
-        bins.put(int(number[i]), room - size, held | mark)
+        bins.put(int(number[i]), room - size, held | source | cluster)
     return number, start, bins.count
 
 
-def bitmaps(source: pd.Series, cluster: pd.Series, lanes: int) -> list[int]:
-    """One bit for a document's source and lane, and one for its cluster if that has more documents here."""
+def bitmaps(source: pd.Series, cluster: pd.Series, lanes: int) -> list[tuple[int, int]]:
+    """A bit for each document's source and lane, and one for its cluster if that has more documents here."""
     lane = source.groupby(source, sort=False).cumcount() % lanes
     codes, n_sources = pd.factorize(source)[0], source.nunique()
     repeated = cluster.where(cluster.duplicated(keep=False))
     groups = pd.factorize(repeated)[0]  # -1: alone, or without a cluster
     base = n_sources * lanes
-    return [1 << (int(c) * lanes + int(k)) | (1 << (base + int(g)) if g >= 0 else 0)
+    return [(1 << (int(c) * lanes + int(k)), 1 << (base + int(g)) if g >= 0 else 0)
             for c, k, g in zip(codes, lane, groups)]
 
 
@@ -99,13 +112,14 @@ def pack_documents(docs: DataFrame, capacity: int, cluster: Column | None = None
     ``start`` to ``start + size`` of the document stand at ``bin_start`` of the
     sequence. ``size`` defaults to the number of words. ``cluster`` marks
     duplicates that must not meet in one sequence (null: none). A source's
-    documents take turns in ``lanes`` lanes, and a sequence holds one document of
-    a lane, so no source fills it alone.
+    documents take turns in ``lanes`` lanes, and a sequence takes a second document of
+    a lane only where it would otherwise need a new sequence.
 
     Documents are dealt by a hash of the id to groups of about ``group_rows``, and
     each group is packed on its own.
-    Null and empty texts are placed with size 0, a null source is a source of its
-    own, repeated rows are placed each, and an empty table gives an empty result.
+    Null and empty texts are placed with size 0 beside others, a null source is a source of its
+    own, repeated rows are placed each, and an empty table gives an empty result. Other
+    columns are ignored, whatever their names.
     """
     size = F.size(words(F.col("text"))) if size is None else size
     cluster = F.lit(None) if cluster is None else cluster
