@@ -29,18 +29,18 @@ def test_budgets_are_met_and_shares_are_right(spark, weights):
     docs = documents(spark, texts)
     rows = mix_sources(docs, weights).collect()
     assert len(rows) == docs.count()
-    sizes, taken, longest = defaultdict(int), defaultdict(int), defaultdict(int)
+    sizes, taken, cut = defaultdict(int), defaultdict(int), defaultdict(int)
     for r in rows:
         sizes[r.source] += r["size"]
         taken[r.source] += r.taken
-        longest[r.source] = max(longest[r.source], r["size"])
-        assert r.taken == r.copies * r["size"] <= 3 * r["size"]
+        cut[r.source] += r.part > 0
+        assert r.taken == r.copies * r["size"] + r.part <= 3 * r["size"]
     want = targets(sizes, weights)
     for r in rows:
         assert r.source_size == sizes[r.source]
         assert r.target == pytest.approx(want[r.source])
     for source, n in taken.items():
-        assert abs(n - want[source]) <= longest[source] / 2 + 1e-6
+        assert want[source] - 1 - 1e-6 <= n <= want[source] + 1e-6 and cut[source] <= 1
     assert sorted(map(str, rows)) == sorted(map(str, mix_sources(docs.repartition(7), weights).collect()))
 
 

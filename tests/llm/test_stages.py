@@ -34,6 +34,21 @@ def test_each_step_takes_effect_and_keeps_the_columns(spark):
     assert Counter(r.doc_id for r in packed.collect()) == copies and max(copies.values()) <= 4
 
 
+def test_columns_of_any_name(spark):
+    names = ["gone", "id", "doc", "mixed", "take", "words", "any_kept", "kept", "copies", "size2"]
+    docs = documents(spark, [prose(i, 50) for i in range(8)] * 2).selectExpr("*", *[f"'x' AS {n}" for n in names])
+    for step in (stages.drop_exact_copies, stages.drop_near_copies, stages.mix):
+        docs = step(spark, docs, "")
+        assert docs.columns[-len(names):] == names and {r[-len(names):] for r in docs.collect()} == {("x",) * len(names)}
+
+
+def test_a_text_is_cut_at_the_end_of_a_word(spark):
+    text = "  one\ttwo \n three four "
+    rows = spark.createDataFrame([(text, n) for n in (1, 2, 3, 4)], "t string, n int")
+    assert [r[0] for r in rows.select(stages.first_words(rows.t, rows.n)).collect()] == [
+        "  one", "  one\ttwo", "  one\ttwo \n three", "  one\ttwo \n three four"]
+
+
 def test_no_rows(spark):
     folder, docs = tables(spark), nothing(spark)
     for step in (stages.drop_toxic, stages.drop_exact_copies, stages.drop_near_copies, stages.mix, stages.pack):

@@ -47,17 +47,17 @@ def mix_sources(docs: DataFrame, weights: list[float], size: Column | None = Non
                 seed: int = 42) -> DataFrame:
     """How often the mix takes each document.
 
-    Returns ``doc_id, source, size, source_size, target, copies, taken``:
-    ``copies`` is the number of times the whole document is taken and ``taken``
-    is ``copies * size``. ``size`` defaults to the number of words. The last
-    document of a budget is taken if at least half of it fits, so a source misses
-    its target by half a document at most.
+    Returns ``doc_id, source, size, source_size, target, copies, part, taken``:
+    ``copies`` is the number of times the whole document is taken, ``part`` the number of
+    words of one more copy, which the end of the budget cuts short (else 0), and ``taken``
+    all its words in the mix. ``size`` defaults to the number of words. A source's
+    taken words are its target, rounded down.
 
     A source is cut into ranges of the hash key. Word counts per range give every
     range its start in the source, and a running sum inside the range does the
     rest, so no task holds a whole source. Null sources form one source; null and
     empty texts have size 0 and are taken along for no words; repeated rows count
-    each time; an empty table gives an empty result.
+    each time; an empty table gives an empty result. Other columns are ignored, whatever their names.
     """
     size = F.size(words(F.col("text"))).cast("long") if size is None else size.cast("long")
     key = F.xxhash64(F.lit(seed), F.col("doc_id"))
@@ -77,9 +77,11 @@ def mix_sources(docs: DataFrame, weights: list[float], size: Column | None = Non
     placed = (sized.withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0)))
               .join(cuts, F.col("source").eqNullSafe(F.col("cut_source")) & (F.col("range") == F.col("cut_range"))))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(1))
-    rest = F.col("target") - F.col("epochs") * F.col("source_size")
-    extra = 2 * (F.col("rest") - F.col("range_start") - F.col("before")) >= F.col("size")
-    return (placed.withColumn("epochs", epochs).withColumn("rest", rest)
-            .withColumn("copies", (F.col("epochs") + F.when((F.col("rest") > 0) & extra, 1).otherwise(0)).cast("long"))
-            .select("doc_id", "source", "size", "source_size", "target", "copies",
-                    (F.col("copies") * F.col("size")).alias("taken")))
+    rest = F.floor(F.col("target") - F.col("epochs") * F.col("source_size"))
+    fits = F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - F.col("range_start") - F.col("before")))
+    whole = (F.col("rest") > 0) & (F.col("range_start") + F.col("before") + F.col("size") <= F.col("rest"))
+    return (placed.withColumn("epochs", epochs).withColumn("rest", rest).withColumn("fits", fits)
+            .select("doc_id", "source", "size", "source_size", "target",
+                    (F.col("epochs") + F.when(whole, 1).otherwise(0)).cast("long").alias("copies"),
+                    F.when(whole, 0).otherwise(F.col("fits")).cast("long").alias("part"),
+                    (F.col("epochs") * F.col("size") + F.col("fits")).cast("long").alias("taken")))

@@ -1,12 +1,14 @@
 """Steps of the corpus pipeline: (spark, docs, tables_dir) -> the documents that go on.
 
-All but the last return the columns of ``docs`` as they are. Ids are unique in the
-corpus; of rows that repeat an id, either all go on or none.
+All but the last return the columns of ``docs`` as they are, whatever other columns
+there are. Ids are unique in the corpus; of rows that repeat an id, either all go on or
+none. Null texts count as empty ones, of equal documents the operators' own rules choose
+which stays, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm import exact_dedup, mixing, packing, simhash, toxicity
@@ -14,10 +16,15 @@ from tidewatch.llm.common import fold, table
 from tidewatch.llm.jobs import SEQUENCE_WORDS, SOURCE_WEIGHTS, TOXIC_FROM
 
 
+def rows_by_id(docs: DataFrame) -> DataFrame:
+    """Each row as one column ``doc`` beside its ``id``, so that no column's name can clash in a join."""
+    return docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("doc"))
+
+
 def without(docs: DataFrame, judged: DataFrame) -> DataFrame:
     """The documents less those of which ``judged`` (``doc_id, kept``) keeps no row."""
-    gone = judged.groupBy(F.col("doc_id").alias("gone_id")).agg(F.bool_or("kept").alias("any_kept")).filter("NOT any_kept")
-    return docs.join(gone, docs["doc_id"].eqNullSafe(F.col("gone_id")), "left_anti")
+    gone = judged.groupBy(F.col("doc_id").alias("gone")).agg(F.bool_or("kept").alias("any_kept")).filter("NOT any_kept")
+    return rows_by_id(docs).join(gone, F.col("id").eqNullSafe(F.col("gone")), "left_anti").select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,13 +45,25 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     return without(docs, groups.select("doc_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
+def first_words(text: Column, count: Column) -> Column:
+    """The text up to the end of its word number ``count``."""
+    ends = F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    return F.array_join(F.slice(ends, F.lit(1), count), "")
+
+
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take each document as often as its source's share of the training mix asks for."""
-    taken = mixing.mix_sources(docs, SOURCE_WEIGHTS).groupBy(F.col("doc_id").alias("mixed_id")).agg(
-        F.max("copies").alias("mixed_copies")).filter("mixed_copies > 0")
-    mixed = docs.join(taken, docs["doc_id"].eqNullSafe(F.col("mixed_id")))
-    return mixed.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), "mixed_copies")).alias(
-        "mixed_copy")).drop("mixed_copy")
+    """Take each document as often as its source's share of the training mix asks for.
+
+    The document at which a source's budget ends is cut there.
+    """
+    taken = mixing.mix_sources(docs, SOURCE_WEIGHTS).groupBy(F.col("doc_id").alias("mixed")).agg(
+        F.max(F.struct("copies", "part")).alias("take")).filter("take.copies > 0 OR take.part > 0")
+    copies = F.array_repeat(F.lit(None).cast("int"), F.col("take.copies").cast("int"))
+    cut = F.when(F.col("take.part") > 0, F.array(F.col("take.part").cast("int"))).otherwise(F.array().cast("array<int>"))
+    mixed = rows_by_id(docs).join(taken, F.col("id").eqNullSafe(F.col("mixed"))).select(
+        "doc", F.explode(F.concat(copies, cut)).alias("words"))
+    text = F.when(F.col("words").isNull(), F.col("doc.text")).otherwise(first_words(F.col("doc.text"), F.col("words")))
+    return mixed.select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
