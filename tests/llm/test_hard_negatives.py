@@ -37,7 +37,8 @@ def plain(rows, every):
 @pytest.mark.parametrize("spread", [0.02, 0.3, 3.0])
 def test_equals_all_products(spark, monkeypatch, spread):
     monkeypatch.setattr(hard_negatives, "TREE", 300)
-    monkeypatch.setattr(hard_negatives, "ANCHORS", 40)
+    monkeypatch.setattr(hard_negatives, "BLOCK", 40)
+    monkeypatch.setattr(hard_negatives, "ANCHORS", 15)
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(6, 8))
     which = rng.integers(0, 6, 900)
@@ -69,3 +70,25 @@ def test_clustered_vectors_are_passed_by():
 
 def test_no_rows(spark):
     assert mine_hard_negatives(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 10 == 0).collect() == []
+
+
+def test_every_tree_meets_every_block_in_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "TREE", 40)
+    monkeypatch.setattr(hard_negatives, "BLOCK", 10)
+    rng = np.random.default_rng(7)
+    rows = rows_of(rng.normal(size=(400, 4)).round(2).tolist(), rng.integers(0, 3, 400).tolist())
+    merged = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = mine_hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 10 == 0).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merged)
+    assert {tuple(r) for r in got} == plain(rows, 10)
+
+
+def test_anchors_are_not_broadcast_to_the_trees(spark):
+    trees = spark.createDataFrame([], hard_negatives.TREE_COLUMNS)
+    anchors = spark.createDataFrame([], "vec_id long, label long, vector array<double>, lows array<double>, highs array<double>")
+    best = hard_negatives.best_rows(trees, anchors, 50, 2, 5, same=True)
+    plan = best._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan

@@ -8,8 +8,8 @@ the products of everything below. The search opens the most promising node first
 passes by nodes whose products all lie outside the wanted windows or below what is
 already found, and multiplies the points at the leaves exactly.
 
-Candidates are dealt to trees of about TREE rows, and anchors to blocks. Every block
-meets every tree, and the best of all trees are merged.
+Candidates are dealt to trees of about TREE rows, and anchors to blocks of BLOCK. Every
+block meets every tree in a task of its own, and the best of all trees are merged.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm.common import stage
 
-#: Rows of a tree, anchors of a block, and points below which a node is not divided.
+#: Rows of a tree, anchors of a block, anchors searched for at once, and points below which a node is not divided.
 TREE = 8192
+BLOCK = 4096
 ANCHORS = 256
 LEAF = 64
 
@@ -160,26 +161,37 @@ def best_rows(trees: DataFrame, anchors: DataFrame, parts: int, blocks: int, mos
 
     ``anchors`` has ``vec_id, label, vector, lows, highs``: the least and the highest score of each window.
     """
-    def meet(pair: pa.Table) -> pa.Table:
-        row = pair.slice(0, 1).to_pydict()
-        points = np.frombuffer(row["points"][0]).reshape(len(row["ids"][0]), -1)
-        tree = {c: np.array(row[c][0]) for c in ("ids", "labels", "parents", "centres", "radii", "starts", "ends")}
-        block = pair["anchors"].combine_chunks().flatten()
-        ids, labels = (block.field(c).to_numpy(zero_copy_only=False) for c in ("vec_id", "label"))
-        queries = matrix(block.field("vector"))
+    def meet(planted: pa.Table, block: pa.Table) -> pa.Table:
+        found = [np.zeros((4, 0), np.int64)]
+        if len(planted) and len(block):
+            row = planted.to_pydict()
+            tree = {c: np.array(row[c][0]) for c in ("ids", "labels", "parents", "centres", "radii", "starts", "ends")}
+            points = np.frombuffer(row["points"][0]).reshape(len(row["ids"][0]), -1)
+            found += [best_of(tree, points, block.slice(start, ANCHORS).combine_chunks()) for start in range(0, len(block), ANCHORS)]
+        ids, numbers, names, scores = np.concatenate(found, axis=1)
+        return pa.table({"anchor_id": ids, "number": numbers.astype(np.int32), "vec_id": names, "score": scores})
+
+    def best_of(tree: dict[str, np.ndarray], points: np.ndarray, chosen: pa.Table) -> np.ndarray:
+        """Anchor, window, row and score of the best rows of one tree."""
+        queries = matrix(chosen["vector"].combine_chunks())
         wide = max(points.shape[1], queries.shape[1])
         points, queries = (np.pad(x, ((0, 0), (0, wide - x.shape[1]))) for x in (points, queries))
-        lows, highs = (np.array(block.field(c).to_pylist(), float) for c in ("lows", "highs"))
-        best = Best(lows, highs, most)
+        ids, labels = (chosen[c].to_numpy() for c in ("vec_id", "label"))
+        best = Best(*(np.array(chosen[c].to_pylist(), float) for c in ("lows", "highs")), most)
         search(tree | {"points": points}, {"ids": ids, "labels": labels, "points": queries}, best, same)
-        who, number, _ = found = np.nonzero(best.scores > -np.inf)
-        return pa.table({"anchor_id": ids[who], "number": number.astype(np.int32), "vec_id": best.ids[found],
-                         "score": best.scores[found].astype(np.int64)})
-
-    dealt = (anchors.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
-             .agg(F.collect_list(F.struct("vec_id", "label", "vector", "lows", "highs")).alias("anchors"))
-             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
-    found = trees.join(dealt, "part").groupBy("part", "block").applyInArrow(meet, FOUND_COLUMNS)
+        who, number, _ = at = np.nonzero(best.scores > -np.inf)
+        return np.stack([ids[who], number, best.ids[at], best.scores[at].astype(np.int64)])
+
+    def numbers(count: int) -> Column:
+        """A row for each number below the count. Both sides' keys are of one type, or equal ones would part."""
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+
+    # Both sides are shuffled as they are. In a join, Spark takes the anchors for small before they are
+    # repeated for every tree, and would broadcast all the copies.
+    trees = trees.withColumn("block", numbers(blocks))
+    dealt = anchors.select("vec_id", "label", "vector", "lows", "highs", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"),
+                           numbers(parts).alias("part"))
+    found = trees.groupBy("part", "block").cogroup(dealt.groupBy("part", "block")).applyInArrow(meet, FOUND_COLUMNS)
     ranked = Window.partitionBy("anchor_id", "number").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= most)
 
@@ -207,7 +219,7 @@ def mine_hard_negatives(vectors: DataFrame, anchors: Column, positives: int = 5,
                      F.col("label").cast("long").alias("label"), whole_numbers.alias("vector"), anchors.alias("anchor")).alias("row"))
                  .groupBy("vec_id").agg(F.min("row").alias("row")).select("vec_id", "row.*"), "vectors")
     total, searched = rows.agg(F.count("*"), F.count_if("anchor")).first()
-    parts, blocks = total // TREE + 1, searched // ANCHORS + 1
+    parts, blocks = total // TREE + 1, searched // BLOCK + 1
     trees = stage(rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts))).select("part", "vec_id", "label", "vector")
                   .groupBy("part").applyInArrow(plant, TREE_COLUMNS), "cover-trees")
     chosen = rows.filter("anchor")
