@@ -395,3 +395,21 @@ def test_patch_boxes_outside_the_image_are_drawn_at_its_edge(spark):
     boxed = {(r.row, r.col) for r in im.scene_overviews(t, g, events).where("on_patch_box").collect()}
     ring = {(r, c) for r in (2, 3, 4) for c in (3, 4, 5)} - {(3, 4)}
     assert boxed == ring | {(7, c) for c in range(6, 10)}
+
+
+@pytest.fixture
+def small_broadcasts(spark):
+    """No table above 60 MB may be broadcast."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", str(60 << 20))
+    yield
+    spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
+def test_downsampling_does_not_broadcast_pixels(spark, small_broadcasts):
+    from pyspark.sql import functions as F
+    px = spark.range(1400 * 1400).select(F.lit("a").alias("aoi_name"), F.lit("d").alias("scene_date"), F.expr("int(id div 1400)").alias("row"),
+                                         F.expr("int(id % 1400)").alias("col"), *[F.col("id").cast("double").alias(c) for c in "rgb"])
+    sizes = spark.createDataFrame([("a", "d", 1400, 1400)], "aoi_name string, scene_date string, width int, height int")
+    out = im.bilinear_downsample(px, sizes, 700, ["aoi_name", "scene_date"])
+    got = out.agg(F.count("*"), F.sum("r"), F.max("col")).first()
+    assert tuple(got) == (700 * 700, pytest.approx(700 * 700 * (1400 * 1400 - 1) / 2), 699)

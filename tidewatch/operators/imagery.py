@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators.events import patch_or_default
 from tidewatch.operators.resample import RASTER, nearest, resampled, tiles_under
-from tidewatch.operators.raster import SCENE, distinct_grids, display_channels, grid_pixels, raster_key, stretch, \
-    stretch_limits
+from tidewatch.operators.raster import SCENE, distinct_grids, display_channels, grid_pixels, raster_key, \
+    stretch, stretch_limits
+from tidewatch.session import run_dir
 from tidewatch.sources.ais import barrier
 
 # WGS84 ellipsoid and UTM constants.
@@ -165,7 +166,8 @@ def reproject_bands(pixels: DataFrame, grids: DataFrame) -> DataFrame:
     m = m.where((F.col("_sc") >= 0) & (F.col("_sc") < F.col("src_width"))
                 & (F.col("_sr") >= 0) & (F.col("_sr") < F.col("src_height")))
     src = pixels.select(*keys, F.col("row").alias("_sr"), F.col("col").alias("_sc"), "value")
-    warped = m.join(src, keys + ["_sr", "_sc"]).select(*keys, "row", "col", "value")
+    # Spark measures the target's rows before they become pixels, and would broadcast all of these.
+    warped = m.hint("merge").join(src, keys + ["_sr", "_sc"]).select(*keys, "row", "col", "value")
     return same.unionByName(warped)
 
 
@@ -320,31 +322,37 @@ def bilinear_downsample(channels: DataFrame, sizes: DataFrame, max_dim: int,
                         keys: list[str]) -> DataFrame:
     """Bilinear downsample of each image to at most ``max_dim`` a side (never
     up).  ``sizes`` gives width and height per image key; images already small
-    enough pass through unchanged."""
+    enough pass through unchanged.
+
+    Every pixel is added, with its weight, to the few new pixels whose centres lie
+    next to it, so pixels are never joined to pixels.
+    """
     small = sizes.where(F.greatest("width", "height") <= max_dim).select(*keys)
     keep = channels.join(small, keys, "left_semi").select(*keys, "row", "col", "r", "g", "b")
-    sizes = sizes.where(F.greatest("width", "height") > max_dim)
-    sc = sizes.withColumn("scale", F.greatest(F.lit(1.0), F.greatest("width", "height") / F.lit(float(max_dim))))
-    sc = sc.withColumn("out_w", F.greatest(F.lit(1), F.floor(F.col("width") / F.col("scale"))).cast("int")) \
-        .withColumn("out_h", F.greatest(F.lit(1), F.floor(F.col("height") / F.col("scale"))).cast("int"))
-    dom = grid_pixels(sc.select(*keys, "scale", F.col("width").alias("_w"), F.col("height").alias("_h"),
-                                F.col("out_w").alias("width"), F.col("out_h").alias("height"),
-                                F.array(F.lit(0.0)).alias("transform")), keys + ["scale", "_w", "_h"])
-    fx = F.col("scale") * (F.col("col") + 0.5) - 0.5
-    fy = F.col("scale") * (F.col("row") + 0.5) - 0.5
-    d = dom.select(*keys, "row", "col", "scale", "_w", "_h", fx.alias("_u"), fy.alias("_v"))
-    d = d.withColumn("_j0", F.floor("_u")).withColumn("_i0", F.floor("_v"))
-    nb = F.array(*[F.struct(F.least(F.greatest(F.col("_i0") + di, F.lit(0)), F.col("_h") - 1).alias("_r"),
-                            F.least(F.greatest(F.col("_j0") + dj, F.lit(0)), F.col("_w") - 1).alias("_c"),
-                            ((F.col("_v") - F.col("_i0") if di else 1 - (F.col("_v") - F.col("_i0")))
-                             * (F.col("_u") - F.col("_j0") if dj else 1 - (F.col("_u") - F.col("_j0")))).alias("_wt"))
-                   for di in (0, 1) for dj in (0, 1)])
-    ex = d.select(*keys, "row", "col", F.explode(nb).alias("n")).select(*keys, "row", "col", "n._r", "n._c", "n._wt")
-    src = channels.select(*keys, F.col("row").alias("_r"), F.col("col").alias("_c"), "r", "g", "b")
-    j = ex.join(src, keys + ["_r", "_c"])
-    down = j.groupBy(*keys, "row", "col").agg(
-        *[(F.sum(F.col("_wt") * F.col(ch)) / F.sum("_wt")).alias(ch) for ch in ("r", "g", "b")])
-    return keep.unionByName(down.select(*keys, "row", "col", "r", "g", "b"))
+    scaled = sizes.where(F.greatest("width", "height") > max_dim).select(
+        *keys, "width", "height", (F.greatest("width", "height") / F.lit(float(max_dim))).alias("scale"))
+    scale = F.col("scale")
+
+    def spread(df: DataFrame, at: str, size: str) -> DataFrame:
+        """A row for each new row or column that the pixel has a part in: ``new_<at>``, and its weight ``_<at>``."""
+        def part(i: Column) -> Column:
+            place = scale * (i + 0.5) - 0.5
+            before = F.floor(place)
+            last = F.col(size) - 1
+            return (F.when(F.least(before, last) == F.col(at), 1 - (place - before)).otherwise(0.0)
+                    + F.when(F.least(before + 1, last) == F.col(at), place - before).otherwise(0.0))
+
+        first = F.floor((F.col(at) - 0.5) / scale - 0.5)
+        new = df.withColumn(f"new_{at}", F.explode(F.array(first, first + 1, first + 2)))
+        i = F.col(f"new_{at}")
+        inside = (i >= 0) & (i < F.greatest(F.lit(1), F.floor(F.col(size) / scale)))
+        return new.where(inside).withColumn(f"_{at}", part(i)).where(F.col(f"_{at}") > 0)
+
+    parts = spread(spread(channels.join(scaled, keys), "row", "height"), "col", "width")
+    weight = F.col("_row") * F.col("_col")
+    down = parts.groupBy(*keys, F.col("new_row").cast("int").alias("row"), F.col("new_col").cast("int").alias("col")).agg(
+        *[(F.sum(weight * F.col(ch)) / F.sum(weight)).alias(ch) for ch in ("r", "g", "b")])
+    return keep.unionByName(down)
 
 
 def scene_overviews(tiles: DataFrame, grids: DataFrame, events: DataFrame, max_dim: int = 900) -> DataFrame:
@@ -355,7 +363,9 @@ def scene_overviews(tiles: DataFrame, grids: DataFrame, events: DataFrame, max_d
     """
     ch = display_channels(tiles)
     sizes = distinct_grids(grids).where(F.col("band") == "B04").select(*SCENE, "width", "height")
-    small = bilinear_downsample(ch, sizes, max_dim, SCENE)
+    path = run_dir(tiles.sparkSession, "scene-previews")  # read several times
+    bilinear_downsample(ch, sizes, max_dim, SCENE).write.parquet(path)
+    small = tiles.sparkSession.read.parquet(path)
     img = stretch(small, stretch_limits(small))
     scale = sizes.select(*SCENE, "width", "height", F.greatest(
         F.lit(1.0), F.greatest("width", "height") / F.lit(float(max_dim))).alias("scale"))
