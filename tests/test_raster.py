@@ -413,3 +413,18 @@ def test_downsampling_does_not_broadcast_pixels(spark, small_broadcasts):
     out = im.bilinear_downsample(px, sizes, 700, ["aoi_name", "scene_date"])
     got = out.agg(F.count("*"), F.sum("r"), F.max("col")).first()
     assert tuple(got) == (700 * 700, pytest.approx(700 * 700 * (1400 * 1400 - 1) / 2), 699)
+
+
+@pytest.mark.parametrize("shift", [0.0, 0.5])
+def test_alignment_of_a_large_grid_does_not_broadcast_pixels(spark, small_broadcasts, shift):
+    from pyspark.sql import functions as F
+    side, keys = 900, ["aoi_name", "scene_date"]
+    tile = spark.range(2).select(F.lit("a").alias("aoi_name"), F.when(F.col("id") == 0, "20260409").otherwise("20260411").alias("scene_date"))
+    g = grids_df(spark, {("a", d, b): (side, side, [1.0, 0.0, x, 0.0, -1.0, 0.0]) for d, x in (("20260409", 0.0), ("20260411", shift))
+                         for b in ("B04", "B08")})
+    one = tile.select(*keys, F.lit(0).alias("row_px"), F.lit(0).alias("col_px"), F.lit(10).alias("height"), F.lit(side).alias("width"),
+                      F.array_repeat(F.lit(0.5), 10 * side).alias("pixels"))
+    none = one.select(*keys, F.lit(0).alias("row"), F.lit(0).alias("col"), F.lit(0.5).alias("ndvi")).where("false")
+    out = rs.align_to_grid(none, g, rs.latest_date_pair(rs.scene_dates(g)), one)
+    got = out.agg(F.count("*"), F.count("ndvi_new"), F.min("ndvi_new"), F.max("ndvi_new")).first()
+    assert tuple(got) == (side * side, 10 * side, 0.5, 0.5)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.percentiles import percentiles
-from tidewatch.operators.resample import bilinear, resampled
+from tidewatch.operators.resample import VALUE, bilinear, picked, resampled
 
 RED, NIR = "B04", "B08"
 SCENE = ["aoi_name", "scene_date"]
@@ -237,61 +237,34 @@ def pair_grids(grids: DataFrame, pairs: DataFrame) -> DataFrame:
     return pg.withColumn("_same", same)
 
 
-def align_to_grid(ndvi_px: DataFrame, grids: DataFrame, pairs: DataFrame) -> DataFrame:
+def grid_tiles(pairs: DataFrame, size: int = 128) -> DataFrame:
+    """Each pair with its older grid cut into tiles of ``size`` pixels (TILE_KEY)."""
+    def starts(length: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(length) - 1, F.lit(size)))
+
+    return (pairs.where("h_o > 0 AND w_o > 0").withColumn("row_px", starts("h_o")).withColumn("col_px", starts("w_o"))
+            .withColumns({"height": F.least(F.lit(size), F.col("h_o") - F.col("row_px")),
+                          "width": F.least(F.lit(size), F.col("w_o") - F.col("col_px"))}))
+
+
+def align_to_grid(ndvi_px: DataFrame, grids: DataFrame, pairs: DataFrame, nd_tiles: DataFrame | None = None) -> DataFrame:
     """The newer date's NDVI resampled onto the older date's grid, bilinearly.
 
-    For each old-grid pixel centre, its fractional position (v, u) in the new
-    grid is found through the new grid's inverse affine transform; the up to
-    four neighbours inside the new raster are joined by pixel key and their
-    weights renormalised.  Pairs whose grids are identical take the new value
-    at the same pixel.
+    For each old-grid pixel centre, its fractional position in the new grid is found
+    through the new grid's inverse affine transform; the weights of the up to four
+    neighbours inside the new raster are renormalised.  Pairs whose grids are identical
+    take the new value at the same pixel.  The older grid is filled tile by tile, and only
+    the result has a row for each pixel; NDVI in ``nd_tiles`` need not be unpacked either.
     """
-    pg = pair_grids(grids, pairs)
-    keys = ["aoi_name", "date_old", "date_new"]
-    dom = grid_pixels(pg.select(*keys, "_same", "w_n", "h_n", "t_n",
-                                F.col("w_o").alias("width"), F.col("h_o").alias("height"),
-                                F.col("t_o").alias("transform")), keys + ["_same", "w_n", "h_n", "t_n"])
-    new_px = ndvi_px.select("aoi_name", F.col("scene_date").alias("date_new"), F.col("row").alias("_r"),
-                            F.col("col").alias("_c"), "ndvi")
-
-    ident = (dom.where("_same").select(*keys, "row", "col")
-             .join(new_px.withColumnRenamed("_r", "row").withColumnRenamed("_c", "col"),
-                   ["aoi_name", "date_new", "row", "col"], "left")
-             .select(*keys, "row", "col", F.col("ndvi").alias("ndvi_new")))
-
-    t = F.col("transform")
-    a, b, c, d, e, f = (t[i] for i in range(6))
-    x = c + a * (F.col("col") + 0.5) + b * (F.col("row") + 0.5)
-    y = f + d * (F.col("col") + 0.5) + e * (F.col("row") + 0.5)
-    tn = F.col("t_n")
-    na, nb, nc, nd, ne, nf = (tn[i] for i in range(6))
-    det = na * ne - nb * nd
-    dx, dy = x - nc, y - nf
-    u = (ne * dx - nb * dy) / det - 0.5
-    v = (na * dy - nd * dx) / det - 0.5
-    moved = dom.where(~F.col("_same")).select(*keys, "row", "col", "w_n", "h_n", u.alias("_u"), v.alias("_v"))
-    moved = moved.withColumn("_i0", F.floor("_v")).withColumn("_j0", F.floor("_u"))
-    moved = moved.withColumn("_fy", F.col("_v") - F.col("_i0")).withColumn("_fx", F.col("_u") - F.col("_j0"))
-    nbrs = F.array(*[F.struct((F.col("_i0") + di).alias("_r"), (F.col("_j0") + dj).alias("_c"),
-                              ((F.col("_fy") if di else 1 - F.col("_fy"))
-                               * (F.col("_fx") if dj else 1 - F.col("_fx"))).alias("_w"))
-                     for di in (0, 1) for dj in (0, 1)])
-    ex = moved.select(*keys, "row", "col", "w_n", "h_n", F.explode(nbrs).alias("_n")).select(
-        *keys, "row", "col", "w_n", "h_n", "_n._r", "_n._c", "_n._w")
-    inside = (F.col("_r") >= 0) & (F.col("_r") < F.col("h_n")) & (F.col("_c") >= 0) & (F.col("_c") < F.col("w_n"))
-    ex = ex.where(inside)
-    joined = ex.join(new_px, ["aoi_name", "date_new", "_r", "_c"], "left")
-    # A neighbour inside the raster but without a stored value is left out
-    # like one outside it.
-    agg = joined.where(F.col("ndvi").isNotNull()).groupBy(*keys, "row", "col").agg(
-        F.sum(F.col("_w") * F.col("ndvi")).alias("_s"), F.sum("_w").alias("_ws"))
-    resampled = (moved.select(*keys, "row", "col")
-                 .join(agg, [*keys, "row", "col"], "left")
-                 .select(*keys, "row", "col",
-                         F.when(F.col("_ws").isNull() | (F.col("_ws") == 0), F.lit(None).cast("double"))
-                         .otherwise(F.col("_s") / F.col("_ws")).alias("ndvi_new")))
-    return ident.unionByName(resampled).select(*keys, F.col("row").cast("int").alias("row"),
-                                               F.col("col").cast("int").alias("col"), "ndvi_new")
+    if nd_tiles is None:
+        nd_tiles = ndvi_px.where("false").select(*SCENE, *[F.lit(0).alias(c) for c in TILE_KEY], F.array("ndvi").alias("pixels"))
+    wanted = grid_tiles(pair_grids(grids, pairs))
+    none = F.array_repeat(F.lit(None).cast("double"), F.col("height") * F.col("width"))
+    filled = (wanted.select(*PAIR, *TILE_KEY).join(aligned_tiles(nd_tiles, ndvi_px, wanted), [*PAIR, *TILE_KEY], "left")
+              .withColumn("aligned", F.coalesce("aligned", none)))
+    px = explode_array(filled, "aligned", "ndvi_new")
+    return px.select(*PAIR, (F.col("row_px") + F.floor(F.col("i") / F.col("width"))).cast("int").alias("row"),
+                     (F.col("col_px") + F.col("i") % F.col("width")).cast("int").alias("col"), "ndvi_new")
 
 
 # ---------------------------------------------------------------------------
@@ -299,8 +272,11 @@ def align_to_grid(ndvi_px: DataFrame, grids: DataFrame, pairs: DataFrame) -> Dat
 # ---------------------------------------------------------------------------
 
 def blend(parts: pa.Table) -> pa.Array:
-    """The newer NDVI under one tile of the older grid, bilinearly."""
+    """The newer NDVI under one tile of the older grid, bilinearly; on identical grids, as it is."""
     row, col, height, width, old, new = (parts[c][0].as_py() for c in ("old_row", "old_col", "old_height", "old_width", "t_o", "t_n"))
+    if parts["_same"][0].as_py():
+        values, state = picked(parts, *np.mgrid[row:row + height, col:col + width])
+        return pa.array(values.ravel(), mask=(state != VALUE).ravel())
     r, c = row + np.arange(height)[:, None] + 0.5, col + np.arange(width)[None, :] + 0.5
     dx, dy = old[2] + old[0] * c + old[1] * r - new[2], old[5] + old[3] * c + old[4] * r - new[5]
     det = new[0] * new[4] - new[1] * new[3]
@@ -323,7 +299,7 @@ def aligned_tiles(nd_tiles: DataFrame, nd_slow: DataFrame, wanted: DataFrame) ->
             cols.append((tn[4] * dx - tn[1] * dy) / det)
     names = dict(zip(TILE_KEY, ("old_row", "old_col", "old_height", "old_width")))
     crops = wanted.select(
-        *PAIR, F.col("date_new").alias("scene_date"), F.lit("NDVI").alias("band"), "t_o", "t_n",
+        *PAIR, F.col("date_new").alias("scene_date"), F.lit("NDVI").alias("band"), "t_o", "t_n", "_same",
         *[F.col(c).alias(n) for c, n in names.items()],
         *[F.greatest(F.lit(0), F.floor(F.least(*v) - 1)).cast("int").alias(n) for v, n in ((rows, "row0"), (cols, "col0"))],
         F.least(F.col("h_n"), F.ceil(F.greatest(*rows) + 1)).cast("int").alias("row1"),

@@ -58,7 +58,8 @@ class ChangeContext:
         return rs.ndvi(self.tiles)
 
     def aligned(self) -> DataFrame:
-        return rs.align_to_grid(self.ndvi(), self.grids, self.pairs)
+        nd_tiles, nd_px = rs.ndvi_parts(self.tiles)
+        return rs.align_to_grid(nd_px, self.grids, self.pairs, nd_tiles)
 
     def deltas(self) -> rs.ChangeDeltas:
         """The pairs' NDVI changes, as one lazy plan (for a single use)."""
