@@ -428,3 +428,15 @@ def test_alignment_of_a_large_grid_does_not_broadcast_pixels(spark, small_broadc
     out = rs.align_to_grid(none, g, rs.latest_date_pair(rs.scene_dates(g)), one)
     got = out.agg(F.count("*"), F.count("ndvi_new"), F.min("ndvi_new"), F.max("ndvi_new")).first()
     assert tuple(got) == (side * side, 10 * side, 0.5, 0.5)
+
+
+def test_clipping_shuffles_no_pixels(spark):
+    arr = np.arange(70 * 45, dtype=float).reshape(70, 45)
+    t = tiles_df(spark, {("a", "d", "B04"): arr})
+    g = grids_df(spark, {("a", "d", "B04"): (45, 70, [1.0, 0.0, 100.0, 0.0, -1.0, 50.0])})
+    boxes = spark.createDataFrame([("a", None, 110.0, 10.0, 140.0, 45.0)], SCHEMAS["aoi_boxes"])
+    out = im.clip_to_aoi(t, g, boxes)
+    got = as_array([r.asDict() for r in out.collect()], 35, 30, "value")
+    np.testing.assert_array_equal(got, arr[5:40, 10:40])
+    joins = [line for line in out._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join" in line]
+    assert "BroadcastHashJoin" in joins[0]  # the one with the pixels

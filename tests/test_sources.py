@@ -8,7 +8,7 @@ import numpy as np
 
 from tidewatch.operators.raster import tile_pixels
 from tidewatch.sources.rasters import tiles_from_files
-from tidewatch.sources.tables import coerce_times
+from tidewatch.sources.tables import SCHEMAS, coerce_times, read_table
 
 
 def npy_decoder(content: bytes) -> np.ndarray:
@@ -33,3 +33,12 @@ def test_coerce_times(spark):
     df = spark.createDataFrame([("2024-03-05T10:11:12+00:00", 1), ("garbage", 2)], "received_at string, id int")
     out = coerce_times(df, ["received_at", "missing"]).orderBy("id").collect()
     assert out[0].received_at is not None and out[1].received_at is None
+
+
+def test_tiles_are_read_few_at_a_time(spark, tmp_path):
+    """A default batch of 4096 tiles would take gigabytes."""
+    size = "spark.sql.parquet.columnarReaderBatchSize"
+    spark.conf.unset(size)
+    spark.createDataFrame([], SCHEMAS["band_tiles"]).write.parquet(str(tmp_path / "band_tiles.parquet"))
+    read_table(spark, str(tmp_path), "band_tiles")
+    assert int(spark.conf.get(size)) <= 128

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators.events import patch_or_default
 from tidewatch.operators.resample import RASTER, nearest, resampled, tiles_under
-from tidewatch.operators.raster import SCENE, distinct_grids, display_channels, grid_pixels, raster_key, \
+from tidewatch.operators.raster import SCENE, distinct_grids, display_channels, explode_array, grid_pixels, raster_key, \
     stretch, stretch_limits
 from tidewatch.session import run_dir
 from tidewatch.sources.ais import barrier
@@ -190,15 +190,20 @@ def clip_windows(grids: DataFrame, boxes: DataFrame) -> DataFrame:
                             t[3], t[4], t[5] + t[3] * F.col("col0") + t[4] * F.col("row0")).alias("transform"))
 
 
-def clip_to_aoi(pixels: DataFrame, grids: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Pixels of each raster inside its area's box, rebased to the window."""
-    win = clip_windows(grids, boxes)
-    keys = ["aoi_name", "scene_date", "band"]
-    j = pixels.join(win.select(*keys, "row0", "row1", "col0", "col1", "width", "height"), keys)
-    j = j.where((F.col("row") >= F.col("row0")) & (F.col("row") < F.col("row1"))
-                & (F.col("col") >= F.col("col0")) & (F.col("col") < F.col("col1")))
-    return j.select(*keys, (F.col("row") - F.col("row0")).alias("row"), (F.col("col") - F.col("col0")).alias("col"),
-                    "value")
+def clip_to_aoi(tiles: DataFrame, grids: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Pixels of each raster inside its area's box, rebased to the window.
+
+    The windows, one short row for each whole raster, go to the tiles, so neither tiles
+    nor pixels are shuffled or sorted, and only tiles that reach into a window are unpacked.
+    """
+    win = F.broadcast(clip_windows(grids, boxes).select(*RASTER, "row0", "row1", "col0", "col1"))
+    j = tiles.select(*RASTER, "row_px", "col_px", F.col("height").alias("_h"), F.col("width").alias("_w"), "pixels").join(win, RASTER)
+    j = j.where("row_px < row1 AND row_px + _h > row0 AND col_px < col1 AND col_px + _w > col0")
+    row = (F.col("row_px") + F.floor(F.col("i") / F.col("_w"))).cast("int")
+    col = (F.col("col_px") + F.col("i") % F.col("_w")).cast("int")
+    px = explode_array(j, "pixels", "value").withColumns({"row": row, "col": col})
+    px = px.where("row >= row0 AND row < row1 AND col >= col0 AND col < col1")
+    return px.select(*RASTER, (F.col("row") - F.col("row0")).alias("row"), (F.col("col") - F.col("col0")).alias("col"), "value")
 
 
 def prepared_grids(grids: DataFrame, boxes: DataFrame) -> DataFrame:

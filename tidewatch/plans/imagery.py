@@ -300,7 +300,7 @@ def prepare_scenes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clip_to_aoi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every band raster cropped to its area's box, pixels rebased."""
-    return im.clip_to_aoi(_pixels(spark, tables_dir), read_table(spark, tables_dir, "raster_grids"),
+    return im.clip_to_aoi(read_table(spark, tables_dir, "band_tiles"), read_table(spark, tables_dir, "raster_grids"),
                           read_table(spark, tables_dir, "aoi_boxes"))
 
 
