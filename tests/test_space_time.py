@@ -6,9 +6,10 @@ import math
 import random
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pytest
 
-from tidewatch.operators.events import activity_in_window
+from tidewatch.operators.events import activity_in_window, activity_search
 from tidewatch.operators.tracks import vessel_encounters
 
 START = datetime(2024, 3, 1)
@@ -28,7 +29,8 @@ def places(rng, n, spread):
              (centres[i % 3][1] + rng.uniform(-spread, spread) * (40 if i % 3 == 1 else 1) + 180) % 360 - 180) for i in range(n)]
 
 
-def test_activity_equals_all_pairs(spark):
+@pytest.mark.parametrize("group_rows", [500_000, 20])
+def test_activity_equals_all_pairs(spark, group_rows):
     rng = random.Random(5)
     days = ["20240301", "2024-3-4", "20240320", "20240329", "unknown", None]
     centres = places(rng, 40, 0.3)
@@ -41,7 +43,7 @@ def test_activity_equals_all_pairs(spark):
     got = activity_in_window(spark.createDataFrame(events, "id long, date_old string, date_new string"),
                              spark.createDataFrame(moved, "event_id long, lat double, lon double"),
                              spark.createDataFrame(seen, "kind string, asset_id string, latitude double, longitude double, received_at timestamp"),
-                             20.0).collect()
+                             20.0, group_rows).collect()
     read = {"20240301": 0, "2024-3-4": 3, "20240320": 19, "20240329": 28}
     assert len(got) == len(events)
     matched = 0
@@ -58,6 +60,16 @@ def test_activity_equals_all_pairs(spark):
     assert matched > 5
 
 
+def test_a_place_is_one_row_however_many_ships_it_saw():
+    n = 5000
+    places = pa.table({"lat": [0.0, 0.1], "lon": [0.0, 0.0], "since": [0, 0], "until": [n, 9], "_busy": pa.nulls(2, pa.string())})
+    seen = pa.table({"kind": ["vessel"] * n, "asset_id": [str(i // 2) for i in range(n)], "latitude": [0.0] * n, "longitude": [0.01] * n,
+                     "at": list(range(n))})
+    got = activity_search(20.0)(places, seen).sort_by([("until", "descending")]).select(["vessels", "aircraft", "pings", "first", "last"])
+    assert got.to_pylist() == [{"vessels": n // 2, "aircraft": 0, "pings": n, "first": 0, "last": n - 1},
+                               {"vessels": 5, "aircraft": 0, "pings": 9, "first": 0, "last": 8}]
+
+
 def test_encounters_equal_all_pairs(spark):
     rng = random.Random(2)
     pings = [(i, rng.randrange(12), *p, rng.choice([0.0, 2.5, 5.0, 5.01, None]), START + timedelta(minutes=rng.randrange(600)))

@@ -8,12 +8,16 @@ it is joined back, so no per-event loop and no cross join is needed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections.abc import Callable, Iterable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.functions.geo import circle_cells, distance_join, haversine_km, point_cell
+from tidewatch.functions.geo import EARTH_RADIUS_KM, circle_cells, distance_join, haversine_km, point_cell
 
 PRIORITIES = ("URGENT", "HIGH", "MEDIUM", "LOW")
 DEFAULT_PATCH = 512
@@ -174,38 +178,100 @@ def correlated_events(events: DataFrame, centres: DataFrame, pairs: DataFrame) -
 
 
 def activity_in_window(events: DataFrame, centres: DataFrame, positions: DataFrame, radius_km: float = 20.0,
-                       step_days: int = 7) -> DataFrame:
+                       group_rows: int = 500_000) -> DataFrame:
     """Ships and aircraft around every event between its two scene dates.
 
-    ``positions`` has ``kind, asset_id, latitude, longitude, received_at``, and every one
-    of them counts.  A position meets the events whose circle touches its grid cell and
-    whose window touches its step of ``step_days``; exact tests follow.  Events at the same
-    place and time are searched once, and positions are added up per asset before they are
-    brought together, so neither repeated events nor one busy ship weigh on a task.
+    ``positions`` has ``kind, asset_id, latitude, longitude, received_at``, and every one of them counts.  Events at
+    the same place and time are searched once.  A place belongs to one area, a square a few radii wide, and a position
+    to every area with a place whose circle touches its grid cell, so places need only look at their own area.  Areas are
+    searched in groups of about ``group_rows`` positions.  All positions of an asset are in one group, which makes its
+    counts sums; only an asset with more positions than that has several groups, and is brought together by its name.
     """
-    place = ["lat", "lon", "since", "until"]
-    dated = events.select(F.col("id").alias("event_id"), parse_scene_date("date_old").alias("since"),
-                          (parse_scene_date("date_new") + F.expr("INTERVAL 1 DAY")).alias("until"))
+    place, asset, group = ["lat", "lon", "since", "until"], ["kind", "asset_id"], ["_area", "_lane", "_busy"]
+    dated = events.select(F.col("id").alias("event_id"), F.unix_micros(parse_scene_date("date_old")).alias("since"),
+                          F.unix_micros(parse_scene_date("date_new") + F.expr("INTERVAL 1 DAY")).alias("until"))
     dated = dated.join(centres.select("event_id", "lat", "lon"), "event_id")
-
-    def step(time: Column) -> Column:
-        return F.floor(F.unix_micros(time) / (step_days * 86_400_000_000.0)).cast("long")
-
     searched = (dated.select(*place).where("lat IS NOT NULL AND lon IS NOT NULL AND since < until").distinct()
-                .withColumn("_step", F.explode(F.sequence(step(F.col("since")), step(F.col("until")))))
-                .withColumn("_cell", F.explode(circle_cells("lat", "lon", radius_km))))
-    placed = positions.withColumns({"_step": step(F.col("received_at")), "_cell": point_cell("latitude", "longitude", radius_km)})
-    near = (searched.join(placed, ["_step", "_cell"]).where("received_at >= since AND received_at < until")
-            .withColumn("km", haversine_km("lat", "lon", "latitude", "longitude")).where(F.col("km") <= radius_km))
-    assets = near.groupBy(*place, "kind", "asset_id").agg(
-        F.count("*").alias("pings"), F.min("km").alias("km"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))
-    found = assets.groupBy(*place).agg(
-        F.count_if(F.col("kind") == "vessel").alias("vessels"), F.count_if(F.col("kind") == "aircraft").alias("aircraft"),
-        F.sum("pings").alias("pings"), F.min("km").alias("nearest_km"), F.min("first").alias("first_activity"),
-        F.max("last").alias("last_activity"))
-    counts = ("vessels", "aircraft", "pings")
+                .withColumn("_area", point_cell("lat", "lon", 5 * radius_km)))
+    # At most one row for each cell of the globe that an area can see, however many events there are.
+    cells = (searched.withColumn("_cell", F.explode(circle_cells("lat", "lon", radius_km)))
+             .groupBy("_cell", "_area").agg(F.min("since").alias("_from"), F.max("until").alias("_to")))
+    placed = (positions.where("latitude IS NOT NULL AND longitude IS NOT NULL")
+              .select(*asset, "latitude", "longitude", F.unix_micros("received_at").alias("at"),
+                      point_cell("latitude", "longitude", radius_km).alias("_cell"))
+              .join(F.broadcast(cells), "_cell").where("at >= _from AND at < _to").drop("_cell", "_from", "_to"))
+
+    sizes = placed.groupBy("_area", *asset).agg(F.count("*").alias("_n"))
+    lanes = sizes.groupBy("_area").agg(F.ceil(F.sum("_n") / group_rows).alias("_lanes"))
+    busy = sizes.where(F.col("_n") > group_rows).select("_area", *asset, F.ceil(F.col("_n") / group_rows).alias("_slices"))
+    dealt = placed.join(F.broadcast(lanes), "_area").join(F.broadcast(busy), ["_area", *asset], "left").select(
+        "_area", *asset, "latitude", "longitude", "at", F.when(F.col("_slices").isNotNull(), F.concat_ws(":", *asset)).alias("_busy"),
+        F.coalesce(F.pmod(F.xxhash64("at"), "_slices"), F.pmod(F.xxhash64(*asset), "_lanes")).alias("_lane"))
+    groups = (busy.select("_area", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_lane"), F.concat_ws(":", *asset).alias("_busy"))
+              .unionByName(lanes.select("_area", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)).alias("_lane"), F.lit(None).alias("_busy"))))
+    wanted = searched.join(F.broadcast(groups), "_area").select(*place, *[F.col(c).alias(c) for c in group])
+
+    counts = ["vessels", "aircraft", "pings"]
+    parts = wanted.groupBy(*group).cogroup(dealt.groupBy(*group)).applyInArrow(
+        activity_search(radius_km),
+        "lat double, lon double, since long, until long, _busy string, vessels long, aircraft long, "
+        "pings long, near_lat double, near_lon double, first long, last long")
+    others = [F.min("nearest_km").alias("nearest_km"), F.min("first").alias("first"), F.max("last").alias("last")]
+    whole = parts.withColumn("nearest_km", haversine_km("lat", "lon", "near_lat", "near_lon")).groupBy(*place, "_busy").agg(
+        *[F.when(F.col("_busy").isNull(), F.sum(c)).otherwise(F.max(c)).alias(c) for c in counts[:2]], F.sum("pings").alias("pings"), *others)
+    found = whole.groupBy(*place).agg(*[F.sum(c).alias(c) for c in counts], *others)
     return dated.join(found, place, "left").select(
-        "event_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts], "nearest_km", "first_activity", "last_activity")
+        "event_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts], "nearest_km",
+        F.timestamp_micros("first").alias("first_activity"), F.timestamp_micros("last").alias("last_activity"))
+
+
+def activity_search(radius_km: float, block: int = 1 << 18) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """What each place of a group saw of the group's positions; places without any are left out.
+
+    Distances are compared as chords of the unit sphere, for ``block`` pairs at a time.
+    """
+    limit = (2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)) ** 2
+
+    def on_sphere(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+        lat, lon = np.radians(lat), np.radians(lon)
+        return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+    def search(places: pa.Table, seen: pa.Table) -> pa.Table:
+        found = []
+        if len(places) and len(seen):
+            seen = seen.sort_by([("kind", "ascending"), ("asset_id", "ascending")])
+            places = places.sort_by([("since", "ascending"), ("until", "ascending")])
+            vessel = pc.equal(seen["kind"], "vessel").to_numpy()
+            name = seen["asset_id"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+            lat, lon, at = (seen[c].to_numpy() for c in ("latitude", "longitude", "at"))
+            since, until = places["since"].to_numpy(), places["until"].to_numpy()
+            points, centres = on_sphere(lat, lon), on_sphere(places["lat"].to_numpy(), places["lon"].to_numpy())
+            windows = np.flatnonzero(np.r_[True, (np.diff(since) != 0) | (np.diff(until) != 0), True])
+            for begin, end in zip(windows[:-1], windows[1:]):
+                inside = np.flatnonzero((at >= since[begin]) & (at < until[begin]))
+                if not len(inside):
+                    continue
+                p, names, vessels = points[:, inside], name[inside], vessel[inside]
+                starts = np.flatnonzero(np.r_[True, (np.diff(names) != 0) | (vessels[1:] != vessels[:-1])])
+                by_time = np.argsort(at[inside])
+                times, step = at[inside][by_time], max(1, block // len(inside))
+                for k in range(begin, end, step):
+                    rows = np.arange(k, min(k + step, end))
+                    gap = sum((c[rows, None] - x) ** 2 for c, x in zip(centres, p))
+                    near = gap <= limit
+                    assets, in_time, nearest = np.logical_or.reduceat(near, starts, axis=1), near[:, by_time], inside[gap.argmin(axis=1)]
+                    ships = assets[:, vessels[starts]].sum(axis=1)
+                    found.append(np.rec.fromarrays(
+                        [rows, ships, assets.sum(axis=1) - ships, near.sum(axis=1), lat[nearest], lon[nearest],
+                         times[in_time.argmax(axis=1)], times[::-1][in_time[:, ::-1].argmax(axis=1)]],
+                        names="row,vessels,aircraft,pings,near_lat,near_lon,first,last")[near.any(axis=1)])
+        every = np.concatenate(found) if found else np.zeros(0, "i8,i8,i8,i8,f8,f8,i8,i8")
+        out = places.select(["lat", "lon", "since", "until", "_busy"]).take(pa.array(every[every.dtype.names[0]]))
+        for column, values in zip(("vessels", "aircraft", "pings", "near_lat", "near_lon", "first", "last"), every.dtype.names[1:]):
+            out = out.append_column(column, pa.array(np.ascontiguousarray(every[values])))
+        return out
+
+    return search
 
 
 def order_ranked(df: DataFrame, id_col: str = "event_id") -> DataFrame:
