@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tidewatch.operators.resample import mosaic, resampled
 from tidewatch.plans import imagery
 from tidewatch.sources.tables import SCHEMAS
 
@@ -48,3 +50,26 @@ def test_prepared_tiles_are_stored_by_date_and_band(spark, scenes, tmp_path):
         assert len(t.pixels) == t.height * t.width
         stored[t.scene_date, t.band] = stored.get((t.scene_date, t.band), 0) + t.height * t.width
     assert stored == size and len(size) == 6
+
+
+def test_only_the_pixels_under_a_new_tile_are_brought_together(spark):
+    raster = np.arange(12 * 11).reshape(12, 11).astype(float)
+    tiles = spark.createDataFrame([("bay", "20240301", "B04", r, c, *(block := raster[r:r + 8, c:c + 8]).shape, block.ravel().tolist())
+                                   for r in (0, 8) for c in (0, 8)], SCHEMAS["band_tiles"])
+    crops = spark.createDataFrame([("bay", "20240301", "B04", 1, 6, 12, 5, 11), ("bay", "20240301", "B04", 2, 20, 24, 2, 5)],
+                                  "aoi_name string, scene_date string, band string, new int, row0 int, row1 int, col0 int, col1 int")
+    sent = resampled(tiles, crops, ["new"], lambda parts: pa.array([float(sum(map(len, filter(None, parts["pixels"].to_pylist()))))])).collect()
+    assert {r.new: r.resampled for r in sent} == {1: [36.0], 2: [0.0]}
+    put_together = resampled(tiles, crops, ["new"], lambda parts: pa.array(mosaic(parts)[0].ravel())).collect()
+    assert {r.new: r.resampled for r in put_together} == {1: raster[6:12, 5:11].ravel().tolist(), 2: [0.0] * 12}
+
+
+def test_tiles_without_a_partner_are_seen_from_their_extents(spark, scenes):
+    tiles, grids = (spark.read.schema(SCHEMAS[n]).parquet(f"{scenes}/{n}.parquet") for n in ("scene_tiles", "scene_grids"))
+
+    def loose(held):
+        return imagery.ChangeContext(spark, scenes, True, tiles=held, grids=grids).loose_tiles()
+
+    assert not loose(tiles)
+    assert loose(tiles.where("scene_date != '20240308' OR row_px = 0"))
+    assert loose(tiles.where("band != 'B04' OR row_px = 0"))

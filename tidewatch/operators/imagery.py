@@ -310,11 +310,10 @@ def prepare_tiles(tiles: DataFrame, grids: DataFrame, tile_size: int = 128) -> D
         *[F.greatest(F.lit(0), F.floor(F.min(c)) - 3).cast("int").alias(n) for c, n in (("y", "row0"), ("x", "col0"))],
         F.least(F.col("height"), F.ceil(F.max("y")) + 3).cast("int").alias("row1"),
         F.least(F.col("width"), F.ceil(F.max("x")) + 3).cast("int").alias("col1"))
-    key = [*RASTER, "new_row", "new_col"]
-    empty = F.array_repeat(F.lit(0.0), F.col("new_height") * F.col("new_width"))
-    return new.join(resampled(tiles, crops, key, warp), key, "left").select(
+    kept = [*RASTER, "new_row", "new_col", "new_height", "new_width", "west", "north", "top", "left", "pixel_deg"]
+    return resampled(tiles, crops, kept, warp).select(
         *RASTER, F.col("new_row").alias("row_px"), F.col("new_col").alias("col_px"), F.col("new_height").alias("height"),
-        F.col("new_width").alias("width"), F.coalesce("resampled", empty).alias("pixels"),
+        F.col("new_width").alias("width"), F.col("resampled").alias("pixels"),
         (F.col("west") + F.col("left") * F.col("pixel_deg")).alias("west"),
         (F.col("north") - F.col("top") * F.col("pixel_deg")).alias("north"), "pixel_deg")
 

@@ -406,27 +406,25 @@ class ChangeDeltas:
         return px.where("delta IS NOT NULL").unionByName(self.pixels)
 
     def pixels_of(self, patches: DataFrame, patch_size: int) -> DataFrame:
-        """Deltas in pixel form of the given patches only."""
-        keys = patches.select(*PAIR, "row_px", "col_px").withColumnRenamed("row_px", "_pr") \
-            .withColumnRenamed("col_px", "_pc")
-        p = patch_size
-        t = self.tiles.withColumn("_r0", F.floor(F.col("row_px") / p) * p).withColumn(
-            "_r1", F.floor((F.col("row_px") + F.col("height") - 1) / p) * p).withColumn(
-            "_c0", F.floor(F.col("col_px") / p) * p).withColumn(
-            "_c1", F.floor((F.col("col_px") + F.col("width") - 1) / p) * p)
-        # A tile is needed when one of the patches it overlaps is wanted.
-        tk = t.select(*PAIR, *TILE_KEY, "_c0", "_c1",
-                      F.explode(F.sequence(F.col("_r0").cast("int"), F.col("_r1").cast("int"), F.lit(p)))
-                      .alias("_pr"))
-        tk = tk.select(*PAIR, *TILE_KEY, "_pr",
-                       F.explode(F.sequence(F.col("_c0").cast("int"), F.col("_c1").cast("int"), F.lit(p)))
-                       .alias("_pc"))
-        wanted = tk.join(keys, [*PAIR, "_pr", "_pc"], "left_semi").select(*PAIR, *TILE_KEY).distinct()
-        sub = ChangeDeltasView(self.tiles.join(wanted, [*PAIR, *TILE_KEY], "left_semi"), self.pixels)
-        px = sub.all_pixels()
-        pk = px.select("*", *_patch_keys(p))
-        return pk.join(patches.select(*PAIR, "row_px", "col_px"), [*PAIR, "row_px", "col_px"], "left_semi") \
-            .select(*PAIR, "row", "col", "delta")
+        """Deltas in pixel form of the given patches only.
+
+        A patch's key is tiny beside its pixels, so the keys go to the tiles and no tile is shuffled.
+        """
+        p, place = patch_size, {"_pr": ("row_px", "height"), "_pc": ("col_px", "width")}
+        keys = F.broadcast(patches.select(*PAIR, F.col("row_px").alias("_pr"), F.col("col_px").alias("_pc")))
+        tiles = self.tiles
+        for name, (first, size) in place.items():
+            last = F.floor((F.col(first) + F.col(size) - 1) / p) * p
+            tiles = tiles.withColumn(name, F.explode(F.sequence((F.floor(F.col(first) / p) * p).cast("int"), last.cast("int"), F.lit(p))))
+        ex = explode_array(tiles.join(keys, [*PAIR, *place], "left_semi").select(*PAIR, *place, "row_px", "col_px", "width", "deltas"),
+                           "deltas", "delta")
+        px = ex.select(*PAIR, *place, (F.col("row_px") + F.floor(F.col("i") / F.col("width"))).cast("int").alias("row"),
+                       (F.col("col_px") + F.col("i") % F.col("width")).cast("int").alias("col"), "delta").where("delta IS NOT NULL")
+        # A tile that reaches into several patches gives each of them its own pixels.
+        row, col = _patch_keys(p)
+        inside = px.where((row == F.col("_pr")) & (col == F.col("_pc"))).drop(*place)
+        loose = self.pixels.withColumns({"_pr": row, "_pc": col}).join(keys, [*PAIR, *place], "left_semi")
+        return inside.unionByName(loose.select(*PAIR, "row", "col", "delta"))
 
     def patch_stats(self, patch_size: int) -> DataFrame:
         """Mean (order-independent), max and pixel count of every patch."""

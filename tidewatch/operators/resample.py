@@ -40,11 +40,22 @@ def tiles_under(tiles: DataFrame, crops: DataFrame, cell: int = 512) -> DataFram
         & (F.floor(F.greatest("col0", "col_px") / cell) == F.col("_x"))).drop("_y", "_x")
 
 
+def cut_to_crop(under: DataFrame) -> DataFrame:
+    """Tiles as ``tiles_under`` gives them, each cut to the part inside its crop, so that no other pixel is shuffled."""
+    top, left = F.greatest("row0", "row_px"), F.greatest("col0", "col_px")
+    height = F.least("row1", F.col("row_px") + F.col("tile_height")) - top
+    width = F.least("col1", F.col("col_px") + F.col("tile_width")) - left
+    lines = F.transform(F.sequence(top, top + height - 1), lambda row: F.slice(
+        "pixels", (row - F.col("row_px")) * F.col("tile_width") + left - F.col("col_px") + 1, width))
+    # The pixels come first: inside the function above, the new columns would hide the old ones of the same names.
+    return under.withColumn("pixels", F.flatten(lines)).withColumns({"row_px": top, "col_px": left, "tile_height": height, "tile_width": width})
+
+
 def mosaic(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The crop ``row0`` to ``col1`` put together from its tiles: values, and for each pixel ABSENT, NULL or VALUE."""
     row0, row1, col0, col1 = (parts[c][0].as_py() for c in ("row0", "row1", "col0", "col1"))
     values, state = np.zeros((row1 - row0, col1 - col0)), np.zeros((row1 - row0, col1 - col0), np.int8)
-    for i in range(len(parts)):
+    for i in np.flatnonzero(parts["pixels"].is_valid().to_numpy()).tolist():
         top, left, height, width = (parts[c][i].as_py() for c in ("row_px", "col_px", "tile_height", "tile_width"))
         pixels = parts["pixels"][i].values
         rows = slice(max(top, row0) - top, min(top + height, row1) - top)
@@ -85,7 +96,7 @@ def bilinear(parts: pa.Table, y: np.ndarray, x: np.ndarray) -> pa.Array:
 
 
 def resampled(tiles: DataFrame, crops: DataFrame, key: list[str], compute: Callable[[pa.Table], pa.Array]) -> DataFrame:
-    """``key`` and ``resampled`` (all pixels, row by row) of every new tile that has source tiles under it.
+    """``key`` and ``resampled`` (all pixels, row by row) of every new tile, also of those without a source tile under them.
 
     ``crops`` has a row per new tile: its key (other names than the source tiles' columns), the part of the source it needs
     (``row0`` to ``col1``), and whatever ``compute`` reads. Each group holds one new tile's
@@ -98,5 +109,8 @@ def resampled(tiles: DataFrame, crops: DataFrame, key: list[str], compute: Calla
         pixels = compute(parts)
         return parts.select(key).slice(0, 1).append_column("resampled", pa.ListArray.from_arrays([0, len(pixels)], pixels))
 
-    wanted = crops.where("row0 < row1 AND col0 < col1")
-    return tiles_under(tiles, wanted).groupBy(*key).applyInArrow(run, schema)
+    parts = cut_to_crop(tiles_under(tiles, crops.where("row0 < row1 AND col0 < col1")))
+    # Each new tile adds a row without pixels, so its group exists even where the source has nothing.
+    alone = crops.withColumns({"row1": F.greatest("row1", F.col("row0") + 1), "col1": F.greatest("col1", F.col("col0") + 1)})
+    return parts.unionByName(alone.select("*", *[F.lit(None).cast(parts.schema[c].dataType).alias(c) for c in parts.columns
+                                                 if c not in alone.columns])).groupBy(*key).applyInArrow(run, schema)

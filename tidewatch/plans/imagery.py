@@ -65,6 +65,18 @@ class ChangeContext:
         """The pairs' NDVI changes, as one lazy plan (for a single use)."""
         return rs.ChangeDeltas(self.tiles, self.grids, self.pairs, self.kinds)
 
+    def loose_tiles(self) -> bool:
+        """Whether some tile has no partner of the same extent in the other band or, on the same grid, on the other date.
+
+        Only such tiles are compared by pixels.  The extents tell, so no pixels are read."""
+        held = self.tiles.where(F.col("band").isin(rs.RED, rs.NIR)).select(*rs.SCENE, "band", *rs.TILE_KEY).distinct()
+        bands = held.groupBy(*rs.SCENE, *rs.TILE_KEY).count()
+        same = rs.pair_grids(self.grids, self.pairs).where("_same").select(*rs.PAIR)
+        old, new = (same.join(bands.select("aoi_name", F.col("scene_date").alias(date), *rs.TILE_KEY), ["aoi_name", date])
+                    .select(*rs.PAIR, *rs.TILE_KEY) for date in ("date_old", "date_new"))
+        dates = old.unionByName(new).groupBy(*rs.PAIR, *rs.TILE_KEY).count()
+        return not bands.select("count").unionByName(dates.select("count")).where("count < 2").isEmpty()
+
     def staged_deltas(self) -> rs.ChangeDeltas:
         """The pairs' NDVI changes, computed once and written to a staging
         table of this run, for jobs that read them more than once."""
@@ -72,7 +84,8 @@ class ChangeContext:
             out = run_dir(self.spark, "change-deltas")
             cd = self.deltas()
             cd.tiles.write.mode("overwrite").parquet(f"{out}/tiles")
-            cd.pixels.write.mode("overwrite").parquet(f"{out}/pixels")
+            loose = cd.pixels if self.loose_tiles() else cd.pixels.where("false")
+            loose.write.mode("overwrite").parquet(f"{out}/pixels")
             self._deltas = rs.ChangeDeltasView(self.spark.read.parquet(f"{out}/tiles"),
                                                self.spark.read.parquet(f"{out}/pixels"))
         return self._deltas
